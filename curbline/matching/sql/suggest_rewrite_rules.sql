@@ -1,9 +1,12 @@
 WITH uses AS (
-    SELECT DISTINCT city, unnest(regexp_extract(street_address, '(?s)^(.+) ([^ ]+)$', ['stem', 'ending']))
+    SELECT DISTINCT
+        city,
+        regexp_replace(street_address, ' [^ ]+$', '') AS stem,
+        split_part(street_address, ' ', -1) AS ending
     FROM pickup_archive
-    WHERE city <> ''
+    WHERE city <> '' AND regexp_full_match(street_address, '(?s).+ [^ ]+')
 ), weighed AS (
-    SELECT *, count(*) OVER (PARTITION BY ending) AS frequency FROM uses WHERE ending <> ''
+    SELECT * FROM uses JOIN (SELECT ending, count(*) AS frequency FROM uses GROUP BY ALL) USING (ending)
 )
 SELECT
     rare.ending AS find_text, common.ending AS new_text, count(*) AS shared_contexts,

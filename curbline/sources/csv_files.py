@@ -29,7 +29,7 @@ _UNSPLIT = {"maxRecordsPerFile": 0}
 
 
 def read_feed_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """A feed's raw rows from a CSV file, folder or pattern: ``file_name`` and the layout's fields.
+    """A feed's raw rows from a CSV file, folder or pattern, received when each file was written.
 
     Every field is read as text and bound by its cleaned header name, file by file, so the files
     may order their columns differently. Raises :class:`ColumnError` if one lacks a column.
@@ -59,7 +59,8 @@ def read_feed_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
             for field in layout.fields
         }
     named = [value.alias(field) for field, value in fields.items()]
-    return rows.select(file_name.alias("file_name"), *named)
+    received_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return rows.select(file_name.alias("file_name"), received_at.alias("received_at"), *named)
 
 
 def _file_headers(spark: SparkSession, path: str, layout: Layout) -> Measured:
