@@ -113,6 +113,12 @@ def wall_seconds(time: ColumnOrName) -> Column:
     return (as_column(time) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("long")
 
 
+def utc_clock(instant: ColumnOrName) -> Column:
+    """A point in time, such as a file's modification time, as a clock in UTC shows it."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return epoch + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def minutes(count: int) -> Column:
     """An interval that can be added to a wall-clock time."""
     return F.make_dt_interval(mins=F.lit(count))

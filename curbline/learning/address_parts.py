@@ -6,6 +6,8 @@ place should yield the same parts, whatever venue, district or note they add.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,10 +55,19 @@ _BOROUGHS = {
 }
 
 _ASIDES = r'\([^()]*\)|"[^"]*"|#\S*| 1/2\b'
-_CROSS_STREET = rf" AT (?:[EWNS] )?\S+ (?:{_KINDS})\b"
-_STATE = r"(?:^| )(?:NY|NJ|CT|LI|WE|N)\z"
-# A venue ends ahead of the last in a row of numbers, or with the corner of a junction.
-_VENUE = r"^(?:\S+ )*?(?:(?=[0-9]+ (?![0-9]+ ))|[NS][EW] )"
+_STATE = r"(?:^| )(?:NY|NJ|CT|LI|LONG ISLAND|WE|N)\z"
+
+# A number that opens a text is never made ordinal, so 1 AVE gets this word in front for a moment.
+_OPENING = "@ "
+_REWRITES = (
+    # The opening word and any venue, which ends at a corner or ahead of the last of some numbers.
+    (r"^\S+ ?(?:(?:\S+ )*?(?:(?=[0-9]+ (?![0-9]+ ))|[NS][EW] ))?", ""),
+    # A cross street.
+    (rf" AT (?:[EWNS] )?\S+ (?:{_KINDS})\b", ""),
+    # A lettered avenue: its name follows its type, and what precedes is the house number after all.
+    (r"^([0-9]+)(?:ST|ND|RD|TH) AVE (?![EWNSM])([A-Z]) ", "$1 $2 AVE "),
+)
+
 # House with an optional unit letter, direction, name of one or two words, type, and the rest.
 _ADDRESS = (
     r"^(?:([0-9]+) (?:[A-D] )?)?(?:([EWNS]) )?"
@@ -68,14 +79,14 @@ def with_parts(rows: DataFrame, column: str, output: str) -> DataFrame:
     """Add a struct of the address's ``PARTS``; a part that the text lacks is the empty string."""
     text = F.col("_text")
     plain = without_punctuation(F.regexp_replace(F.coalesce(column, F.lit("")), _ASIDES, " "))
-    address = F.regexp_replace(F.regexp_replace(text, _CROSS_STREET, ""), _VENUE, "")
+    address = reduce(lambda result, rule: F.regexp_replace(result, *rule), _REWRITES, text)
     # Only spaces are left of the white space, so tabs can carry all five groups out of one match.
     fields = F.split(F.regexp_replace(address, _ADDRESS, "$1\t$2\t$3\t$4\t$5"), "\t")
     parts = {part: F.get("_fields", position) for position, part in enumerate(PARTS)}
     town = F.regexp_replace(parts["locality"], _STATE, "")
     parts["locality"] = F.coalesce(looked_up(after_last_space(town), _BOROUGHS), town)
     return (
-        standardize_words(rows.withColumn("_text", plain), "_text", _WORDS)
+        standardize_words(rows.withColumn("_text", F.concat(F.lit(_OPENING), plain)), "_text", _WORDS)
         .withColumn("_fields", fields)
         .withColumn(output, F.struct(*[value.alias(part) for part, value in parts.items()]))
         .drop("_text", "_fields")

@@ -15,7 +15,7 @@ from curbline.functions.groups import digest
 from curbline.functions.rules import looked_up
 from curbline.functions.text import clean, digits_of, filled_or_null
 from curbline.learning.address_parts import PARTS, with_parts
-from curbline.learning.matcher import MatchModel, compare_parts
+from curbline.learning.matcher import MatchModel, compare_parts, lie_apart
 from curbline.operators.columns import compute_once, union_all
 from curbline.operators.graphs import follow_chains
 from curbline.operators.joins import lookup_join
@@ -121,7 +121,9 @@ def _followed_leaders(forms: Measured, matcher: MatchModel) -> DataFrame:
         .transform(lookup_join, own, ["node"])
         .transform(lookup_join, theirs, ["target"])
     )
-    scored = matcher.predict(compare_parts(candidates, "parts", "leader"))
+    # Checked pairs hardly ever show one house and street in two towns, so that is not learned.
+    plausible = candidates.where(~lie_apart(F.col("parts"), F.col("leader")))
+    scored = matcher.predict(compare_parts(plausible, "parts", "leader"))
     return (
         compute_once(scored, "score", "predicted")
         .where("predicted")

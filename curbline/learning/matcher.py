@@ -32,20 +32,28 @@ def _within_a_typo(first: Column, second: Column) -> Column:
     return same_digits & (F.levenshtein(first, second, _TYPO_EDITS) >= 0)
 
 
+def _conflict(a: Column, b: Column, part: str) -> Column:
+    return (a[part] != "") & (b[part] != "") & (a[part] != b[part])
+
+
+def lie_apart(a: Column, b: Column) -> Column:
+    """Whether two structs of address parts name different towns or different sides of town."""
+    other_town = _conflict(a, b, "locality") & ~_within_a_typo(a["locality"], b["locality"])
+    return other_town | _conflict(a, b, "direction")
+
+
 def compare_parts(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Add the ``features`` that compare two structs of address parts, and their text ``overlap``."""
     a, b = F.col(first), F.col(second)
     agree = {part: (a[part] != "") & (a[part] == b[part]) for part in PARTS}
-    conflict = {part: (a[part] != "") & (b[part] != "") & (a[part] != b[part]) for part in PARTS}
     close_name = (a["name"] != "") & _within_a_typo(a["name"], b["name"])
-    other_town = conflict["locality"] & ~_within_a_typo(a["locality"], b["locality"])
     texts = [trigrams(F.concat_ws(" ", *[side[part] for part in PARTS])) for side in (a, b)]
     features = [
         *agree.values(),
-        *conflict.values(),
+        *[_conflict(a, b, part) for part in PARTS],
         close_name,
-        close_name & ~conflict["house"],
-        other_town,
+        close_name & ~_conflict(a, b, "house"),
+        lie_apart(a, b),
         F.col("overlap"),
     ]
     return pairs.withColumn("overlap", F.coalesce(jaccard(*texts), F.lit(0.0))).withColumn(
@@ -67,10 +75,10 @@ class MatchModel:
 
     @classmethod
     def train(cls, compared: DataFrame) -> MatchModel:
-        """Learn from the compared pairs that have a verdict in ``same_place``."""
+        """Learn from the compared pairs that have a verdict in ``same_place``, if both occur."""
         label = F.col("same_place").cast("double").alias("label")
         examples = compared.where(F.isnotnull("same_place")).select("features", label)
-        if examples.isEmpty():
+        if examples.select("label").distinct().count() < 2:
             return cls(None)
         regression = LogisticRegression(
             family="binomial", regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS, tol=1e-4

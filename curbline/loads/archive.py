@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from curbline.functions.text import clean
 from curbline.functions.times import month_of
-from curbline.operators.joins import null_safe_join
+from curbline.operators.columns import union_all
 from curbline.operators.rulebook import Rulebook
 from curbline.operators.times import only_dated
 from curbline.records import STANDARD_COLUMNS, STANDARD_SCHEMA
 from curbline.sources.stored import PartitionedTable
-from curbline.sources.workspace import measure
 
 _SCHEMA = f"{STANDARD_SCHEMA}, inserted boolean, original_street string, pickup_month date"
 
@@ -50,17 +49,19 @@ class Archive:
         Stored rows are never rewritten. Merging again adds only what is still missing, so an
         interrupted merge is simply repeated.
         """
-        incoming = measure(
-            only_dated(records.select(*STANDARD_COLUMNS)).distinct(),
-            months=F.collect_set(month_of("datetime")),
-        )
+        incoming = only_dated(records.select(*STANDARD_COLUMNS))
+        (months,) = incoming.agg(F.collect_set(month_of("datetime"))).first()
 
         def missing_from(stored: DataFrame) -> DataFrame:
-            in_months = stored.where(F.col("pickup_month").isin(incoming.figures["months"]))
-            # Copies of one record collapse before the shuffle instead of meeting in one task.
-            held = in_months.groupBy(*STANDARD_COLUMNS).agg(F.count("*").alias("copies"))
-            compared = null_safe_join(incoming.rows, held, STANDARD_COLUMNS, "left")
-            return _as_stored(compared.where(F.isnull("copies")), inserted=True)
+            # One aggregate removes repeats and finds the matches, and copies collapse map-side.
+            held = stored.where(F.col("pickup_month").isin(months))
+            missing = (
+                union_all([incoming, held.select(*STANDARD_COLUMNS, F.lit(True).alias("held"))])
+                .groupBy(*STANDARD_COLUMNS)
+                .agg(F.count("held").alias("held"))
+                .where(F.col("held") == 0)
+            )
+            return _as_stored(missing, inserted=True)
 
         self._table.append(missing_from)
 

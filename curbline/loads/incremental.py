@@ -61,10 +61,8 @@ class IncrementalLoad:
             for feed, raw in raw_feeds.items()
         )
         deliveries = arrived.groupBy(*_DELIVERY).agg(F.count("*").alias("row_count"))
-        loaded = self.ledger().select(*_DELIVERY, "batch_no")
-        new = deliveries.join(loaded, list(_DELIVERY), "left").where(F.isnull("batch_no"))
         return measure(
-            new.drop("batch_no"),
+            deliveries.join(self.ledger(), list(_DELIVERY), "left_anti"),
             row_count=F.sum("row_count"),
             earliest=F.min("received_at").cast("string"),
         )
@@ -73,4 +71,5 @@ class IncrementalLoad:
 def _rows_of(pending: Measured, raw: DataFrame, layout: str) -> DataFrame:
     """A feed's rows in pending deliveries. The time bound lets the scan skip older files."""
     recent = raw.where(F.col("received_at") >= F.lit(pending.figures["earliest"]))
-    return lookup_join(recent.withColumn("layout", F.lit(layout)), pending, _DELIVERY, "left_semi")
+    own = pending.where(F.col("layout") == layout)
+    return lookup_join(recent, own, DELIVERY_COLUMNS, "left_semi")

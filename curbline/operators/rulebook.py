@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from curbline.functions.rules import constant
 from curbline.sources.workspace import materialize
 
+GUARD_KINDS = ("always", "equals", "starts", "ends", "contains")
 PAGE_RULES = 5_000
 
 _PAGE_TYPE = (
@@ -30,14 +31,15 @@ _HITS_TYPE = "array<struct<rule_id: long, changed_text: string>>"
 
 
 def _guard_holds(text: Column, rule: Column) -> Column:
+    """Every kind of guard implies that the text contains the guard's, so that is tested first."""
     kind, guard = rule["guard_kind"], rule["guard_text"]
-    return (
+    placed_right = (
         F.when(kind == "ends", text.endswith(guard))
-        .when(kind == "contains", text.contains(guard))
         .when(kind == "starts", text.startswith(guard))
         .when(kind == "equals", text == guard)
-        .otherwise(kind == "always")
+        .otherwise(True)
     )
+    return text.contains(guard) & placed_right
 
 
 def _would_change(text: Column, rule: Column) -> Column:
@@ -52,7 +54,7 @@ def _rewritten(text: Column, rule: Column) -> Column:
 def _count_firing(state: Column, rule: Column) -> Column:
     text = state["text"]
     fired = F.struct(_rewritten(text, rule), (state["fired"] + 1).alias("fired"))
-    return F.when(_guard_holds(text, rule) & _would_change(text, rule), fired).otherwise(state)
+    return F.when(_would_change(text, rule) & _guard_holds(text, rule), fired).otherwise(state)
 
 
 def _note_hit(state: Column, rule: Column) -> Column:
@@ -63,6 +65,17 @@ def _note_hit(state: Column, rule: Column) -> Column:
     return F.when(_guard_holds(text, rule), noted).otherwise(state)
 
 
+def _active_in_order(rules: DataFrame) -> DataFrame:
+    """The rules whose guard can hold, without null texts. Every text contains ``always``'s."""
+    guard = F.when(F.col("guard_kind") == "always", "").otherwise(F.col("guard_text"))
+    return (
+        rules.withColumn("guard_text", guard)
+        .where(F.col("guard_kind").isin(*GUARD_KINDS) & F.isnotnull("guard_text"))
+        .fillna("", ["find_text", "new_text"])
+        .orderBy("step_no", "rule_id")
+    )
+
+
 def _page(rules: Iterable[Row]) -> Column:
     return constant([rule.asDict() for rule in rules], _PAGE_TYPE)
 
@@ -73,7 +86,7 @@ class Rulebook:
     def __init__(self, rules: DataFrame, page_rules: int = PAGE_RULES) -> None:
         self._rules = rules
         self._page_rules = page_rules
-        self._ordered = rules.fillna("", ["find_text", "new_text"]).orderBy("step_no", "rule_id")
+        self._ordered = _active_in_order(rules)
         first = self._ordered.take(page_rules + 1)
         self._only_page = _page(first) if len(first) <= page_rules else None
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline import vocabulary
@@ -18,13 +18,17 @@ def make_ordinal(rows: DataFrame, column: str, position: int) -> DataFrame:
     Use position 1 for a bare street and 2 where a house number comes first. Spacing is kept, and
     a text with fewer numbers stays as it is.
     """
-    text, head = F.col(column), F.col("_head")
-    ordinal = F.concat(head, ordinal_suffix(head), F.substr(text, F.length(head) + 1))
-    return (
-        rows.withColumn("_head", through_number(text, position))
-        .withColumn(column, F.when(head != "", ordinal).otherwise(text))
-        .drop("_head")
-    )
+    text = F.col(column)
+
+    def suffixed(head: Column) -> Column:
+        ordinal = F.concat(head, ordinal_suffix(head), F.substr(text, F.length(head) + 1))
+        return F.when(head != "", ordinal).otherwise(text)
+
+    # Binding the match in a lambda evaluates it once. It also divides the free-text rules, which
+    # lie on both sides of this step, into two generated methods. As one they exceed the 8,000
+    # bytes that the JVM is willing to compile, and run at little more than half the speed.
+    heads = F.array(through_number(text, position))
+    return rows.withColumn(column, F.get(F.transform(heads, suffixed), 0))
 
 
 def abbreviate_address(rows: DataFrame, column: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.csv_text import header_names
 from curbline.functions.text import without
+from curbline.functions.times import utc_clock
 from curbline.operators.columns import ColumnError, normalize_headers, require_columns
 from curbline.operators.joins import lookup_join
 from curbline.records import STANDARD_COLUMNS
@@ -59,7 +60,7 @@ def read_feed_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
             for field in layout.fields
         }
     named = [value.alias(field) for field, value in fields.items()]
-    received_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    received_at = utc_clock("_metadata.file_modification_time")
     return rows.select(file_name.alias("file_name"), received_at.alias("received_at"), *named)
 
 

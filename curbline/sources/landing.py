@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from curbline.functions import csv_text
 from curbline.functions.rules import first_match
 from curbline.functions.text import clean, filled_or_null
+from curbline.functions.times import utc_clock
 from curbline.operators.columns import compute_once
 from curbline.sources.layouts import LAYOUTS, Layout, header_of
 
@@ -23,7 +24,7 @@ LOADABLE = "ok"
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder as deliveries, dated by their modification time.
+    """The files in a folder as deliveries, dated by their modification time in UTC.
 
     Each file becomes one row. Files of gigabytes belong with the splitting reader in
     ``csv_files`` instead.
@@ -32,7 +33,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime").alias("delivery_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        utc_clock("modificationTime").alias("received_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
 

@@ -11,6 +11,8 @@ from curbline.sources.workspace import scratch_path
 
 REPLAY_BATCHES = 3
 
+_ROWS_WORTH_A_TASK = 25_000
+
 
 def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that are in a folder or arrive there later."""
@@ -29,7 +31,9 @@ def replay_table(
     files = folders.count_matching(spark, f"{path}/*.parquet")
     if files < batches:
         rows = spark.read.schema(schema).parquet(path)
+        rows_per_batch = rows.count() / batches
+        tasks = min(spark.sparkContext.defaultParallelism, 1 + rows_per_batch // _ROWS_WORTH_A_TASK)
         path = scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
+        rows.write.option("maxRecordsPerFile", ceil(rows_per_batch / tasks)).parquet(path)
         files = folders.count_matching(spark, f"{path}/*.parquet")
     return watch_folder(spark, path, schema, ceil(files / batches))
