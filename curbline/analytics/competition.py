@@ -27,7 +27,7 @@ def _pairs_within(rows: DataFrame, members: str) -> DataFrame:
 
 
 def address_overlap(records: DataFrame) -> DataFrame:
-    """For each two companies: their numbers of addresses, how many they share, and the Jaccard index.
+    """For each two companies: how many addresses each has and both have, and the Jaccard index.
 
     Addresses are first counted by the set of companies that serve them. Only those few sets are
     expanded into pairs, never the addresses or pickups themselves.

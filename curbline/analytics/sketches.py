@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, where exact answers would shuffle every distinct value."""
+"""Estimates from summaries of fixed size, where exact answers would shuffle every value."""
 
 from __future__ import annotations
 

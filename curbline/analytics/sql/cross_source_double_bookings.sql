@@ -9,4 +9,5 @@ WHERE rival.source <> own.source
     AND rival.datetime BETWEEN own.datetime - INTERVAL 5 MINUTE AND own.datetime + INTERVAL 5 MINUTE
 QUALIFY row_number() OVER (
     PARTITION BY own
-    ORDER BY abs(epoch_us(rival.datetime) - epoch_us(own.datetime)), rival.datetime, rival.source) = 1
+    ORDER BY abs(epoch_us(rival.datetime) - epoch_us(own.datetime)), rival.datetime,
+        rival.source) = 1

@@ -12,5 +12,6 @@ WITH dated AS (
 )
 SELECT *,
     pickups / sum(pickups) OVER (PARTITION BY source) AS share,
-    row_number() OVER (PARTITION BY source ORDER BY pickups DESC, weekday_no, hour_no) = 1 AS is_peak
+    row_number() OVER (
+        PARTITION BY source ORDER BY pickups DESC, weekday_no, hour_no) = 1 AS is_peak
 FROM counts

@@ -15,13 +15,13 @@ from pyspark.sql import SparkSession
 from curbline import catalog
 from curbline.loads.address_book import AddressBook
 from curbline.loads.archive import Archive
-from curbline.loads.incremental import IncrementalLoad
+from curbline.loads.incremental import DELIVERY_KEY, IncrementalLoad
 from curbline.loads.quarantine import load_with_quarantine
 from curbline.loads.redeliveries import CurrentFiles
 from curbline.operators.columns import ColumnError
 from curbline.operators.rulebook import Rulebook
 from curbline.plans import jobs
-from curbline.plans.feeds import FEEDS, FREETEXT, Feed, RawFeeds
+from curbline.plans.feeds import FEEDS, FREETEXT, Feed, RawFeeds, standardize_feeds
 from curbline.records import STANDARD_SCHEMA
 from curbline.session import build_session
 from curbline.sources.landing import DELIVERIES_SCHEMA
@@ -77,7 +77,8 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Add the feed files that are not loaded yet to a table."""
-    print(f"{IncrementalLoad(spark, args.table).run(_raw_feeds(spark, args))} rows added")
+    records = standardize_feeds(_raw_feeds(spark, args), keep=DELIVERY_KEY)
+    print(f"{IncrementalLoad(spark, args.table).run(records)} rows added")
 
 
 def _redeliver(spark: SparkSession, args: Arguments) -> None:
@@ -140,7 +141,8 @@ def _query_options(query: catalog.Query, settings: Sequence[str]) -> dict[str, A
     options = {}
     for name, _, value in (setting.partition("=") for setting in settings):
         if name not in defaults:
-            raise UsageError(f"unknown option {name}; the query has {', '.join(defaults) or 'none'}")
+            known = ", ".join(defaults) or "none"
+            raise UsageError(f"unknown option {name}; the query has {known}")
         try:
             options[name] = readers.get(type(defaults[name]), str)(value)
         except ValueError as error:

@@ -86,7 +86,8 @@ def with_parts(rows: DataFrame, column: str, output: str) -> DataFrame:
     town = F.regexp_replace(parts["locality"], _STATE, "")
     parts["locality"] = F.coalesce(looked_up(after_last_space(town), _BOROUGHS), town)
     return (
-        standardize_words(rows.withColumn("_text", F.concat(F.lit(_OPENING), plain)), "_text", _WORDS)
+        rows.withColumn("_text", F.concat(F.lit(_OPENING), plain))
+        .transform(standardize_words, "_text", _WORDS)
         .withColumn("_fields", fields)
         .withColumn(output, F.struct(*[value.alias(part) for part, value in parts.items()]))
         .drop("_text", "_fields")

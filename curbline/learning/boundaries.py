@@ -28,8 +28,10 @@ _MANY = 6
 
 
 def one_line_examples(rows: DataFrame, street: str, locality: str) -> DataFrame:
-    """Distinct ``address_text`` made of a street and a locality, with its true ``street_tokens``."""
-    parts = [filled_or_null(single_spaced(F.upper(name))).alias(name) for name in (street, locality)]
+    """Each distinct street and locality as one ``address_text``, with its ``street_tokens``."""
+    parts = [
+        filled_or_null(single_spaced(F.upper(name))).alias(name) for name in (street, locality)
+    ]
     return (
         compute_once(rows.select(*parts), street, locality)
         .dropna()
@@ -96,7 +98,7 @@ class BoundaryModel:
             self.classifier.write().overwrite().save(path)
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Each distinct row with ``predicted_tokens``, the street's share of its ``address_text``."""
+        """Each distinct row with the ``predicted_tokens`` of the street in its ``address_text``."""
         gaps, odds = _gaps(examples), F.lit(0.0)
         if self.classifier is not None:
             log_likelihoods = vector_to_array(F.col("rawPrediction"))

@@ -29,7 +29,7 @@ _DOUBT = 0.5
 
 
 def labelled_addresses(records: DataFrame) -> DataFrame:
-    """Each distinct street address with its ``known_city``: its commonest, or null if it has none."""
+    """Each distinct street address with its commonest city, if it has any, as ``known_city``."""
     city = filled_or_null(register_city()).alias("city")
     return (
         records.where(is_filled("street_address"))

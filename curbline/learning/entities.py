@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.groups import digest
+from curbline.functions.groups import commonest, digest
 from curbline.functions.rules import looked_up
 from curbline.functions.text import clean, digits_of, filled_or_null
 from curbline.learning.address_parts import PARTS, with_parts
@@ -19,7 +19,9 @@ from curbline.learning.matcher import MatchModel, compare_parts, lie_apart
 from curbline.operators.columns import compute_once, union_all
 from curbline.operators.graphs import follow_chains
 from curbline.operators.joins import lookup_join
+from curbline.operators.ranking import numbered_in_order
 from curbline.plans.feeds import RawFeeds
+from curbline.sources.tables import spread
 from curbline.sources.workspace import Measured, materialize, measure
 from curbline.vocabulary import AIRPORTS
 
@@ -68,17 +70,27 @@ def resolve_entities(texts: DataFrame, matcher: MatchModel) -> DataFrame:
     parsed = materialize(
         texts.withColumn("meaning", F.coalesce(airport_address, "address_text"))
         .transform(with_parts, "meaning", "parts")
-        .select("address_text", "pickups", "parts", digest(*parts).alias("node"))
+        .select("address_text", "pickups", "parts", digest(*parts).alias("form"))
+    )
+    complete = (F.col("parts.locality") != "") & (F.col("parts.kind") != "")
+    forms = numbered_in_order(
+        parsed.groupBy("form", "parts").agg(F.sum("pickups").alias("pickups")),
+        [complete.desc(), F.desc("pickups"), "form"],
+        "node",
     )
-    forms = measure(parsed.groupBy("node", "parts").agg(F.sum("pickups").alias("pickups")))
     roots = follow_chains(_followed_leaders(forms, matcher)).select("node", "target")
-    written = F.concat_ws(" ", *map(filled_or_null, parts)).alias("entity_address")
-    return (
-        lookup_join(parsed.drop("parts"), roots, ["node"])
-        .withColumn("node", F.coalesce("target", "node"))
-        .transform(lookup_join, forms.select("node", written), ["node"])
-        .select("address_text", "pickups", F.hex("node").alias("entity_id"), "entity_address")
+    places = forms.select(
+        "node",
+        F.hex("form").alias("entity_id"),
+        F.concat_ws(" ", *map(filled_or_null, parts)).alias("entity_address"),
     )
+    placed_forms = (
+        lookup_join(forms.rows, roots, ["node"])
+        .select("form", F.coalesce("target", "node").alias("node"))
+        .transform(lookup_join, places, ["node"])
+    )
+    placed = lookup_join(parsed, measure(placed_forms), ["form"])
+    return placed.select("address_text", "pickups", "entity_id", "entity_address")
 
 
 def _block_keys() -> Column:
@@ -102,25 +114,22 @@ def _block_keys() -> Column:
 
 
 def _followed_leaders(forms: Measured, matcher: MatchModel) -> DataFrame:
-    """Links ``(node, target)``. They always lead to a more trusted form, so they cannot loop."""
-    complete = (F.col("parts.locality") != "") & (F.col("parts.kind") != "")
-    trust = F.struct(complete.alias("complete"), "pickups", "node")
-    members = forms.rows.select("node", trust.alias("trust"), F.explode(_block_keys()).alias("block"))
+    """Links ``(node, target)``. A lower node is a more trusted form, so links cannot loop."""
+    members = forms.rows.select("node", F.explode(_block_keys()).alias("block"))
     leaders = (
         members.groupBy("block")
-        .agg(F.max("trust")["node"].alias("target"), F.count("*").alias("members"))
+        .agg(F.min("node").alias("target"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    led = lookup_join(members, measure(leaders), ["block"], "inner")
-    own = forms.select("node", "parts")
-    theirs = forms.select(F.col("node").alias("target"), F.col("parts").alias("leader"))
-    candidates = (
-        led.where(F.col("node") != F.col("target"))
+    led = materialize(
+        lookup_join(members, measure(leaders), ["block"], "inner")
+        .where(F.col("node") != F.col("target"))
         .select("node", "target")
         .distinct()
-        .transform(lookup_join, own, ["node"])
-        .transform(lookup_join, theirs, ["target"])
     )
+    own = forms.select("node", "parts")
+    theirs = forms.select(F.col("node").alias("target"), F.col("parts").alias("leader"))
+    candidates = lookup_join(lookup_join(spread(led), own, ["node"]), theirs, ["target"])
     # Checked pairs hardly ever show one house and street in two towns, so that is not learned.
     plausible = candidates.where(~lie_apart(F.col("parts"), F.col("leader")))
     scored = matcher.predict(compare_parts(plausible, "parts", "leader"))
@@ -128,5 +137,5 @@ def _followed_leaders(forms: Measured, matcher: MatchModel) -> DataFrame:
         compute_once(scored, "score", "predicted")
         .where("predicted")
         .groupBy("node")
-        .agg(F.max(F.struct("score", "target"))["target"].alias("target"))
+        .agg(commonest("target", "score").alias("target"))
     )

@@ -31,7 +31,8 @@ class Period:
 
     def holds(self, time: str) -> Column:
         """Whether a wall-clock time lies in the period."""
-        start, end = (F.lit(day).cast("timestamp_ntz") for day in (self.first, self.last + timedelta(1)))
+        start = F.lit(self.first).cast("timestamp_ntz")
+        end = F.lit(self.last + timedelta(days=1)).cast("timestamp_ntz")
         return (F.col(time) >= start) & (F.col(time) < end)
 
     def occurrences(self, weekday: Column) -> Column:

@@ -29,9 +29,10 @@ def hourly_profiles(records: DataFrame, min_pickups: int) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int, seed: int, output_path: str) -> DataFrame:
-    """Give each address its k-means ``cluster_no``, and write each cluster's size and mean profile."""
+    """Give each address its k-means ``cluster_no``; write each cluster's size and mean profile."""
     points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
+    clusters = points.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = points.withColumn("cluster_no", F.lit(0))
     else:
         k_means = KMeans(predictionCol="cluster_no", k=clusters, seed=seed, maxIter=_MAX_ITERATIONS)

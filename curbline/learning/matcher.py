@@ -17,7 +17,7 @@ from curbline.functions.text import digits_of, jaccard, trigrams
 from curbline.learning.address_parts import PARTS, with_parts
 from curbline.learning.validation import held_out_predictions, share_where, write_report
 from curbline.sources.tables import spread
-from curbline.sources.workspace import materialize
+from curbline.sources.workspace import materialize, measure
 
 MATCH_SCORE = 0.5
 
@@ -25,6 +25,7 @@ _FOLDS = 2
 _TYPO_EDITS = 2
 _REGULARIZATION = 0.001
 _MAX_ITERATIONS = 25
+_TOLERANCE = 1e-4
 
 
 def _within_a_typo(first: Column, second: Column) -> Column:
@@ -43,7 +44,7 @@ def lie_apart(a: Column, b: Column) -> Column:
 
 
 def compare_parts(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    """Add the ``features`` that compare two structs of address parts, and their text ``overlap``."""
+    """Add the ``features`` that compare two structs of address parts, and their ``overlap``."""
     a, b = F.col(first), F.col(second)
     agree = {part: (a[part] != "") & (a[part] == b[part]) for part in PARTS}
     close_name = (a["name"] != "") & _within_a_typo(a["name"], b["name"])
@@ -54,11 +55,14 @@ def compare_parts(pairs: DataFrame, first: str, second: str) -> DataFrame:
         close_name,
         close_name & ~_conflict(a, b, "house"),
         lie_apart(a, b),
-        F.col("overlap"),
+        F.round("overlap", 1),
     ]
-    return pairs.withColumn("overlap", F.coalesce(jaccard(*texts), F.lit(0.0))).withColumn(
-        "features", array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-    )
+    with_overlap = pairs.withColumn("overlap", F.coalesce(jaccard(*texts), F.lit(0.0)))
+    return with_overlap.withColumn("features", F.array(*[each.cast("double") for each in features]))
+
+
+def _vectorized(compared: DataFrame) -> DataFrame:
+    return compared.withColumn("features", array_to_vector(F.col("features")))
 
 
 def compare_texts(pairs: DataFrame) -> DataFrame:
@@ -76,14 +80,20 @@ class MatchModel:
     @classmethod
     def train(cls, compared: DataFrame) -> MatchModel:
         """Learn from the compared pairs that have a verdict in ``same_place``, if both occur."""
-        label = F.col("same_place").cast("double").alias("label")
-        examples = compared.where(F.isnotnull("same_place")).select("features", label)
-        if examples.select("label").distinct().count() < 2:
+        # Pairs can only differ in so many ways. Counting them takes one pass over the data,
+        # after which the optimizer's iterations run on those few weighted rows.
+        examples = measure(
+            compared.where(F.isnotnull("same_place"))
+            .groupBy("features", F.col("same_place").cast("double").alias("label"))
+            .agg(F.count("*").alias("pairs")),
+            both_verdicts=F.min("label") < F.max("label"),
+        )
+        if not examples.figures["both_verdicts"]:
             return cls(None)
         regression = LogisticRegression(
-            family="binomial", regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS, tol=1e-4
+            weightCol="pairs", regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
         )
-        return cls(regression.fit(examples))
+        return cls(regression.fit(_vectorized(examples.rows)))
 
     @classmethod
     def load(cls, path: str) -> MatchModel:
@@ -99,7 +109,7 @@ class MatchModel:
         """Add to compared pairs a ``score`` from 0 to 1, and the verdict ``predicted`` from it."""
         scored, score = examples, F.col("overlap")
         if self.classifier is not None:
-            scored = self.classifier.transform(examples)
+            scored = self.classifier.transform(_vectorized(examples))
             score = vector_to_array(F.col("probability"))[1]
         return (
             scored.select(*examples.columns, score.alias("score"))

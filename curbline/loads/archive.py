@@ -39,7 +39,7 @@ class Archive:
         self._table.create(_as_stored(records, inserted=False))
 
     def read(self) -> DataFrame:
-        """All records, with whether a merge ``inserted`` and whether a backfill ``changed`` each."""
+        """All records, and whether a merge ``inserted`` or a backfill ``changed`` each."""
         changed = F.col("original_street").isNotNull().alias("changed")
         return self._table.read().select(*STANDARD_COLUMNS, "inserted", changed)
 

@@ -7,14 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.operators.columns import union_all
 from curbline.operators.joins import lookup_join
-from curbline.plans.feeds import RawFeeds, standardize_feeds
 from curbline.records import DELIVERY_COLUMNS, DELIVERY_SCHEMA, STANDARD_SCHEMA
 from curbline.sources.stored import BatchTable
-from curbline.sources.workspace import Measured, measure
+from curbline.sources.workspace import measure
 
-_DELIVERY = ("layout", *DELIVERY_COLUMNS)
+DELIVERY_KEY = ("layout", *DELIVERY_COLUMNS)
 
 
 class IncrementalLoad:
@@ -26,7 +24,9 @@ class IncrementalLoad:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._records = BatchTable(spark, f"{path}/records", f"{DELIVERY_SCHEMA}, {STANDARD_SCHEMA}")
+        self._records = BatchTable(
+            spark, f"{path}/records", f"{DELIVERY_SCHEMA}, {STANDARD_SCHEMA}"
+        )
         self._ledger = BatchTable(
             spark, f"{path}/ledger", f"layout string, {DELIVERY_SCHEMA}, row_count long"
         )
@@ -39,37 +39,27 @@ class IncrementalLoad:
         """The loaded deliveries, with their row counts and the number of the run."""
         return self._ledger.read()
 
-    def run(self, raw_feeds: RawFeeds, audit: Callable[[DataFrame], None] | None = None) -> int:
+    def run(self, records: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> int:
         """Load the deliveries that the ledger lacks, and return how many rows that added.
 
+        ``records`` are lazily standardized feeds that keep the columns ``DELIVERY_KEY``. Spark
+        selects on those before it applies any rule, so only new rows are ever standardized.
         ``audit`` sees the written records before they count; if it raises, the run stops there.
         """
-        pending = self._pending(raw_feeds)
+        deliveries = records.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("row_count"))
+        pending = measure(
+            deliveries.join(self.ledger(), list(DELIVERY_KEY), "left_anti"),
+            row_count=F.sum("row_count"),
+            earliest=F.min("received_at").cast("string"),
+        )
         if not pending.count:
             return 0
+        # The time bound adds nothing to the join, but lets the scan skip older files.
+        recent = records.where(F.col("received_at") >= pending.figures["earliest"])
+        new_records = lookup_join(recent, pending, DELIVERY_KEY, "left_semi").drop("layout")
         batch_no = max(self._ledger.batch_numbers(), default=0) + 1
-        new_rows = {feed: _rows_of(pending, raw, feed.name) for feed, raw in raw_feeds.items()}
-        self._records.write(batch_no, standardize_feeds(new_rows, keep=DELIVERY_COLUMNS))
+        self._records.write(batch_no, new_records)
         if audit is not None:
             audit(self._records.read([batch_no]))
         self._ledger.write(batch_no, pending.rows)
         return pending.figures["row_count"]
-
-    def _pending(self, raw_feeds: RawFeeds) -> Measured:
-        arrived = union_all(
-            raw.select(F.lit(feed.name).alias("layout"), *DELIVERY_COLUMNS)
-            for feed, raw in raw_feeds.items()
-        )
-        deliveries = arrived.groupBy(*_DELIVERY).agg(F.count("*").alias("row_count"))
-        return measure(
-            deliveries.join(self.ledger(), list(_DELIVERY), "left_anti"),
-            row_count=F.sum("row_count"),
-            earliest=F.min("received_at").cast("string"),
-        )
-
-
-def _rows_of(pending: Measured, raw: DataFrame, layout: str) -> DataFrame:
-    """A feed's rows in pending deliveries. The time bound lets the scan skip older files."""
-    recent = raw.where(F.col("received_at") >= F.lit(pending.figures["earliest"]))
-    own = pending.where(F.col("layout") == layout)
-    return lookup_join(recent, own, DELIVERY_COLUMNS, "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from curbline.functions.times import day_of
 from curbline.loads.address_book import AddressBook
 from curbline.loads.archive import Archive
-from curbline.loads.incremental import IncrementalLoad
+from curbline.loads.incremental import DELIVERY_KEY, IncrementalLoad
 from curbline.loads.quarantine import ReconciliationError, load_with_quarantine
 from curbline.loads.redeliveries import CurrentFiles
 from curbline.loads.repeats import merge_repeats
@@ -52,14 +52,13 @@ def resume_interrupted_load(
     spark: SparkSession, data_dir: str, first_run_before: date = date(2024, 3, 1)
 ) -> DataFrame:
     """Load the early deliveries, stop midway through the rest, restart, and run once more."""
-    raw_feeds = read_feeds(spark, data_dir)
-    is_early = day_of("received_at") < first_run_before
+    records = standard_records(spark, data_dir, keep=DELIVERY_KEY)
     load = IncrementalLoad(spark, scratch_path(spark, "incremental"))
-    load.run({feed: raw.where(is_early) for feed, raw in raw_feeds.items()})
+    load.run(records.where(day_of("received_at") < first_run_before))
     with suppress(_RunStoppedError):
-        load.run(raw_feeds, audit=_stop_run)
-    load.run(raw_feeds)
-    if added := load.run(raw_feeds):
+        load.run(records, audit=_stop_run)
+    load.run(records)
+    if added := load.run(records):
         raise ReconciliationError(f"a run without new deliveries added {added} rows")
     return load.records()
 

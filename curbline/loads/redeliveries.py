@@ -58,7 +58,9 @@ def _successions(stored: DataFrame, deliveries: DataFrame) -> Measured:
         _latest(loadable, "new")
         .join(in_force, "file_name", "left")
         .where(F.isnull("old") | (F.col("new") > F.col("old"))),
-        days=F.array_union(*[F.collect_set(day_of(f"{age}.received_at")) for age in ("new", "old")]),
+        days=F.array_union(
+            F.collect_set(day_of("new.received_at")), F.collect_set(day_of("old.received_at"))
+        ),
     )
 
 

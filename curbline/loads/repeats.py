@@ -21,7 +21,10 @@ def merge_repeats(records: DataFrame) -> DataFrame:
     return (
         records.withColumn("apart", apart)
         .groupBy(*STANDARD_COLUMNS, "apart")
-        .agg(F.min(F.struct("received_at", "file_name")).alias("first"), F.count("*").alias("copies"))
+        .agg(
+            F.min(F.struct("received_at", "file_name")).alias("first"),
+            F.count("*").alias("copies"),
+        )
         .withColumn("copy", F.explode(F.array_repeat(F.lit(True), rows_out)))
         .select(
             *STANDARD_COLUMNS,

@@ -27,7 +27,8 @@ def preferred_spellings(records: DataFrame) -> DataFrame:
         records.where(is_filled("street_address"))
         .groupBy(*ADDRESS_COLUMNS)
         .agg(F.count("*").alias("pickups"))
-        .withColumns({"match_street": without("street_address", "-"), "match_city": register_city()})
+        .withColumn("match_street", without("street_address", "-"))
+        .withColumn("match_city", register_city())
         .transform(standardize_words, "match_street")
     )
     places = (

@@ -10,7 +10,7 @@ from curbline.operators.columns import compute_once
 from curbline.operators.graphs import with_component
 from curbline.operators.joins import lookup_join
 from curbline.operators.localities import register_city
-from curbline.sources.workspace import materialize, measure
+from curbline.sources.workspace import measure
 
 # A street with at most this many blocks is looked up as one list, which each pickup searches.
 LISTED_BLOCKS = 256
@@ -110,38 +110,34 @@ def geocode(records: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def count_by_cell(records: DataFrame, register: DataFrame, cell_metres: int) -> DataFrame:
-    """Pickups per square map ``cell``, each counted where its block begins."""
-    corner = [F.floor(F.col(f"block.{axis}_from") / cell_metres).cast("int") for axis in "xy"]
-    return (
-        match_blocks(records, register)
-        .select(corner[0].alias("x"), corner[1].alias("y"))
-        .transform(compute_once, "x", "y")
-        .dropna()
-        .groupBy("x", "y")
-        .agg(F.count("*").alias("pickups"))
-        .select(F.struct("x", "y").alias("cell"), "pickups")
-    )
+    """Pickups per square map cell ``cell_x``, ``cell_y``, each counted where its block begins."""
+    cell = [
+        F.floor(F.col(f"{axis}_from") / cell_metres).cast("int").alias(f"cell_{axis}")
+        for axis in "xy"
+    ]
+    corners = match_blocks(records, register).select("block.x_from", "block.y_from")
+    placed = compute_once(corners, "x_from", "y_from").dropna()
+    return placed.groupBy(*cell).agg(F.count("*").alias("pickups"))
 
 
 def busy_zones(cell_counts: DataFrame, times_mean: int) -> DataFrame:
     """The cells with at least ``times_mean`` the mean count, joined into zones where they touch."""
+
+    def cell_number(right: int, up: int) -> Column:
+        return (F.col("cell_x").cast("long") + right) * 2**32 + F.col("cell_y") + up
+
     cells = measure(cell_counts, pickups=F.coalesce(F.sum("pickups"), F.lit(0)))
-    busy = cells.rows.where(F.col("pickups") * cells.count >= times_mean * cells.figures["pickups"])
-    neighbours = [
-        F.struct((F.col("cell.x") + right).alias("x"), (F.col("cell.y") + up).alias("y"))
-        for right, up in _NEIGHBOUR_STEPS
-    ]
-    touching = busy.select(F.col("cell").alias("a"), F.explode(F.array(*neighbours)).alias("b")).join(
+    is_busy = F.col("pickups") * cells.count >= times_mean * cells.figures["pickups"]
+    busy = cells.rows.where(is_busy).withColumn("cell", cell_number(0, 0))
+    neighbour = F.explode(F.array(*[cell_number(*step) for step in _NEIGHBOUR_STEPS]))
+    touching = busy.select(F.col("cell").alias("a"), neighbour.alias("b")).join(
         busy.select(F.col("cell").alias("b")), "b", "left_semi"
     )
-    zoned = materialize(with_component(busy, "cell", touching, "zone"))
+    zoned = with_component(busy, "cell", touching, "zone")
     zones = zoned.groupBy("zone").agg(
-        F.min("cell")["x"].alias("zone_x"),
-        F.min("cell")["y"].alias("zone_y"),
+        F.min_by("cell_x", "cell").alias("zone_x"),
+        F.min_by("cell_y", "cell").alias("zone_y"),
         F.count("*").alias("zone_cells"),
         F.sum("pickups").alias("zone_pickups"),
     )
-    located = zoned.select(
-        F.col("cell.x").alias("cell_x"), F.col("cell.y").alias("cell_y"), "pickups", "zone"
-    )
-    return lookup_join(located, measure(zones), ["zone"]).drop("zone")
+    return lookup_join(zoned, measure(zones), ["zone"]).drop("cell", "zone")

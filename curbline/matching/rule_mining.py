@@ -85,8 +85,9 @@ def _proposed_pairs(shared: Measured, endings: Measured) -> DataFrame:
         return F.struct((-F.col(f"{role}.frequency")).alias("rarity"), F.col(f"{role}.ending"))
 
     rarer = proposers.rows.withColumnRenamed("word", "find")
+    commoner = proposers.select("context", F.col("word").alias("new"))
     return (
-        lookup_join(rarer, proposers.select("context", F.col("word").alias("new")), ["context"], "inner")
+        lookup_join(rarer, commoner, ["context"], "inner")
         .where(precedence("new") < precedence("find"))
         .groupBy(
             F.col("find.ending").alias("find_text"),

@@ -8,15 +8,17 @@ rare trigrams, and none that has a partner goes without.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.text import alphanumeric_words, digits_of, jaccard, trigrams
 from curbline.operators.columns import compute_once
 from curbline.operators.joins import lookup_join
+from curbline.operators.ranking import numbered_in_order
 from curbline.sources.tables import spread
 from curbline.sources.workspace import Measured, materialize, measure
 
+_POSTING = ("rank", "size", "remaining")
 # Keeps the filters from discarding a pair that lies exactly on the threshold.
 _ROUNDING_SLACK = 1e-9
 
@@ -28,34 +30,27 @@ def similar_texts(rows: DataFrame, column: str, threshold: float) -> DataFrame:
     each of its rare trigrams, which settles the many variants of a busy address without comparing
     them with one another. Only texts that this leaves without a partner try the others.
     """
-    texts = _ranked_texts(rows, column)
+    by_rank = [F.desc("pickups"), "address_text"]
+    texts = numbered_in_order(_text_counts(rows, column), by_rank, "rank")
     postings = measure(_rare_trigrams(texts.rows, threshold))
-
-    leaders = measure(postings.rows.groupBy("key").agg(F.min("rank").alias("partner")))
-    led = lookup_join(postings.rows, leaders, ["key"]).where(F.col("partner") < F.col("rank"))
+    leaders = postings.rows.groupBy("key").agg(
+        *[F.min_by(name, "rank").alias(name) for name in _POSTING]
+    )
+    led = _candidates(postings.rows, measure(leaders), threshold)
     settled = measure(_best_partners(led, texts, threshold))
 
     unsettled = lookup_join(postings.rows, settled.select("rank"), ["rank"], "left_anti")
-    others = postings.select("key", F.struct("rank", "size", "remaining").alias("other"))
-    candidates = (
-        lookup_join(unsettled, others, ["key"], "inner")
-        .where((F.col("other.rank") < F.col("rank")) & _can_reach(threshold))
-        .select("rank", F.col("other.rank").alias("partner"))
-    )
-    partners = settled.rows.unionByName(_best_partners(materialize(candidates), texts, threshold))
-    return texts.rows.join(partners, "rank", "left").drop("rank")
+    the_rest = _best_partners(_candidates(unsettled, postings, threshold), texts, threshold)
+    return texts.rows.join(settled.rows.unionByName(the_rest), "rank", "left").drop("rank")
 
 
-def _ranked_texts(rows: DataFrame, column: str) -> Measured:
-    """The distinct texts, numbered so that a lower ``rank`` means a better partner."""
-    return measure(
+def _text_counts(rows: DataFrame, column: str) -> DataFrame:
+    return (
         rows.select(alphanumeric_words(column).alias("address_text"))
         .transform(compute_once, "address_text")
         .where(F.length("address_text") >= 3)
         .groupBy("address_text")
         .agg(F.count("*").alias("pickups"))
-        .orderBy(F.desc("pickups"), "address_text")
-        .withColumn("rank", F.monotonically_increasing_id())
     )
 
 
@@ -67,8 +62,9 @@ def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     """
     postings = materialize(
         spread(texts)
-        .select("rank", digits_of("address_text").alias("digits"), trigrams("address_text").alias("all"))
-        .select("rank", "digits", F.size("all").alias("size"), F.explode_outer("all").alias("trigram"))
+        .withColumns({"digits": digits_of("address_text"), "trigrams": trigrams("address_text")})
+        .withColumn("size", F.size("trigrams"))
+        .select("rank", "size", "digits", F.explode_outer("trigrams").alias("trigram"))
         .select("rank", "size", F.xxhash64("digits", "trigram").alias("key"))
     )
     shared = postings.groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
@@ -81,20 +77,27 @@ def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _can_reach(threshold: float) -> Column:
-    """Whether two texts that first agree on this trigram have enough left to be similar."""
+def _candidates(postings: DataFrame, others: Measured, threshold: float) -> DataFrame:
+    """Pairs ``(rank, partner)`` that share a rare trigram and have enough left to be similar."""
+    others = others.select("key", F.struct(*_POSTING).alias("other"))
     needed = (F.col("size") + F.col("other.size")) * threshold / (1 + threshold)
-    return F.least("remaining", "other.remaining") >= needed - _ROUNDING_SLACK
+    pairs = (
+        lookup_join(postings, others, ["key"], "inner")
+        .where(F.col("other.rank") < F.col("rank"))
+        .where(F.least("remaining", "other.remaining") >= needed - _ROUNDING_SLACK)
+        .select("rank", F.col("other.rank").alias("partner"))
+    )
+    return spread(materialize(pairs.distinct()))
 
 
 def _best_partners(candidates: DataFrame, texts: Measured, threshold: float) -> DataFrame:
-    """For candidates ``(rank, partner)``: each text's most similar one that passes the threshold."""
+    """Of candidates ``(rank, partner)``, each text's most similar that passes the threshold."""
     own = texts.select("rank", "address_text")
-    other = texts.select(F.col("rank").alias("partner"), F.col("address_text").alias("similar_text"))
+    other = texts.select(
+        F.col("rank").alias("partner"), F.col("address_text").alias("similar_text")
+    )
     return (
-        candidates.select("rank", "partner")
-        .distinct()
-        .transform(lookup_join, own, ["rank"])
+        lookup_join(candidates, own, ["rank"])
         .transform(lookup_join, other, ["partner"])
         .withColumn("similarity", jaccard(trigrams("address_text"), trigrams("similar_text")))
         .transform(compute_once, "similarity")

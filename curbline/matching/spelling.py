@@ -48,17 +48,19 @@ def nearest_registered(streets: DataFrame, register: DataFrame, max_edits: int)
         start = F.floor(piece * name_length / pieces)
         end = F.floor((piece + 1) * name_length / pieces)
         text = F.substring("street", (start + shift + 1).cast("int"), (end - start).cast("int"))
-        return F.xxhash64("city", "digits", name_length, piece, text).alias("key")
+        return F.xxhash64("city", "digits", name_length, piece, text)
 
     index = (
         names.withColumn("digits", digits_of("street"))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
-        .select("city", "digits", F.col("street").alias("name"), piece_key(F.length("street"), F.lit(0)))
+        .withColumn("key", piece_key(F.length("street"), F.lit(0)))
+        .select("city", "digits", "key", F.col("street").alias("name"))
     )
     probes = (
         unknown.select("city", "street", digits_of("street").alias("digits"))
         .select("*", F.inline(_piece_placements(max_edits)))
-        .select("city", "digits", "street", piece_key(F.length("street") - F.col("growth"), F.col("shift")))
+        .withColumn("key", piece_key(F.length("street") - F.col("growth"), F.col("shift")))
+        .select("city", "digits", "key", "street")
     )
     edits = F.levenshtein("street", "name", max_edits)
     nearest = (
@@ -93,7 +95,7 @@ def spelling_groups(streets: DataFrame) -> DataFrame:
     Only streets with the same first character and the same digits are linked.
     """
     streets = materialize(streets.withColumn("id", digest("city", "street")))
-    grouped = materialize(with_component(streets, "id", _single_edit_links(streets), "group"))
+    grouped = with_component(streets, "id", _single_edit_links(streets), "group")
     groups = grouped.groupBy("group").agg(
         commonest("street", "pickups").alias("main_street"), F.count("*").alias("spellings")
     )

@@ -12,7 +12,8 @@ WITH addresses AS (
         if(city = 'NEW YORK CITY', 'MANHATTAN', city) AS match_city
     FROM (SELECT *, ${text_standard_tokens} AS words FROM addresses)
 ), weighed AS (
-    SELECT *, sum(pickups) OVER (PARTITION BY street_address, match_city, state) AS uses FROM matched
+    SELECT *, sum(pickups) OVER (PARTITION BY street_address, match_city, state) AS uses
+    FROM matched
 )
 SELECT
     * EXCLUDE (uses),

@@ -1,5 +1,6 @@
 WITH RECURSIVE busy AS (
-    SELECT floor(x_from / 250)::INT AS cell_x, floor(y_from / 250)::INT AS cell_y, count(*) AS pickups
+    SELECT floor(x_from / 250)::INT AS cell_x, floor(y_from / 250)::INT AS cell_y,
+        count(*) AS pickups
     FROM (${geocode_pickups}) JOIN street_segments USING (segment_id)
     WHERE x_from IS NOT NULL AND y_from IS NOT NULL
     GROUP BY 1, 2

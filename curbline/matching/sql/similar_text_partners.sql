@@ -1,6 +1,7 @@
 -- Every pair of a text and a partner that qualifies; the query may report any one per text.
 WITH texts AS (
-    SELECT trim(regexp_replace(upper(pick_up_address), '[^A-Z0-9]+', ' ', 'g')) AS t, count(*) AS pickups
+    SELECT trim(regexp_replace(upper(pick_up_address), '[^A-Z0-9]+', ' ', 'g')) AS t,
+        count(*) AS pickups
     FROM pickups_freetext
     WHERE length(t) >= 3
     GROUP BY ALL

@@ -6,7 +6,8 @@ WITH uses AS (
     FROM pickup_archive
     WHERE city <> '' AND regexp_full_match(street_address, '(?s).+ [^ ]+')
 ), weighed AS (
-    SELECT * FROM uses JOIN (SELECT ending, count(*) AS frequency FROM uses GROUP BY ALL) USING (ending)
+    SELECT * FROM uses
+    JOIN (SELECT ending, count(*) AS frequency FROM uses GROUP BY ALL) USING (ending)
 )
 SELECT
     rare.ending AS find_text, common.ending AS new_text, count(*) AS shared_contexts,

@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import fits_broadcast, lookup_join
+from curbline.operators.joins import lookup_join
 from curbline.sources.workspace import Measured, measure
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, component: str) -> DataFrame:
     """Add a ``component`` label that rows share if undirected links ``(a, b)`` connect their nodes.
 
-    In each pass every node merges into whichever of its neighbours, or itself, has the lowest
-    hash, and links inside a merged node vanish (randomised contraction: Bögeholz, Brand and
-    Todor, 2020). The graph shrinks by a constant factor per pass whatever its shape. A label is
-    one of the component's nodes.
+    In each pass the nodes draw lots. Every task offers each of its nodes the lowest-drawing node
+    that the task's own links connect it to, the node merges into its lowest offer, and links
+    inside a merged node vanish. This is randomised contraction (Bögeholz, Brand and Todor, 2020)
+    with wider neighbourhoods: the graph shrinks by a constant factor per pass whatever its shape,
+    and a hub's links stay spread over the tasks. A label is one of the component's nodes.
     """
     merges: list[Measured] = []
     edges = _proper_edges(links)
     while edges.count:
-        merges.append(_lowest_neighbours(edges.rows, seed=len(merges)))
+        merges.append(_lowest_offers(edges.rows, seed=len(merges)))
         edges = _proper_edges(_relabel(edges.rows, merges[-1], "a", "b"))
 
     # Later merges are smaller, so folding them in from the last keeps every join small.
-    while len(merges) > 1 and not all(map(fits_broadcast, merges)):
+    while len(merges) > 1:
         last = merges.pop()
         merges[-1] = measure(_relabel(merges[-1].rows, last, "component"))
     rows = rows.withColumn(component, F.col(node))
-    for merge in merges:
-        rows = _relabel(rows, merge, component)
-    return rows
+    return _relabel(rows, merges[0], component) if merges else rows
 
 
 def _proper_edges(links: DataFrame) -> Measured:
@@ -38,12 +42,29 @@ def _proper_edges(links: DataFrame) -> Measured:
     return measure(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> Measured:
+def _lowest_offers(edges: DataFrame, seed: int) -> Measured:
     def draw(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    lower_end = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+        return F.xxhash64(F.lit(seed), node).alias(f"{node}_draw")
+
+    # Nested, so that it is shipped by value and executors need not have this package.
+    def offers_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        table = pa.Table.from_batches(held)
+        ends = pa.chunked_array(table["a"].chunks + table["b"].chunks)
+        draws = np.concatenate([table["a_draw"], table["b_draw"]])
+        nodes = ends.take(np.argsort(draws)).unique()
+        a, b = (pc.index_in(table[end], nodes).to_numpy() for end in "ab")
+        lowest = np.arange(len(nodes))
+        while (apart := a != b).any():
+            np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(lower := lowest[lowest], lowest):
+                lowest = lower
+            a, b = lowest[a[apart]], lowest[b[apart]]
+        yield pa.record_batch({"a": nodes, "b": nodes.take(lowest)})
+
+    drawn = edges.select("a", "b", draw("a"), draw("b"))
+    offers = drawn.mapInArrow(offers_of_task, edges.schema).toDF("node", "offer")
     return measure(offers.groupBy("node").agg(F.min_by("offer", draw("offer")).alias("component")))
 
 

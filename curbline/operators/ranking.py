@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import null_safe_join
-from curbline.sources.workspace import materialize
+from curbline.sources.workspace import Measured, materialize, measure
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -32,6 +32,14 @@ def top_per_group(
     return keep_first(rows, *keys)
 
 
+def numbered_in_order(rows: DataFrame, order: Sequence[Column | str], number: str) -> Measured:
+    """Store the rows with a unique ``number`` that rises with the order, though not in steps of 1.
+
+    Unlike ``row_number`` over a whole table, this sorts in parallel.
+    """
+    return measure(rows.orderBy(*order).withColumn(number, F.monotonically_increasing_id()))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, previous: str
 ) -> DataFrame:
@@ -50,7 +58,8 @@ def with_previous(
     )
     within_range = F.lag(value).over(Window.partitionBy(*keys, "_range").orderBy(*order))
     return (
-        null_safe_join(ranged.withColumn(previous, within_range), carried, [*keys, "_range"], "left")
+        ranged.withColumn(previous, within_range)
+        .transform(null_safe_join, carried, [*keys, "_range"], "left")
         .withColumn(previous, F.coalesce(previous, "_last"))
         .drop("_range", "_last")
     )

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.rules import Replace, TextTest, first_match
+from curbline.functions.rules import Replace, TextTest, constant, first_match
 
 
 def replace_in_order(rows: DataFrame, column: str, rules: Iterable[Replace]) -> DataFrame:
@@ -44,7 +44,7 @@ def overwrite_where(
     choice = first_match(F.col(tested), [(test, no) for no, (test, _) in enumerate(choices)])
     values_by_target = zip(*[values for _, values in choices], strict=True)
     overwritten = {
-        target: F.coalesce(F.get(F.lit(list(values)), "_choice"), target)
+        target: F.coalesce(F.get(constant(list(values), "array<string>"), "_choice"), target)
         for target, values in zip(targets, values_by_target, strict=True)
     }
     return rows.withColumn("_choice", choice).withColumns(overwritten).drop("_choice")

@@ -14,7 +14,8 @@ WITH located AS (
 ), divided AS (
     SELECT
         * REPLACE (left(t, cut) AS t),
-        coalesce(suffix_city, if(length(found_state) = 2, through_city[cut + 1:], NULL)) AS found_city
+        coalesce(suffix_city,
+            if(length(found_state) = 2, through_city[cut + 1:], NULL)) AS found_city
     FROM measured
 )
 SELECT *, ${text_from_house_number} AS found_street FROM divided

@@ -1,7 +1,8 @@
 WITH settings AS (SELECT 1 AS most_passes),
 met_by_rows AS (
     SELECT trace.*
-    FROM (${rewrite_trace}) AS trace JOIN (${clean_street_addresses}) AS feed ON feed.t = street_text
+    FROM (${rewrite_trace}) AS trace
+    JOIN (${clean_street_addresses}) AS feed ON feed.t = street_text
 )
 SELECT
     rule_id,

@@ -55,7 +55,9 @@ def standardize_deliveries(classified: DataFrame, keep: Sequence[str]) -> DataFr
     The delivery columns to ``keep`` and ``line_no`` come first.
     """
     carried = list(dict.fromkeys([*keep, "file_name"]))
-    lines = {feed: landing.read_lines(classified, carried, [feed.layout]) for feed in FEEDS.values()}
+    lines = {
+        feed: landing.read_lines(classified, carried, [feed.layout]) for feed in FEEDS.values()
+    }
     return standardize_feeds(lines, [*keep, "line_no"])
 
 

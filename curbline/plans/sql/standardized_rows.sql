@@ -9,7 +9,8 @@ fielded_coded AS (
     SELECT * REPLACE (street AS t), 1 AS n, ${text_prefix_airport} AS airport
     FROM (SELECT *, state AS t FROM cleaned WHERE layout = 'fielded')
 ),
-fielded_ordinal AS (SELECT * REPLACE (replace(${text_with_ordinal}, ',', '') AS t) FROM fielded_coded),
+fielded_ordinal AS (SELECT * REPLACE (replace(${text_with_ordinal}, ',', '') AS t)
+FROM fielded_coded),
 fielded_digits AS (SELECT * REPLACE (${text_with_digits} AS t) FROM fielded_ordinal),
 fielded AS (
     SELECT
@@ -40,7 +41,8 @@ citystate_located AS (
 ),
 citystate_ordinal AS (SELECT * REPLACE (${text_with_ordinal_words} AS t) FROM citystate_located),
 citystate AS (
-    SELECT raw, datetime, ${text_with_suffixes_expanded}, regexp_replace(locality, ' [^ ]*$', ''), CASE
+    SELECT raw, datetime, ${text_with_suffixes_expanded}, regexp_replace(locality, ' [^ ]*$', ''),
+        CASE
         WHEN locality NOT LIKE '% %' THEN ' '
         WHEN right(locality, 2) IN ('LI', 'WE') THEN 'NY'
         ELSE split_part(locality, ' ', -1) END

@@ -1,6 +1,7 @@
 WITH pairs AS (
     SELECT delivery_id, file_name,
-        lag(delivery_id) OVER (PARTITION BY file_name ORDER BY received_at, delivery_id) AS previous_id
+        lag(delivery_id) OVER (
+            PARTITION BY file_name ORDER BY received_at, delivery_id) AS previous_id
     FROM landing_files
 ), lines AS (
     SELECT delivery_id AS id, line, row_number() OVER (PARTITION BY delivery_id, line) AS copy_no

@@ -12,6 +12,7 @@ from curbline.operators.columns import ColumnError, normalize_headers, require_c
 from curbline.operators.joins import lookup_join
 from curbline.records import STANDARD_COLUMNS
 from curbline.sources.layouts import Layout, header_of
+from curbline.sources.tables import spread_by
 from curbline.sources.workspace import Measured, measure
 
 # Quotes are doubled as RFC 4180 has it, so a backslash is an ordinary character.
@@ -111,11 +112,7 @@ def export_by_source(records: DataFrame, path: str, single_files: bool = True) -
     readable = F.substring(F.regexp_replace("source", "[^A-Za-z0-9]", ""), 1, 64)
     folder = F.concat_ws("-", readable, F.substring(F.md5("source"), 1, 16))
     rows = records.select(folder.alias("company"), *_written_columns())
-    if single_files:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer = rows.repartition(tasks, "company").write.options(**_UNSPLIT)
-    else:
-        writer = rows.write
+    writer = spread_by(rows, "company").write.options(**_UNSPLIT) if single_files else rows.write
     (
         writer.mode("overwrite")
         .options(partitionOverwriteMode="static", **_WRITE_OPTIONS)

@@ -9,7 +9,8 @@ SELECT
     CASE
         WHEN names @> ['DATE', 'TIME', 'STATE', 'PUFROM', 'ADDRESS', 'STREET'] THEN 'fielded'
         WHEN names @> ['DATE', 'TIME', 'PICK_UP_ADDRESS'] THEN 'freetext'
-        WHEN names @> ['DATE', 'TIME', 'STREET_ADDRESS', 'CITY_STATE'] THEN 'citystate' END AS layout,
+        WHEN names @> ['DATE', 'TIME', 'STREET_ADDRESS', 'CITY_STATE']
+        THEN 'citystate' END AS layout,
     CASE
         WHEN names IS NULL THEN 'empty'
         WHEN list_unique(names) < len(names) THEN 'duplicate_column'

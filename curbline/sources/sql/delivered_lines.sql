@@ -10,4 +10,5 @@ SELECT *, [
     if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)
     FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
 ] AS fields
-FROM (SELECT delivery_id, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS line FROM files)
+FROM (SELECT delivery_id, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS line
+FROM files)

@@ -1,7 +1,8 @@
 WITH bound AS (
     SELECT
         delivery_id, line_no, layout, file_name,
-        map(names, list_resize([upper(trim(nullif(f, ''), ' ')) FOR f IN fields], len(names))) AS field
+        map(names, list_resize([upper(trim(nullif(f, ''), ' ')) FOR f IN fields], len(names)))
+            AS field
     FROM (SELECT * FROM (${delivered_headers}) WHERE status = 'ok')
     JOIN (${delivered_lines}) USING (delivery_id)
     WHERE line_no > 0

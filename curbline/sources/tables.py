@@ -32,6 +32,15 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 < cores else scanned
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into the session's full number of partitions.
+
+    Left to itself Spark merges partitions by their size in bytes, which starves the cores when
+    few bytes stand for much work.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def row_position() -> Column:
     """Where a row of a freshly read table is stored, which tells equal rows apart.
 

@@ -98,7 +98,7 @@ class AddressBursts(StreamJob):
         return reduce(operator.or_, overlaps, F.lit(False))
 
     def _changed_runs(self, pieces: DataFrame) -> DataFrame:
-        """Merge new slots and stored runs; keep the runs with something new, and what they absorb."""
+        """Merge new slots and stored runs; keep the runs that changed and those they absorb."""
         in_order = Window.partitionBy(*_ADDRESS).orderBy("burst_start", "stored")
         reach = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens_run = F.col("burst_start") - reach > minutes(self._gap_minutes)

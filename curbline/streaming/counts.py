@@ -53,7 +53,8 @@ class HourlyCounts(StreamJob):
             months=F.collect_set("pickup_month"),
         )
         return (
-            batch.rows.unionByName(stored.where(F.col("pickup_month").isin(batch.figures["months"])))
+            stored.where(F.col("pickup_month").isin(batch.figures["months"]))
+            .unionByName(batch.rows)
             .groupBy("source", "pickup_hour", "pickup_month")
             .agg(*[F.sum(name).alias(name) for name in ("on_time_pickups", "late_pickups")])
         )
@@ -67,7 +68,9 @@ class AirportWindows(StreamJob):
     ) -> None:
         super().__init__(dated_pickups(raw_feeds).where(F.isnotnull("airport")), path)
         self._window = F.window("datetime", length, slide)
-        schema = "airport string, window_start timestamp_ntz, window_end timestamp_ntz, pickups long"
+        schema = (
+            "airport string, window_start timestamp_ntz, window_end timestamp_ntz, pickups long"
+        )
         self._updates = BatchTable(self.spark, f"{path}/updates", schema)
 
     def writer(self) -> DataStreamWriter:

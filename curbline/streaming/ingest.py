@@ -94,7 +94,7 @@ class RepeatFilter(StreamJob):
         self._pickups = BatchTable(self.spark, f"{path}/pickups", schema)
 
     def writer(self) -> DataStreamWriter:
-        """An aggregate, because ``dropDuplicates`` would shuffle all copies of a pickup to one task.
+        """An aggregate, since ``dropDuplicates`` would send all copies of a pickup to one task.
 
         The current time is fixed per batch, also when a batch is repeated. A pickup is therefore
         new exactly when it was first and last seen at the same time.

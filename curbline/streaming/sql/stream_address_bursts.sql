@@ -5,7 +5,8 @@ WITH marked AS (
     WINDOW in_order AS (PARTITION BY street_address, city ORDER BY datetime)
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (opens_run) OVER (PARTITION BY street_address, city ORDER BY datetime) AS run_no
+        count(*) FILTER (opens_run) OVER (
+            PARTITION BY street_address, city ORDER BY datetime) AS run_no
     FROM marked
 )
 SELECT

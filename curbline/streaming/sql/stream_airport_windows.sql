@@ -1,6 +1,7 @@
 WITH windows AS (
     SELECT airport,
-        time_bucket(INTERVAL 15 MINUTE, datetime) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+        time_bucket(INTERVAL 15 MINUTE,
+            datetime) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM (${airport_pickups})
     WHERE layout = 'fielded' AND airport IS NOT NULL
 )

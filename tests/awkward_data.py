@@ -157,7 +157,8 @@ def _archive(rng, count):
 def _segments(rng):
     def segment(number):
         first = rng.choice([None, 0, 1, 2, *rng.sample(range(400), 6)])
-        last = rng.choice([None, 2**31 - 1, *[(first or 0) + length for length in (-5, 0, 9, 60, 60)]])
+        ends = [(first or 0) + length for length in (-5, 0, 9, 60, 60)]
+        last = rng.choice([None, 2**31 - 1, *ends])
         corners = [rng.choice([None, *rng.sample(range(-900, 900), 15)]) for _ in range(4)]
         name = _mistyped(rng, rng.choice(_STEMS))
         return number, name, rng.choice(["MANHATTAN", "BRONX", "PEÑA"]), "NY", first, last, *corners

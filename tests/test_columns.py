@@ -26,4 +26,5 @@ def test_missing_columns_are_named():
 
 def test_struct_fields_replace_columns_of_their_name(spark):
     rows = spark.sql("SELECT 'old' AS city, named_struct('street', 'OAK', 'city', 'RYE') AS street")
-    assert columns.flatten_struct(rows, "street").first().asDict() == {"city": "RYE", "street": "OAK"}
+    flat = columns.flatten_struct(rows, "street")
+    assert flat.first().asDict() == {"city": "RYE", "street": "OAK"}

@@ -123,14 +123,19 @@ def test_landing_job_takes_a_folder_of_mixed_files(spark, tmp_path):
     assert data_lines(tmp_path / "out") == sorted(expected)
     assert_same_rows(
         spark.read.parquet(rejects).select("file_name", "status"),
-        [("Bolt_2.csv", "unknown_layout"), ("Bolt_3.csv", "duplicate_column"), ("Bolt_4.csv", "empty")],
+        [
+            ("Bolt_2.csv", "unknown_layout"),
+            ("Bolt_3.csv", "duplicate_column"),
+            ("Bolt_4.csv", "empty"),
+        ],
     )
 
 
 def test_export_writes_one_standard_csv_file_per_company(spark, set_conf, tmp_path):
     set_conf("spark.sql.sources.partitionOverwriteMode", "dynamic")
     output, time = tmp_path / "export", datetime(2024, 3, 10, 2, 30, 0, 999)
-    export_by_source(spark.createDataFrame([(time, "", "", "", "Gone")], STANDARD_SCHEMA), str(output))
+    earlier = spark.createDataFrame([(time, "", "", "", "Gone")], STANDARD_SCHEMA)
+    export_by_source(earlier, str(output))
 
     streets = ['1 "A", B\\', "2\nLINES\r\n\r", "\tÑ\t", "\\", '"']
     sources = ["Acme", "ACME", " Acme", "a/b=c", ""]

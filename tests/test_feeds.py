@@ -92,7 +92,8 @@ TIME_CASES = {
 
 def raw_rows(spark, feed, rows):
     received = datetime(2024, 7, 2)
-    return spark.createDataFrame([("Acme_x.csv", received, *row) for row in rows], feed.layout.schema)
+    delivered = [("Acme_x.csv", received, *row) for row in rows]
+    return spark.createDataFrame(delivered, feed.layout.schema)
 
 
 @pytest.mark.parametrize(
@@ -119,4 +120,5 @@ def test_times_depend_on_no_setting(spark, set_conf, feed, zone, ansi):
 
 def test_published_records_lose_outer_spaces(spark):
     raw = raw_rows(spark, CITYSTATE, [(None, None, "4 OAK RD", "HOBOKEN")])
-    assert standardize_feeds({CITYSTATE: raw}).collect() == [(None, "4 OAK RD", "HOBOKEN", "", "Acme")]
+    published = standardize_feeds({CITYSTATE: raw})
+    assert published.collect() == [(None, "4 OAK RD", "HOBOKEN", "", "Acme")]

@@ -54,7 +54,8 @@ def test_previous_rows_are_found_across_ranges(spark, set_conf):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_components_of_a_long_path_a_star_and_loners(spark):
+def test_components_of_a_long_path_a_star_and_loners_across_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     path, star = list(range(300)), list(range(300, 900))
     links = [*pairwise(path), *[(leaf, star[-1]) for leaf in star], (900, 900), (1, 0)]
     labelled = with_component(
@@ -79,5 +80,6 @@ def test_chains_against_walking_them(spark):
         return None
 
     chains = follow_chains(spark.createDataFrame(list(links.items()), "node long, target long"))
-    found = {row.node: (row.target, row.hops) if row.ended else None for row in chains.rows.collect()}
+    rows = chains.rows.collect()
+    found = {row.node: (row.target, row.hops) if row.ended else None for row in rows}
     assert found == {node: walk(node) for node in links}

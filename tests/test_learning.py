@@ -36,7 +36,8 @@ def test_city_model(spark, sample, tmp_path):
     sql = """
         SELECT street_address, first(city ORDER BY votes DESC, city) FROM (
             SELECT street_address, city, count(city) AS votes FROM (
-                SELECT street_address, nullif(replace(city, 'NEW YORK CITY', 'MANHATTAN'), '') AS city
+                SELECT street_address,
+                    nullif(replace(city, 'NEW YORK CITY', 'MANHATTAN'), '') AS city
                 FROM pickup_archive WHERE street_address <> '') GROUP BY ALL) GROUP BY ALL
     """
     assert_same_rows(result.drop("predicted_city"), run_sql(sql, sample)[1])
@@ -60,7 +61,7 @@ def test_held_out_cities_equal_training_without_the_address(spark):
         return spark.createDataFrame(some, "street_address string, known_city string").coalesce(1)
 
     retrained = [
-        CityModel.train(table([other for other in rows if other != row])).predict(table([row])).first()
+        CityModel.train(table(sorted(set(rows) - {row}))).predict(table([row])).first()
         for row in rows
     ]
     assert_same_rows(CityModel.train(table(rows)).predict_held_out(table(rows)), retrained)
@@ -126,7 +127,8 @@ def test_models_answer_for_every_row_of_poor_data(spark, awkward_dir, tmp_path,
         assert 1 <= row.predicted_tokens <= row.address_text.count(" ")
     for row in rows_of(queries.learn_city_from_street):
         assert (row.predicted_city is None) == (data == "single row")
-    assert all(0 <= row.predicted_pickups < math.inf for row in rows_of(queries.forecast_hourly_pickups))
+    for row in rows_of(queries.forecast_hourly_pickups):
+        assert 0 <= row.predicted_pickups < math.inf
     assert all(0 <= row.cluster_no < 4 for row in rows_of(queries.cluster_address_habits))
     assert all(row.entity_id for row in rows_of(queries.resolve_address_entities))
 
@@ -179,7 +181,8 @@ def test_entities_join_spellings_and_keep_places_apart(spark, sample, tmp_path):
 
 
 def test_entities_agree_with_held_out_verdicts(spark, sample, tmp_path):
-    pairs = run_sql("FROM reviewed_pairs WHERE trim(text_a) <> '' AND trim(text_b) <> ''", sample)[1]
+    sql = "FROM reviewed_pairs WHERE trim(text_a) <> '' AND trim(text_b) <> ''"
+    pairs = run_sql(sql, sample)[1]
     training, held_out = pairs[::2], [pair for pair in pairs[1::2] if pair[3] is not None]
     feed = [("A_1.csv", None, None, None, text) for pair in held_out for text in pair[1:3]]
     folder = data_folder(tmp_path, reviewed_pairs=training, pickups_freetext=feed)

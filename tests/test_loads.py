@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbline.loads.address_book import AddressBook
 from curbline.loads.archive import Archive
-from curbline.loads.incremental import IncrementalLoad
+from curbline.loads.incremental import DELIVERY_KEY, IncrementalLoad
 from curbline.loads.quarantine import ReconciliationError, load_with_quarantine
 from curbline.loads.redeliveries import CurrentFiles
 from curbline.operators.rulebook import Rulebook
@@ -92,16 +92,16 @@ def test_a_change_that_was_cut_short_is_finished_not_repeated(spark, tmp_path, m
 
 def test_a_stopped_load_is_unseen_and_the_restart_takes_later_arrivals_too(spark, tmp_path):
     load = IncrementalLoad(spark, str(tmp_path))
-    first = [("A_1.csv", FEBRUARY, "M")] * 2
-    second = [*first, ("A_1.csv", MARCH, "BX")]
-    third = [*second, ("A_0.csv", JANUARY, "QU")]
-    assert load.run(feed(spark, *first)) == 2
+    rows = [*[("A_1.csv", FEBRUARY, "M")] * 2, ("A_1.csv", MARCH, "BX"), ("A_0.csv", JANUARY, "QU")]
+    everything = standardize_feeds(feed(spark, *rows), keep=DELIVERY_KEY)
+    assert load.run(everything.where("month(received_at) = 2")) == 2
     with pytest.raises(CrashError):
-        load.run(feed(spark, *second), audit=crash)
+        load.run(everything.where("file_name = 'A_1.csv'"), audit=crash)
     assert files_in(tmp_path / "records" / "batch_no=2")
     assert load.records().count() == 2
-    assert [load.run(feed(spark, *third)) for _ in range(2)] == [2, 0]
-    assert_same_rows(load.records().select("city"), [("MANHATTAN",)] * 2 + [("BRONX",), ("QUEENS",)])
+    assert [load.run(everything) for _ in range(2)] == [2, 0]
+    cities = sorted(row.city for row in load.records().collect())
+    assert cities == ["BRONX", "MANHATTAN", "MANHATTAN", "QUEENS"]
     assert_same_rows(
         load.ledger().select("received_at", "row_count"), [(JANUARY, 1), (FEBRUARY, 2), (MARCH, 1)]
     )
@@ -179,7 +179,8 @@ def test_quarantine_keeps_the_whole_raw_row(spark, tmp_path):
 
 def test_rules_that_lose_rows_are_caught(spark, tmp_path):
     lossy = replace(
-        CITYSTATE, resolve_address=lambda rows: CITYSTATE.resolve_address(rows).where("state = 'NY'")
+        CITYSTATE,
+        resolve_address=lambda rows: CITYSTATE.resolve_address(rows).where("state = 'NY'"),
     )
     raw_feeds = {lossy: feed(spark, ("A_1.csv", MARCH, "M"), ("A_1.csv", MARCH, "RYE"))[CITYSTATE]}
     with pytest.raises(ReconciliationError, match="read 2 rows but wrote 1"):

@@ -60,7 +60,8 @@ def test_no_close_spelling_is_missed(spark, tmp_path, name):
 
 def test_rule_counts_are_exact_among_crowded_contexts(spark, tmp_path):
     rng = random.Random(2)
-    streets = [f"{int(rng.expovariate(0.2))} {ending}" for ending in words(rng, 500, "ABCDEF", [1, 2])]
+    endings = words(rng, 500, "ABCDEF", [1, 2])
+    streets = [f"{int(rng.expovariate(0.2))} {ending}" for ending in endings]
     folder = data_folder(tmp_path, pickup_archive=archive_of(streets))
     rules = queries.suggest_rewrite_rules(spark, folder)
     assert rules.count() > 100
@@ -83,7 +84,7 @@ def test_very_long_streets_match_the_same_blocks(spark, awkward_dir):
 
 def test_zones_join_at_corners_but_not_across_gaps(spark):
     busy = [(-1, 5), (0, 4), (1, 5), (1, 6), (3, 6)]
-    cells = [(cell, 10) for cell in busy] + [((2, y), 1) for y in range(20)]
-    counts = spark.createDataFrame(cells, "cell struct<x: int, y: int>, pickups long")
+    cells = [(*cell, 10) for cell in busy] + [(2, y, 1) for y in range(20)]
+    counts = spark.createDataFrame(cells, "cell_x int, cell_y int, pickups long")
     expected = [(*cell, 10, -1, 5, 4, 40) for cell in busy[:4]] + [(3, 6, 10, 3, 6, 1, 10)]
     assert_same_rows(geocoding.busy_zones(counts, times_mean=2), expected)

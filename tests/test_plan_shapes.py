@@ -30,7 +30,8 @@ def plan_of(capsys):
 
 def test_standardizing_needs_no_shuffle_no_python_and_no_oversized_method(spark, small, plan_of):
     deliveries = landing.classify(read_table(spark, small, "landing_files"))
-    for records in standardize_feeds(read_feeds(spark, small)), standardize_deliveries(deliveries, []):
+    from_feeds = standardize_feeds(read_feeds(spark, small))
+    for records in (from_feeds, standardize_deliveries(deliveries, keep=[])):
         assert not re.search("Exchange|Python", plan_of(records))
         sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(records, "codegen"))
         assert sizes

@@ -89,10 +89,11 @@ def test_unloadable_files_are_set_aside_once(spark, tmp_path):
     arrival = datetime(2024, 5, 1)
     deliver([(1, "A_1.csv", arrival, None), (2, "A_2.csv", arrival, "a;b")])
     deliver([(3, "A_1.csv", arrival, None)])
-    assert_same_rows(job.rejects().select("delivery_id", "status"), [(1, "empty"), (2, "unknown_layout")])
+    statuses = job.rejects().select("delivery_id", "status")
+    assert_same_rows(statuses, [(1, "empty"), (2, "unknown_layout")])
 
 
-def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, data_root, tmp_path):
+def test_a_replay_takes_several_batches_and_changes_no_setting(spark, data_root, tmp_path):
     before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
     path = str(data_root / "sf0.001" / "pickups_freetext.parquet")
     query = RepeatFilter(replay_table(spark, path, FREETEXT.layout.schema), str(tmp_path)).start()
