@@ -3,7 +3,9 @@
 Similarity is the Jaccard index of two texts' sets of trigrams, and only texts with the same digits
 are compared. With each text's trigrams ordered from rare to common, two similar texts must share
 one of their first few (prefix filtering: Xiao, Wang, Lin and Yu, 2008). So texts meet only on
-rare trigrams, and none that has a partner goes without.
+rare trigrams, and none that has a partner goes without. Where many texts share even those, a
+128-bit digest of each text's trigrams dismisses nearly all meetings inside the join, before they
+become rows (bitmap filtering: Sandes, Teodoro and Melo, 2020).
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from curbline.operators.ranking import numbered_in_order
 from curbline.sources.tables import spread
 from curbline.sources.workspace import Measured, materialize, measure
 
-_POSTING = ("rank", "size", "remaining")
+_BITMAPS = ("low_bits", "high_bits")
+_POSTING = ("rank", "size", "remaining", *_BITMAPS)
 # Keeps the filters from discarding a pair that lies exactly on the threshold.
 _ROUNDING_SLACK = 1e-9
 
@@ -69,22 +72,30 @@ def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     )
     shared = postings.groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
     commonest_first = Window.partitionBy("rank").orderBy(F.desc("texts"), "key")
+    whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bit = F.expr("shiftleft(1L, int(key & 63))")
+    bitmaps = {
+        name: F.bit_or(F.when(in_half, bit).otherwise(0)).over(whole_text)
+        for name, in_half in zip(_BITMAPS, (F.col("key") < 0, F.col("key") >= 0), strict=True)
+    }
     return (
         lookup_join(postings, measure(shared), ["key"], "inner")
-        .withColumn("remaining", F.row_number().over(commonest_first))
+        .withColumns({"remaining": F.row_number().over(commonest_first), **bitmaps})
         .where(F.col("remaining") >= F.col("size") * threshold - _ROUNDING_SLACK)
         .drop("texts")
     )
 
 
 def _candidates(postings: DataFrame, others: Measured, threshold: float) -> DataFrame:
-    """Pairs ``(rank, partner)`` that share a rare trigram and have enough left to be similar."""
+    """Pairs ``(rank, partner)`` that share a rare trigram and could share enough of them."""
     others = others.select("key", F.struct(*_POSTING).alias("other"))
-    needed = (F.col("size") + F.col("other.size")) * threshold / (1 + threshold)
+    sizes = F.col("size") + F.col("other.size")
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col("other")[name])) for name in _BITMAPS)
+    most_shared = F.least("remaining", "other.remaining", (sizes - differing) / 2)
     pairs = (
         lookup_join(postings, others, ["key"], "inner")
         .where(F.col("other.rank") < F.col("rank"))
-        .where(F.least("remaining", "other.remaining") >= needed - _ROUNDING_SLACK)
+        .where(most_shared >= sizes * (threshold / (1 + threshold)) - _ROUNDING_SLACK)
         .select("rank", F.col("other.rank").alias("partner"))
     )
     return spread(materialize(pairs.distinct()))

@@ -16,7 +16,7 @@ from curbline.sources.tables import spread_by
 from curbline.sources.workspace import Measured, measure
 
 # Quotes are doubled as RFC 4180 has it, so a backslash is an ordinary character.
-_QUOTING = {"quote": '"', "escape": '"'}
+_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # The writer's own trimming would take tabs and line breaks along with the spaces.
 _WRITE_OPTIONS = {

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -50,3 +52,13 @@ def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a uniquely named folder that is removed again when the block succeeds."""
+    path = create_temporary(spark, parent, label)
+    file_system, location = _locate(spark, path)
+    yield path
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

@@ -10,7 +10,9 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -29,6 +31,7 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
 _application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -42,13 +45,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in working storage. What is written there lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
         _application_folders[key] = folders.create_temporary(spark, shared, "curbline")
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex}"
+    return _application_folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in working storage. What is written there lasts until the application ends."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the block's working storage when it ends, so that an endless job does not fill up."""
+    with folders.temporary(spark, _application_folder(spark), "block") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from curbline.functions.times import day_of, minutes, wall_seconds
 from curbline.operators.joins import lookup_join
 from curbline.sources.stored import BatchTable, latest_versions
 from curbline.sources.workspace import Measured, measure
-from curbline.streaming.job import StreamJob
+from curbline.streaming.job import StreamJob, each_batch
 
 _ADDRESS = ("street_address", "city")
 _RUN_KEY = (*_ADDRESS, "burst_start")
@@ -55,7 +55,7 @@ class AddressBursts(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         """A batch reads only earlier batches and replaces its own, so it can be repeated."""
-        return self.rows.writeStream.foreachBatch(self._absorb)
+        return each_batch(self.rows, self._absorb)
 
     def read(self) -> DataFrame:
         """The runs that have reached ``min_pickups``, with their numbers of companies."""

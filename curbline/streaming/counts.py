@@ -6,6 +6,8 @@ they keep grows with the calendar, not with the number of pickups.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,7 @@ from curbline.functions.times import hour_start, minutes, month_of
 from curbline.plans.feeds import RawFeeds, dated_pickups
 from curbline.sources.stored import BatchTable, PartitionedTable, latest_versions
 from curbline.sources.workspace import measure
-from curbline.streaming.job import StreamJob
+from curbline.streaming.job import StreamJob, each_batch
 
 
 class HourlyCounts(StreamJob):
@@ -34,16 +36,15 @@ class HourlyCounts(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         """The stored table holds the totals, so the stream itself needs no state."""
-        return self.rows.writeStream.foreachBatch(
-            lambda pickups, batch_no: self._counts.replace_partitions(
-                f"batch-{batch_no}", lambda stored: self._added(stored, pickups)
-            )
-        )
+        return each_batch(self.rows, self._count)
 
     def read(self) -> DataFrame:
         """One row per company and hour that has had a pickup."""
         return self._counts.read().drop("pickup_month")
 
+    def _count(self, pickups: DataFrame, batch_no: int) -> None:
+        self._counts.replace_partitions(f"batch-{batch_no}", partial(self._added, pickups=pickups))
+
     def _added(self, stored: DataFrame, pickups: DataFrame) -> DataFrame:
         late = F.col("received_at") - F.col("datetime") > minutes(self._late_after_hours * 60)
         batch = measure(

@@ -15,7 +15,7 @@ from curbline.records import DELIVERY_COLUMNS, STANDARD_SCHEMA
 from curbline.sources import landing
 from curbline.sources.stored import BatchTable
 from curbline.sources.workspace import measure
-from curbline.streaming.job import STATE_ON_DISK, StreamJob
+from curbline.streaming.job import STATE_ON_DISK, StreamJob, each_batch
 
 
 class FeedIngest(StreamJob):
@@ -55,7 +55,7 @@ class LandingIngest(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         """Each batch is written under its own number, so repeating it replaces it."""
-        return self.rows.writeStream.foreachBatch(self._load)
+        return each_batch(self.rows, self._load)
 
     def read(self) -> DataFrame:
         """One standard record per data line of every loadable version."""

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curbline.sources.workspace import short_lived_scratch
+
 # State that grows with the data belongs on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,6 +65,16 @@ class StreamJob(ABC):
             query.stop()
 
 
+def each_batch(rows: DataFrame, load: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand every batch and its number to ``load``, freeing its working storage afterwards."""
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            load(batch, batch_no)
+
+    return rows.writeStream.foreachBatch(run)
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings just long enough for a starting query to take its copy of them."""

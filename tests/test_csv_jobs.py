@@ -137,7 +137,7 @@ def test_export_writes_one_standard_csv_file_per_company(spark, set_conf, tmp_pa
     earlier = spark.createDataFrame([(time, "", "", "", "Gone")], STANDARD_SCHEMA)
     export_by_source(earlier, str(output))
 
-    streets = ['1 "A", B\\', "2\nLINES\r\n\r", "\tÑ\t", "\\", '"']
+    streets = ['1 "A", B\\', "2\nLINES\r\n\r", "\tÑ\t", "\\", '"', '\x00"']
     sources = ["Acme", "ACME", " Acme", "a/b=c", ""]
     rows = [(time, street, "", None, source) for street in streets for source in sources]
     export_by_source(spark.createDataFrame(rows, STANDARD_SCHEMA), str(output))

@@ -15,7 +15,7 @@ from curbline.operators.rulebook import Rulebook
 from curbline.plans.feeds import CITYSTATE, standardize_feeds
 from curbline.quality.records import FILE_KEY, file_report
 from curbline.records import STANDARD_SCHEMA
-from curbline.sources import workspace
+from curbline.sources import folders, workspace
 from curbline.sources.landing import DELIVERIES_SCHEMA
 from curbline.sources.stored import BatchTable, PartitionedTable
 from tests.support import assert_same_rows
@@ -54,6 +54,14 @@ def test_working_storage_is_in_the_sessions_checkpoint_folder(spark):
     assert path != workspace.scratch_path(spark, "trial")
 
 
+def test_short_lived_scratch_frees_only_its_own_tables(spark):
+    lasting = workspace.materialize(spark.range(3))
+    with workspace.short_lived_scratch(spark):
+        (passing, *_) = workspace.materialize(lasting).inputFiles()
+    assert not folders.exists(spark, passing)
+    assert workspace.materialize(lasting).count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
