@@ -24,6 +24,7 @@ from curbline.plans import jobs
 from curbline.plans.feeds import FEEDS, FREETEXT, Feed, RawFeeds, standardize_feeds
 from curbline.records import STANDARD_SCHEMA
 from curbline.session import build_session
+from curbline.sources.csv_files import export_by_source
 from curbline.sources.landing import DELIVERIES_SCHEMA
 from curbline.streaming.bursts import AddressBursts
 from curbline.streaming.counts import AirportWindows, HourlyCounts
@@ -70,6 +71,11 @@ def _landing(spark: SparkSession, args: Arguments) -> None:
     jobs.run_landing_job(spark, args.input, args.output, args.rejects)
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write a Parquet table of standard records as one CSV file per company."""
+    export_by_source(spark.read.parquet(args.records), args.output, single_files=not args.parts)
+
+
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Standardize feeds into a table of accepted records and a quarantine."""
     load_with_quarantine(_raw_feeds(spark, args), args.accepted, args.quarantine)
@@ -186,6 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     standardize.add_argument("--single-file", action="store_true", help="write one part file")
     command(_publish, "output", feeds=True)
     command(_landing, "input", "output", "rejects")
+    export = command(_export, "records", "output")
+    export.add_argument("--parts", action="store_true", help="allow many files per company")
     command(_validate, "accepted", "quarantine", feeds=True)
     command(_load, "table", feeds=True)
     command(_redeliver, "input", "table")

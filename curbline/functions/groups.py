@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +35,10 @@ def bucket_of(buckets: int, *columns: ColumnOrName) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 
-def is_among(column: str, numbers: Iterable[int]) -> Column:
-    """Like ``isin`` for thousands of integers, which would cost a JVM call each to pass singly."""
-    listed = ", ".join(f"{number:d}L" for number in numbers)
-    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+def is_among(column: str, values: Iterable[int | date]) -> Column:
+    """Like ``isin``, for integers or dates that were collected from the data.
+
+    ``isin`` costs a JVM call per value, and fails on a mistyped year below 1000.
+    """
+    literals = [f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in values]
+    return F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)

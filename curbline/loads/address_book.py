@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.functions.groups import bucket_of
+from curbline.functions.groups import bucket_of, is_among
 from curbline.functions.text import is_filled
 from curbline.operators.columns import compute_once
 from curbline.records import ADDRESS_COLUMNS
@@ -47,7 +47,7 @@ class AddressBook:
         def merged(book: DataFrame) -> DataFrame:
             entries = measure(self._entries(batch_no, records), buckets=F.collect_set("bucket"))
             return (
-                book.where(F.col("bucket").isin(entries.figures["buckets"]))
+                book.where(is_among("bucket", entries.figures["buckets"]))
                 .unionByName(entries.rows)
                 .groupBy(*ADDRESS_COLUMNS, "bucket")
                 .agg(

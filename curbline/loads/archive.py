@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.functions.groups import is_among
 from curbline.functions.text import clean
 from curbline.functions.times import month_of
 from curbline.operators.columns import union_all
@@ -54,7 +55,7 @@ class Archive:
 
         def missing_from(stored: DataFrame) -> DataFrame:
             # One aggregate removes repeats and finds the matches, and copies collapse map-side.
-            held = stored.where(F.col("pickup_month").isin(months))
+            held = stored.where(is_among("pickup_month", months))
             missing = (
                 union_all([incoming, held.select(*STANDARD_COLUMNS, F.lit(True).alias("held"))])
                 .groupBy(*STANDARD_COLUMNS)

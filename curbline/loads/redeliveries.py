@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.functions.groups import is_among
 from curbline.functions.times import day_of
 from curbline.operators.columns import union_all
 from curbline.operators.joins import lookup_join
@@ -80,7 +81,7 @@ def _changed_days(stored: DataFrame, deliveries: DataFrame) -> DataFrame | None:
     superseded = successions.where(F.isnotnull("old")).select(
         "old.delivery_id", F.lit(True).alias("superseded")
     )
-    in_days = stored.where(F.col("arrival_day").isin(successions.figures["days"]))
+    in_days = stored.where(is_among("arrival_day", successions.figures["days"]))
     kept = lookup_join(in_days, superseded, ["delivery_id"]).where(
         F.isnull("superseded") | (F.col("line_no") == _HEADER_LINE)
     )

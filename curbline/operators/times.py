@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import times
@@ -31,3 +31,24 @@ def combine_datetime(
 def only_dated(rows: DataFrame) -> DataFrame:
     """Keep the rows whose ``datetime`` could be parsed, without parsing it a second time."""
     return compute_once(rows, "datetime").where(F.col("datetime").isNotNull())
+
+
+def with_utc_time(records: DataFrame, zone: str) -> DataFrame:
+    """Add ``utc_time`` for a wall-clock ``datetime`` in a zone, and any ``clock_change`` doubt.
+
+    A time that the clocks jumped over is ``skipped`` and is read as if they had not moved yet. One
+    that they showed twice is ``repeated`` and is read as the first showing.
+    """
+
+    def converted(time: Column, source: str, target: str) -> Column:
+        return F.convert_timezone(F.lit(source), F.lit(target), time)
+
+    wall, day = F.col("datetime"), F.expr("INTERVAL 24 HOURS")
+    by_next_days_offset = converted(wall + day, zone, "UTC") - day
+    clock_change = F.when(converted(F.col("utc_time"), "UTC", zone) != wall, "skipped").when(
+        (by_next_days_offset != F.col("utc_time"))
+        & (converted(by_next_days_offset, "UTC", zone) == wall),
+        "repeated",
+    )
+    in_utc = records.withColumn("utc_time", converted(wall, zone, "UTC"))
+    return in_utc.withColumn("clock_change", clock_change)

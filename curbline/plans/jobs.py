@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.operators.columns import require_columns
 from curbline.plans.feeds import FEEDS, Feed, spread_feeds, standardize_feeds
@@ -15,8 +16,9 @@ from curbline.sources.workspace import materialize
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
-    named_so = path.rstrip("/").endswith(".parquet")
-    return named_so or folders.count_matching(spark, f"{path}/*.parquet") > 0
+    patterns = (f"{path}/*.parquet", f"{path}/*=*/*.parquet", f"{path}/*=*/*=*/*.parquet")
+    inside = (folders.count_matching(spark, pattern) for pattern in patterns)
+    return path.rstrip("/").endswith(".parquet") or any(inside)
 
 
 def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
@@ -54,11 +56,9 @@ def standardize_deliveries(classified: DataFrame, keep: Sequence[str]) -> DataFr
 
     The delivery columns to ``keep`` and ``line_no`` come first.
     """
-    carried = list(dict.fromkeys([*keep, "file_name"]))
-    lines = {
-        feed: landing.read_lines(classified, carried, [feed.layout]) for feed in FEEDS.values()
-    }
-    return standardize_feeds(lines, [*keep, "line_no"])
+    lines = landing.read_lines(classified, list(dict.fromkeys([*keep, "file_name"])))
+    raw_feeds = {feed: lines.where(F.col("layout") == name) for name, feed in FEEDS.items()}
+    return standardize_feeds(raw_feeds, [*keep, "line_no"])
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

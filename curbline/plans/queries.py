@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.operators.times import with_utc_time
 from curbline.plans import feeds, jobs
 from curbline.sources.tables import table_path
 from curbline.sources.workspace import scratch_path
@@ -47,3 +48,11 @@ def parse_pickup_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the wall-clock time that each feed row's date and time texts stand for."""
     rows = feeds.date_feeds(feeds.read_feeds(spark, data_dir))
     return rows.select("layout", "pickup_date", "pickup_time", "datetime")
+
+
+def pickup_times_in_utc(
+    spark: SparkSession, data_dir: str, zone: str = "America/New_York"
+) -> DataFrame:
+    """Each feed row's pickup time in UTC, for joining with flight or weather data."""
+    rows = feeds.date_feeds(feeds.read_feeds(spark, data_dir))
+    return with_utc_time(rows.select("source", "datetime"), zone)

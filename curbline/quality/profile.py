@@ -1,4 +1,4 @@
-"""What raw feed columns hold, and which of their words the built-in rules would garble."""
+"""What raw feed columns hold, and what rules do, or would do, to their words."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from curbline import vocabulary
 from curbline.functions.groups import commonest
 from curbline.functions.rules import constant, contains
-from curbline.functions.text import clean, filled_or_null, is_filled
-from curbline.operators.columns import union_all
+from curbline.functions.text import clean, filled_or_null, is_filled, single_spaced
+from curbline.operators.columns import compute_once, union_all
 from curbline.plans.feeds import RawFeeds
 
 # Longer words that the number-word stems are meant to change.
@@ -101,3 +101,21 @@ def _words_containing(raw: DataFrame, column: str, search_texts: list[str]) -> D
         .where(word.contains(search_text) & (word != search_text))
         .withColumn("column_name", F.lit(column))
     )
+
+
+def word_differences(rows: DataFrame, before: str, after: str) -> DataFrame:
+    """How two versions of a text column differ, as the words that go and the words that come.
+
+    Millions of changed rows come down to a short list, each entry with its count and an example.
+    """
+
+    def only_in(first: str, second: str) -> Column:
+        words = [F.split(single_spaced(name), " ") for name in (first, second)]
+        return F.array_join(F.array_except(*words), " ")
+
+    return (
+        compute_once(rows, before, after)
+        .where(F.col(before) != F.col(after))
+        .groupBy(only_in(before, after).alias("lost"), only_in(after, before).alias("gained"))
+        .agg(F.count("*").alias("row_count"), F.min(before).alias("example"))
+    )

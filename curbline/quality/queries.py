@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.operators.sampling import sample_per_stratum
-from curbline.plans.feeds import dated_pickups, read_feeds, standard_records
+from curbline.operators.streets import standardize_words
+from curbline.plans.feeds import CITYSTATE, dated_pickups, read_feeds, standard_records
 from curbline.quality import deliveries, profile, records
-from curbline.sources.tables import read_table, row_position
+from curbline.sources.tables import read_table, row_position, spread
 
 
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,22 @@ def in_word_rewrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.words_at_risk(read_feeds(spark, data_dir))
 
 
+def whole_word_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would change in the city-state feed's streets under the whole-word rules."""
+    raw = spread(read_table(spark, data_dir, CITYSTATE.layout.table))
+    typed = raw.where(CITYSTATE.airport().isNull()).withColumn("proposed", F.col("street_address"))
+    both = standardize_words(CITYSTATE.standardize(typed, keep=["proposed"]), "proposed")
+    return profile.word_differences(both, "street_address", "proposed")
+
+
+def failure_rate_drift(
+    spark: SparkSession, data_dir: str, days: int = 28, alarm_deviations: float = 5.0
+) -> DataFrame:
+    """Each company's daily share of bad records against its recent past, with an alarm."""
+    standardized = standard_records(spark, data_dir, keep=["received_at"])
+    return records.failure_drift(standardized, days, alarm_deviations)
+
+
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input file reconciled with its records: rows, repeats, time range and gaps."""
     standardized = standard_records(spark, data_dir, keep=records.FILE_KEY)

@@ -1,11 +1,15 @@
-"""Where standardizing falls short: per input file, and per locality that it produced."""
+"""Where standardizing falls short: per input file, per locality that it produced, and per day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.text import filled_or_null
+from curbline.functions.times import day_of
 from curbline.operators.columns import union_all
 from curbline.operators.joins import lookup_join
 from curbline.plans.feeds import RawFeeds
@@ -71,3 +75,26 @@ def unknown_localities(records: DataFrame, register: DataFrame) -> DataFrame:
     unknown = localities.join(known, ["city", "state"], "left_anti")
     share = (F.col("pickups") / F.col("total")).alias("share")
     return lookup_join(unknown, totals, ["source"]).select(*localities.columns, share)
+
+
+def failure_drift(records: DataFrame, days: int, alarm_deviations: float) -> DataFrame:
+    """Per company and arrival day: the share of records failing a check, against the days before.
+
+    ``deviations`` is how many binomial standard deviations the day lies above the usual share,
+    and is null without history. A company that changes its date format or drops a column shows up
+    here on the first day, whatever its normal level of dirt.
+    """
+    failed = reduce(operator.or_, failed_checks().values())
+    by_day = Window.partitionBy("source").orderBy(F.unix_date("arrival_day"))
+    before = by_day.rangeBetween(-days, -1)
+    # One imagined failure and one success keep a spotless history from making any failure infinite.
+    usual = (F.sum("failed").over(before) + 1) / (F.sum("records").over(before) + 2)
+    expected = F.col("records") * F.col("usual_share")
+    deviations = (F.col("failed") - expected) / F.sqrt(expected * (1 - F.col("usual_share")))
+    return (
+        records.groupBy("source", day_of("received_at").alias("arrival_day"))
+        .agg(F.count("*").alias("records"), F.count_if(failed).alias("failed"))
+        .withColumn("usual_share", usual)
+        .withColumn("deviations", deviations)
+        .withColumn("alarm", F.coalesce(F.col("deviations") >= alarm_deviations, F.lit(False)))
+    )

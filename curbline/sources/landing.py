@@ -16,7 +16,7 @@ from curbline.functions.rules import first_match
 from curbline.functions.text import clean, filled_or_null
 from curbline.functions.times import utc_clock
 from curbline.operators.columns import compute_once
-from curbline.sources.layouts import LAYOUTS, Layout, header_of
+from curbline.sources.layouts import ALL_FIELDS, LAYOUTS, Layout, header_of
 
 DELIVERIES_COLUMNS = ("delivery_id", "file_name", "received_at", "csv_text")
 DELIVERIES_SCHEMA = "delivery_id long, file_name string, received_at timestamp_ntz, csv_text string"
@@ -84,34 +84,26 @@ def header_report(classified: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(
-    classified: DataFrame, keep: Sequence[str], layouts: Sequence[Layout] = LAYOUTS
-) -> DataFrame:
-    """One row per data line of the loadable deliveries in the given layouts.
+def read_lines(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per data line of the loadable deliveries.
 
-    A row holds the columns to ``keep``, ``line_no`` and the layouts' fields, trimmed and
-    upper-cased. An empty or missing field is null, as is one that the line's own layout lacks.
+    A row holds the columns to ``keep``, ``layout``, ``line_no`` and all layouts' fields, trimmed
+    and upper-cased. An empty or missing field is null, as is one that the line's layout lacks.
     """
-    layout = F.col("layout")
-    users: dict[str, list[str]] = {}
-    for each in layouts:
-        for field in each.fields:
-            users.setdefault(field, []).append(each.name)
-    positions = [
-        F.when(layout.isin(names), F.array_position("header", header_of(field)))
-        .cast("int")
-        .alias(field)
-        for field, names in users.items()
-    ]
-    wanted = (F.col("status") == LOADABLE) & layout.isin([each.name for each in layouts])
-    lines = F.posexplode(F.when(wanted, csv_text.lines("csv_text"))).alias("line_no", "line")
-    picked = [F.try_element_at("values", field).alias(field) for field in users]
-    cleaned = {field: clean(filled_or_null(csv_text.unquoted(F.col(field)))) for field in users}
+    loadable_lines = F.when(F.col("status") == LOADABLE, csv_text.lines("csv_text"))
+    delivery = [*keep, "layout"]
+    picked = [F.try_element_at("values", field).alias(field) for field in ALL_FIELDS]
+    cleaned = {name: clean(filled_or_null(csv_text.unquoted(F.col(name)))) for name in ALL_FIELDS}
     return (
-        classified.select("*", *positions)
-        .select(*keep, *users, lines)
+        classified.withColumns({field: _position_in_header(field) for field in ALL_FIELDS})
+        .select(*delivery, *ALL_FIELDS, F.posexplode(loadable_lines).alias("line_no", "line"))
         .where(F.col("line_no") > 0)
         .withColumn("values", csv_text.fields(F.col("line")))
-        .select(*keep, F.col("line_no").cast("long"), *picked)
+        .select(*delivery, F.col("line_no").cast("long"), *picked)
         .withColumns(cleaned)
     )
+
+
+def _position_in_header(field: str) -> Column:
+    required = F.col("layout").isin([layout.name for layout in LAYOUTS if field in layout.fields])
+    return F.when(required, F.array_position("header", header_of(field)).cast("int"))

@@ -88,7 +88,7 @@ class AddressBursts(StreamJob):
         """A filter for the runs within a gap of the days, simple enough to reach the scan."""
 
         def midnight(day: date, minutes_later: int) -> Column:
-            return F.lit(day).cast("timestamp_ntz") + minutes(minutes_later)
+            return F.lit(day.isoformat()).cast("timestamp_ntz") + minutes(minutes_later)
 
         overlaps = [
             (F.col("burst_end") >= midnight(first, -self._gap_minutes))

@@ -6,12 +6,15 @@ they keep grows with the calendar, not with the number of pickups.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from curbline.functions.groups import is_among
 from curbline.functions.times import hour_start, minutes, month_of
 from curbline.plans.feeds import RawFeeds, dated_pickups
 from curbline.sources.stored import BatchTable, PartitionedTable, latest_versions
@@ -54,7 +57,7 @@ class HourlyCounts(StreamJob):
             months=F.collect_set("pickup_month"),
         )
         return (
-            stored.where(F.col("pickup_month").isin(batch.figures["months"]))
+            stored.where(is_among("pickup_month", batch.figures["months"]))
             .unionByName(batch.rows)
             .groupBy("source", "pickup_hour", "pickup_month")
             .agg(*[F.sum(name).alias(name) for name in ("on_time_pickups", "late_pickups")])
@@ -64,6 +67,10 @@ class HourlyCounts(StreamJob):
 class AirportWindows(StreamJob):
     """Counts each airport's pickups in sliding wall-clock windows."""
 
+    # The state is a few counts per airport and hour. Every partition of it writes files in every
+    # batch, so a cluster's usual thousands of partitions would cost more than the counting.
+    settings: ClassVar[Mapping[str, str]] = {"spark.sql.shuffle.partitions": "8"}
+
     def __init__(
         self, raw_feeds: RawFeeds, path: str, length: str = "60 minutes", slide: str = "15 minutes"
     ) -> None:

@@ -36,4 +36,4 @@ def replay_table(
         path = scratch_path(spark, "replay")
         rows.write.option("maxRecordsPerFile", ceil(rows_per_batch / tasks)).parquet(path)
         files = folders.count_matching(spark, f"{path}/*.parquet")
-    return watch_folder(spark, path, schema, ceil(files / batches))
+    return watch_folder(spark, path, schema, max(round(files / batches), 1))

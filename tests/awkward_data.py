@@ -63,7 +63,7 @@ def _text(rng):
 
 
 def _date_and_time(rng, layout):
-    year = rng.choice(["2024"] * 20 + ["24", "0000", "1969", "9999", "20245"])
+    year = rng.choice(["2024"] * 20 + ["24", "0000", "0224", "1969", "9999", "20245"])
     month = rng.choice(["3"] * 8 + ["03", "1", "2", "13", "0"])
     day = rng.choice(["10"] * 6 + ["9", "09", "29", "30", "٣"])
     date = f"{year}.{month}.{day}" if layout == "fielded" else f"{month}/{day}/{year}"
@@ -139,7 +139,8 @@ def _mistyped(rng, text):
 
 def _archive(rng, count):
     def record():
-        days = [_CLOCK_CHANGE, datetime(2024, 1, 31, 23, 58), datetime(1970, 1, 1)]
+        long_ago = rng.choice([datetime(1970, 1, 1), datetime(1582, 10, 10), datetime(224, 3, 1)])
+        days = [_CLOCK_CHANGE, datetime(2024, 1, 31, 23, 58), long_ago]
         start = rng.choice([*days, datetime(2024, 1, 1) + timedelta(rng.randrange(-20, 30))])
         offset = timedelta(minutes=rng.randrange(-150, 150), microseconds=rng.choice([0, 0, 0, 1]))
         house = rng.choice(["", "- ", "1 ", "2 ", "1-0 ", "1234567890 ", f"{rng.randrange(400)} "])

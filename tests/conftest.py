@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from curbline.operators.joins import BROADCAST_SETTING
 from curbline.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import data_folder
+from tests.support import NO_BROADCASTS, data_folder
 
 
 @pytest.fixture(scope="session")
@@ -63,5 +62,5 @@ def set_conf(spark):
 @pytest.fixture
 def nothing_broadcast(set_conf):
     """Make every lookup take the way that it takes when it is too large to broadcast."""
-    set_conf(BROADCAST_SETTING, "-1")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in NO_BROADCASTS.items():
+        set_conf(key, value)

@@ -7,6 +7,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from curbline.operators.joins import BROADCAST_SETTING
+
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _FEED = "file_name received_at:time pickup_date pickup_time"
 _COLUMNS = {
     "pickups_fielded": f"{_FEED} state pu_from address street",

@@ -38,6 +38,8 @@ def test_load_commands(run, spark, tmp_path, capsys):
 
 def test_commands_on_published_records(run, spark, tmp_path):
     assert run("publish --citystate {0}/in {0}/records") == 0
+    assert run("export {0}/records {0}/export") == 0
+    assert len(list((tmp_path / "export").glob("company=Acme-*/*.csv"))) == 1
     assert run("merge {0}/records {0}/archive") == 0
     assert run("backfill {1}/rewrite_rules.parquet {0}/archive 2024-01") == 0
     assert run("book {0}/records {0}/book 1") == 0

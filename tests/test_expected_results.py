@@ -1,9 +1,11 @@
 """Every query whose result SQL can state, compared with that SQL run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbline import catalog
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCASTS, assert_matches_sql
 
 QUERIES = catalog.all_queries()
 STATED = [name for name in QUERIES if catalog.expected_sql(name)]
@@ -24,31 +26,35 @@ WITH_LOOKUPS = [
     "suggest_rewrite_rules",
     "unresolved_localities",
 ]
+CASES = [
+    *[(name, data) for name in STATED for data in ("sample", "awkward")],
+    *[(name, "awkward without broadcasts") for name in WITH_LOOKUPS],
+    *[(name, "empty") for name in QUERIES],
+]
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), catalog.expected_sql(name), data_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.01"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, empty_dir):
+    """The selected cases, under way a few at a time: on small tables a query mostly waits."""
+    folders = {"sample": str(data_root / "sf0.01"), "empty": empty_dir}
 
+    def compare(name, data):
+        session, folder = spark.newSession(), folders.get(data, awkward_dir)
+        for key, value in NO_BROADCASTS.items() if "without broadcasts" in data else ():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, folder)
+        if name in STATED:
+            assert_matches_sql(result, catalog.expected_sql(name), folder)
+        else:
+            assert result.collect() == []
 
-@pytest.mark.usefixtures("nothing_broadcast")
-@pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_with_lookups_too_large_to_broadcast(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_result(comparisons, case):
+    comparisons[case].result()

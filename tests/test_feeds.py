@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from curbline.operators.times import with_utc_time
 from curbline.plans.feeds import CITYSTATE, FIELDED, FREETEXT, standardize_feeds
 
 # Address fields, then the street address, city and state that they become.
@@ -122,3 +123,17 @@ def test_published_records_lose_outer_spaces(spark):
     raw = raw_rows(spark, CITYSTATE, [(None, None, "4 OAK RD", "HOBOKEN")])
     published = standardize_feeds({CITYSTATE: raw})
     assert published.collect() == [(None, "4 OAK RD", "HOBOKEN", "", "Acme")]
+
+
+def test_times_around_clock_changes_in_utc(spark):
+    expected = [
+        (datetime(2024, 3, 10, 1, 59), datetime(2024, 3, 10, 6, 59), None),
+        (datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 7, 30), "skipped"),
+        (datetime(2024, 3, 10, 3, 0), datetime(2024, 3, 10, 7, 0), None),
+        (datetime(2024, 11, 3, 0, 59), datetime(2024, 11, 3, 4, 59), None),
+        (datetime(2024, 11, 3, 1, 30), datetime(2024, 11, 3, 5, 30), "repeated"),
+        (datetime(2024, 11, 3, 2, 0), datetime(2024, 11, 3, 7, 0), None),
+        (None, None, None),
+    ]
+    rows = spark.createDataFrame([row[:1] for row in expected], "datetime timestamp_ntz")
+    assert with_utc_time(rows, "America/New_York").collect() == expected
