@@ -73,6 +73,7 @@ def _landing(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write a Parquet table of standard records as one CSV file per company."""
+    jobs.require_outside(spark, args.output, args.records)
     export_by_source(spark.read.parquet(args.records), args.output, single_files=not args.parts)
 
 
@@ -130,7 +131,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         raise UsageError(f"there is no query named {args.name}")
     result = query(spark, args.data_dir, **_query_options(query, args.set))
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
@@ -209,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
     query = command(_query, "name", "data_dir")
-    query.add_argument("--output", metavar="PATH", help="write Parquet instead of showing rows")
+    query.add_argument("--output", metavar="PATH", help="a new Parquet table for the result")
     query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
     return parser
 
@@ -224,7 +225,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("curbline").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (ColumnError, UsageError) as error:
+    except (ColumnError, jobs.OutputPathError, UsageError) as error:
         print(f"curbline: {error}", file=sys.stderr)
         return 2
     return 0

@@ -61,7 +61,7 @@ _STATE = r"(?:^| )(?:NY|NJ|CT|LI|LONG ISLAND|WE|N)\z"
 _OPENING = "@ "
 _REWRITES = (
     # The opening word and any venue, which ends at a corner or ahead of the last of some numbers.
-    (r"^\S+ ?(?:(?:\S+ )*?(?:(?=[0-9]+ (?![0-9]+ ))|[NS][EW] ))?", ""),
+    (r"^\S+ ?(?:(?:\S+ )*?(?:(?=[0-9]+[A-D]? (?![0-9]+ ))|[NS][EW] ))?", ""),
     # A cross street.
     (rf" AT (?:[EWNS] )?\S+ (?:{_KINDS})\b", ""),
     # A lettered avenue: its name follows its type, and what precedes is the house number after all.
@@ -70,7 +70,7 @@ _REWRITES = (
 
 # House with an optional unit letter, direction, name of one or two words, type, and the rest.
 _ADDRESS = (
-    r"^(?:([0-9]+) (?:[A-D] )?)?(?:([EWNS]) )?"
+    r"^(?:([0-9]+)(?: ?[A-D])? )?(?:([EWNS]) )?"
     rf"(\S+(?: \S+)??(?= (?:{_KINDS})\b)|\S*)(?: ({_KINDS})\b)? ?(.*)"
 )
 

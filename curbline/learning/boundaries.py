@@ -95,7 +95,7 @@ class BoundaryModel:
     def save(self, path: str) -> None:
         """Write the classifier, if there was anything to learn."""
         if self.classifier is not None:
-            self.classifier.write().overwrite().save(path)
+            self.classifier.save(path)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Each distinct row with the ``predicted_tokens`` of the street in its ``address_text``."""

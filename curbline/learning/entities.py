@@ -37,6 +37,8 @@ _READING_ORDER = (
 )
 # A mistyped word usually keeps this many letters at one of its ends.
 _END_LETTERS = 3
+# With fewer letters a name is a number or a place code, where one changed letter is another place.
+_WORD_LETTERS = 5
 
 
 def address_texts(raw_feeds: RawFeeds) -> DataFrame:
@@ -101,7 +103,9 @@ def _block_keys() -> Column:
     house, direction, name, kind, locality = (F.col("parts")[part] for part in PARTS)
 
     def either_end(word: Column) -> list[Column]:
-        return [F.substring(word, 1, _END_LETTERS), F.substring(word, -_END_LETTERS, _END_LETTERS)]
+        is_code = ~word.rlike(f"[A-Z]{{{_WORD_LETTERS}}}")
+        ends = (F.substring(word, start, _END_LETTERS) for start in (1, -_END_LETTERS))
+        return [F.when(is_code, word).otherwise(end) for end in ends]
 
     blocks = [
         [name, locality],

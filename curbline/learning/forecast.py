@@ -15,6 +15,7 @@ from curbline.sources.workspace import materialize
 # Corrections to the flat rate, from the broadest to the narrowest. Each has the number of expected
 # pickups at which it is believed halfway, so a small company borrows the rhythm of all the others.
 _CORRECTIONS = ((["hour"], 10), (["weekday"], 100), (["slot"], 30), (["source", "slot"], 200))
+_SURGE_FACTOR = 3
 
 
 @dataclass(frozen=True)
@@ -47,19 +48,24 @@ def weekly_rates(hourly: DataFrame, training: Period) -> DataFrame:
     Each correction multiplies the rate by observed over expected pickups, shrunk toward one as
     under a gamma prior on a Poisson rate. All of it works on 168 rows per company.
     """
-    observed = (
+    # A surge or a file loaded many times over happens once, so the busiest week of a slot counts
+    # for no more than a few times the next busiest.
+    weeks = F.sort_array(F.collect_list("pickups"), asc=False)
+    believable = _SURGE_FACTOR * (F.coalesce(F.get(weeks, 1), F.lit(0)) + 1)
+    surge = F.greatest(F.max("pickups") - believable, F.lit(0))
+    slots = (
         hourly.where(training.holds("pickup_hour"))
         .groupBy("source", times.hour_of_week("pickup_hour").alias("slot"))
-        .agg(F.sum("pickups").alias("observed"))
+        .agg(F.sum("pickups").alias("pickups"), (F.sum("pickups") - surge).alias("observed"))
     )
-    slot = F.col("slot")
+    slot, hours = F.col("slot"), training.days * 24
     rates = (
-        observed.groupBy("source")
-        .agg((F.sum("observed") / (training.days * 24)).alias("mean"))
+        slots.groupBy("source")
+        .agg((F.sum("pickups") / hours).alias("mean"), (F.sum("observed") / hours).alias("rate"))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(times.HOURS_PER_WEEK - 1))))
-        .join(observed, ["source", "slot"], "left")
+        .join(slots, ["source", "slot"], "left")
         .fillna(0, ["observed"])
-        .withColumns({"weekday": F.floor(slot / 24), "hour": slot % 24, "rate": F.col("mean")})
+        .withColumns({"weekday": F.floor(slot / 24), "hour": slot % 24})
     )
     expected = F.col("rate") * training.occurrences(F.col("weekday"))
     for keys, prior in _CORRECTIONS:

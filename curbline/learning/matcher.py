@@ -103,7 +103,7 @@ class MatchModel:
     def save(self, path: str) -> None:
         """Write the classifier, if there was anything to learn."""
         if self.classifier is not None:
-            self.classifier.write().overwrite().save(path)
+            self.classifier.save(path)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add to compared pairs a ``score`` from 0 to 1, and the verdict ``predicted`` from it."""

@@ -1,6 +1,6 @@
 """The models, trained on the tables of a data folder.
 
-Models and reports go to ``output_path``, or without one to working storage.
+Models and reports go to a new folder ``output_path``, or without one to working storage.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ def held_out_predictions(
 def write_report(figures: DataFrame, output_path: str) -> dict[str, Any]:
     """Write a one-row table of figures as JSON to ``<output_path>/report``, and log it."""
     path = f"{output_path}/report"
-    figures.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    figures.write.option("ignoreNullFields", False).json(path)
     report = figures.sparkSession.read.schema(figures.schema).json(path).first().asDict()
     _log.info("%s: %s", path, report)
     return report

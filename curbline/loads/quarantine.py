@@ -20,7 +20,7 @@ class ReconciliationError(RuntimeError):
 def load_with_quarantine(
     raw_feeds: RawFeeds, accepted_path: str, quarantine_path: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Standardize and check the feeds, write two tables, and return both as read back.
+    """Standardize and check the feeds, write two new tables, and return both as read back.
 
     The accepted table holds the records that pass every check. The quarantine holds the others
     with their ``layout``, their ``reasons`` and the whole ``raw`` row, to be repaired and resent.

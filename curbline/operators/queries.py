@@ -402,5 +402,5 @@ def sample_split(
     raw = read_table(spark, data_dir, CITYSTATE.table)
     marked = sampling.mark_sample(raw, row_position(), share, seed)
     path = sample_path or scratch_path(spark, "sample")
-    sampling.marked_rows(marked).write.mode("overwrite").parquet(path)
+    sampling.marked_rows(marked).write.parquet(path)
     return marked

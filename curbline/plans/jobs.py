@@ -15,6 +15,17 @@ from curbline.sources.tables import spread, write_table
 from curbline.sources.workspace import materialize
 
 
+class OutputPathError(ValueError):
+    """Replacing a job's output would destroy something else that the job needs."""
+
+
+def require_outside(spark: SparkSession, output_path: str, *needed_paths: str) -> None:
+    """Raise :class:`OutputPathError` if one of the paths is, or lies in, the output folder."""
+    for path in needed_paths:
+        if folders.lies_within(spark, path, output_path):
+            raise OutputPathError(f"replacing {output_path} would delete {path}")
+
+
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     patterns = (f"{path}/*.parquet", f"{path}/*=*/*.parquet", f"{path}/*=*/*=*/*.parquet")
     inside = (folders.count_matching(spark, pattern) for pattern in patterns)
@@ -37,6 +48,7 @@ def run_feed_job(
 
     Returns the records as the rules left them, before writing trimmed them.
     """
+    require_outside(spark, output_path, input_path)
     records = feed.standardize(spread(read_feed(spark, feed, input_path)))
     write_records_csv(records, output_path, single_file)
     return records
@@ -47,8 +59,9 @@ def publish_feeds(spark: SparkSession, inputs: Mapping[Feed, str], table_path: s
 
     All inputs are checked first, so a feed that lacks a column leaves the earlier table intact.
     """
+    require_outside(spark, table_path, *inputs.values())
     raw_feeds = {feed: read_feed(spark, feed, path) for feed, path in inputs.items()}
-    return write_table(standardize_feeds(spread_feeds(raw_feeds)), table_path)
+    return write_table(standardize_feeds(spread_feeds(raw_feeds)), table_path, replace=True)
 
 
 def standardize_deliveries(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -78,6 +91,8 @@ def run_landing_job(
     Files that cannot be loaded are set aside, whole and with their status, in a Parquet table at
     ``rejects_path``. Returns the records with the delivery and line that each came from.
     """
+    require_outside(spark, output_path, input_path, rejects_path)
+    require_outside(spark, rejects_path, input_path, output_path)
     classified = landing.classify(read_deliveries(spark, input_path))
     records = materialize(standardize_deliveries(classified, ["delivery_id"]))
     landing.unloadable(classified).write.mode("overwrite").parquet(rejects_path)

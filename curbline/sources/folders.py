@@ -21,6 +21,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or something under it, however the two are written."""
+
+    def in_full(name: str) -> str:
+        file_system, location = _locate(spark, name)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

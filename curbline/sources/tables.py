@@ -16,9 +16,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, replacing earlier output, and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write a Parquet table and return it as read back. An existing one is kept unless asked."""
+    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

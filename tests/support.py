@@ -10,6 +10,10 @@ import pyarrow.parquet as pq
 from curbline.operators.joins import BROADCAST_SETTING
 
 NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+RULES_SCHEMA = (
+    "rule_id long, step_no int, guard_kind string, guard_text string, find_text string, "
+    "new_text string"
+)
 
 _FEED = "file_name received_at:time pickup_date pickup_time"
 _COLUMNS = {

@@ -61,6 +61,8 @@ def test_query_with_an_option(run, spark, tmp_path, capsys):
     ("command", "complaint"),
     [
         ("standardize --layout freetext {0}/in {0}/out", "lacks the required column(s) PICK_UP"),
+        ("standardize --layout citystate {0}/in file://{0}/", "would delete"),
+        ("landing {0}/in {0}/out {0}/out/rejects", "would delete"),
         ("publish {0}/out", "give at least one of --fielded"),
         ("stream bursts {0}/out", "needs --input"),
         ("query nonsense {1}", "no query named nonsense"),

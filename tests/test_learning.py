@@ -4,7 +4,7 @@ import json
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -138,7 +138,7 @@ def test_address_parts(spark):
         "oak gym 24  76 10 Ave Kelby, BK": ("76", "", "10TH", "AVE", "BROOKLYN"),
         '4-03 B West Sixth Street. "side door" NYC': ("403", "W", "6TH", "ST", "MANHATTAN"),
         "Deli se Old Mill Highway #2 Port Elm, NJ.": ("", "", "OLD MILL", "HWY", "PORT ELM"),
-        "12 OAK PL AT 51ST ST RYE WE": ("12", "", "OAK", "PL", "RYE"),
+        "12A OAK PL AT 51ST ST RYE WE": ("12", "", "OAK", "PL", "RYE"),
         "1 AVE BRONX NY": ("", "", "1ST", "AVE", "BRONX"),
         "9 Avenue Q NYC": ("9", "", "Q", "AVE", "MANHATTAN"),
         "195 Bowery New York": ("195", "", "BOWERY", "", "MANHATTAN"),
@@ -163,6 +163,8 @@ def test_entities_join_spellings_and_keep_places_apart(spark, sample, tmp_path):
         {"5 W 12 ST NYC"},
         {"5 E 13 ST NYC"},
         {"JFK TERMINAL 4", "JFK"},
+        {"DPK12 DOOR 2"},
+        {"RPK12 DOOR 2"},
     ]
     delivery = ("A_1.csv", None, None, None)
     citystate = [("5 THORNBURY AV", "M"), ("5 THORNBRY AV", "M"), (" ", "JFK")]
@@ -216,6 +218,14 @@ def test_forecast_beats_the_mean_and_ignores_the_future(spark, sample, tmp_path)
     assert_same_rows(blind.drop("actual_pickups"), forecast.drop("actual_pickups"))
 
 
+def test_forecast_does_not_expect_a_one_off_surge_again(spark, tmp_path):
+    mornings = [datetime(2023, 8, 1, 8) + timedelta(days=day) for day in range(170)]
+    archive = [(time, "OAK", "RYE", "NY", "Acme") for time in mornings * 2 + mornings[:1] * 5000]
+    forecast = queries.forecast_hourly_pickups(spark, data_folder(tmp_path, pickup_archive=archive))
+    for row in forecast.collect():
+        assert row.predicted_pickups == pytest.approx(2 * (row.pickup_hour.hour == 8), abs=0.6)
+
+
 def test_addresses_lie_nearest_their_own_clusters_mean(spark, sample, tmp_path):
     sql = """
         SELECT street_address, city, count(*), list(hour(datetime)) FROM pickup_archive

@@ -18,8 +18,7 @@ from curbline.records import STANDARD_SCHEMA
 from curbline.sources import folders, workspace
 from curbline.sources.landing import DELIVERIES_SCHEMA
 from curbline.sources.stored import BatchTable, PartitionedTable
-from tests.support import assert_same_rows
-from tests.test_rulebook import SCHEMA as RULES_SCHEMA
+from tests.support import RULES_SCHEMA, assert_same_rows
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 5, 7, 15) for month in (1, 2, 3))
 

@@ -3,12 +3,8 @@
 import pytest
 
 from curbline.operators.rulebook import PAGE_RULES, Rulebook
-from tests.support import assert_same_rows
+from tests.support import RULES_SCHEMA, assert_same_rows
 
-SCHEMA = (
-    "rule_id long, step_no int, guard_kind string, guard_text string, find_text string, "
-    "new_text string"
-)
 RULES = [
     (5, 2, "ends", " AV", " AV", " AVE"),
     (4, 2, "ends", " AVENUE", " AVENUE", " AV"),
@@ -22,7 +18,7 @@ RULES = [
 
 @pytest.fixture(params=[PAGE_RULES, 2], ids=["one page", "several pages"])
 def rulebook(spark, request):
-    return Rulebook(spark.createDataFrame(RULES, SCHEMA), page_rules=request.param)
+    return Rulebook(spark.createDataFrame(RULES, RULES_SCHEMA), page_rules=request.param)
 
 
 @pytest.fixture
