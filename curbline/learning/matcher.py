@@ -23,6 +23,8 @@ MATCH_SCORE = 0.5
 
 _FOLDS = 2
 _TYPO_EDITS = 2
+# Anything longer is a note rather than a name, and only counts as close to itself.
+_LONGEST_NAME = 100
 _REGULARIZATION = 0.001
 _MAX_ITERATIONS = 25
 _TOLERANCE = 1e-4
@@ -30,7 +32,8 @@ _TOLERANCE = 1e-4
 
 def _within_a_typo(first: Column, second: Column) -> Column:
     same_digits = digits_of(first) == digits_of(second)
-    return same_digits & (F.levenshtein(first, second, _TYPO_EDITS) >= 0)
+    close = same_digits & (F.levenshtein(first, second, _TYPO_EDITS) >= 0)
+    return F.when(F.length(first) <= _LONGEST_NAME, close).otherwise(first == second)
 
 
 def _conflict(a: Column, b: Column, part: str) -> Column:

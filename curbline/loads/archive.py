@@ -54,10 +54,16 @@ class Archive:
         (months,) = incoming.agg(F.collect_set(month_of("datetime"))).first()
 
         def missing_from(stored: DataFrame) -> DataFrame:
+            # A record that a backfill has re-cleaned is held in its original spelling too.
+            spellings = F.array("street_address", F.coalesce("original_street", "street_address"))
+            held = (
+                stored.where(is_among("pickup_month", months))
+                .withColumn("street_address", F.explode(F.array_distinct(spellings)))
+                .select(*STANDARD_COLUMNS, F.lit(True).alias("held"))
+            )
             # One aggregate removes repeats and finds the matches, and copies collapse map-side.
-            held = stored.where(is_among("pickup_month", months))
             missing = (
-                union_all([incoming, held.select(*STANDARD_COLUMNS, F.lit(True).alias("held"))])
+                union_all([incoming, held])
                 .groupBy(*STANDARD_COLUMNS)
                 .agg(F.count("held").alias("held"))
                 .where(F.col("held") == 0)

@@ -18,7 +18,7 @@ from curbline.functions.text import digits_of, is_filled
 from curbline.operators.columns import compute_once
 from curbline.operators.graphs import follow_chains, with_component
 from curbline.operators.joins import lookup_join
-from curbline.sources.tables import spread
+from curbline.sources.tables import spread_by
 from curbline.sources.workspace import materialize, measure
 
 
@@ -109,20 +109,37 @@ def _single_edit_links(streets: DataFrame) -> DataFrame:
     without the same position differ by a substitution; one that agrees with a whole street, by an
     insertion. Each links to a single one of those it agrees with, which connects them all.
     """
-    position = F.col("position")
-    shortened = F.when(position == 0, F.col("street")).otherwise(
-        F.overlay("street", F.lit(""), position, 1)
-    )
-    family = F.xxhash64("city", F.substring("street", 1, 1), digits_of("street"))
     agreeing = Window.partitionBy("family", "variant").orderBy("position")
-    whole_street = F.first(F.when(position == 0, F.col("id"))).over(agreeing)
+    whole_street = F.first(F.when(F.col("position") == 0, F.col("id"))).over(agreeing)
     first_at_position = F.min("id").over(agreeing.rangeBetween(0, 0))
+    return _variants(streets).select(
+        F.col("id").alias("a"), F.coalesce(whole_street, first_at_position).alias("b")
+    )
+
+
+def _variants(streets: DataFrame) -> DataFrame:
+    """Per street and ``position``, a hash of the street without that character; at 0, of all.
+
+    A text hashes to the XOR of one hash per character and place. Leaving a character out moves
+    the later ones up a place, so one running XOR gives all variants, in time linear in the text.
+    """
+    position = F.col("position")
+    family = F.xxhash64("city", F.substring("street", 1, 1), digits_of("street")).alias("family")
+    characters = F.array_prepend(F.split("street", ""), "")
+    hashes = {
+        name: F.when(position > 0, F.xxhash64(position - shift, "character"))
+        for name, shift in (("in_place", 0), ("moved_up", 1))
+    }
+    so_far = Window.partitionBy("id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor("in_place").over(so_far).bitwiseXOR(F.col("in_place"))
+    after = F.bit_xor("moved_up").over(whole).bitwiseXOR(F.bit_xor("moved_up").over(so_far))
+    variant = F.coalesce(before.bitwiseXOR(after), F.bit_xor("in_place").over(whole))
     return (
-        spread(streets)
-        .select("id", "street", family.alias("family"))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("street"))))
-        .select("id", "family", "position", F.xxhash64(shortened).alias("variant"))
-        .select(F.col("id").alias("a"), F.coalesce(whole_street, first_at_position).alias("b"))
+        spread_by(streets.select("id", "street", family), "id")
+        .select("id", "family", F.posexplode(characters).alias("position", "character"))
+        .withColumns(hashes)
+        .select("id", "family", "position", variant.alias("variant"))
     )
 
 

@@ -96,7 +96,7 @@ class PartitionedTable:
     def append(self, new_rows: Callable[[DataFrame], DataFrame]) -> None:
         """Add the rows that ``new_rows`` derives from the table's present content."""
         self._finish_staged()
-        rows = new_rows(self.read()).hint("rebalance", self.partition_column)
+        rows = new_rows(self.read())
         rows.write.mode("append").partitionBy(self.partition_column).parquet(self._current)
 
     def replace_partitions(

@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
-    """Write a Parquet table and return it as read back. An existing one is kept unless asked."""
+    """Write a new Parquet table, or ``replace`` one, and return it as read back."""
     rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

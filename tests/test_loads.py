@@ -153,6 +153,7 @@ def test_backfill_touches_one_month_and_never_applies_rules_twice(spark, tmp_pat
     growing = Rulebook(spark.createDataFrame([(1, 1, "always", None, "CIR", "CIRC")], RULES_SCHEMA))
     for _ in range(2):
         archive.backfill(date(2024, 1, 1), growing)
+    archive.merge(records(spark, (JANUARY, "OAK CIR"), (JANUARY, "OAK CIRC")))
     assert before
     assert files_in(february) == before
     assert_same_rows(
