@@ -42,8 +42,9 @@ class IncrementalLoad:
     def run(self, records: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> int:
         """Load the deliveries that the ledger lacks, and return how many rows that added.
 
-        ``records`` are lazily standardized feeds that keep the columns ``DELIVERY_KEY``. Spark
-        selects on those before it applies any rule, so only new rows are ever standardized.
+        ``records`` are lazily standardized feeds that keep the columns ``DELIVERY_KEY``. Only
+        those columns are read to find the new deliveries, and only rows that were received since
+        the first of them are standardized.
         ``audit`` sees the written records before they count; if it raises, the run stops there.
         """
         deliveries = records.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("row_count"))
@@ -54,7 +55,7 @@ class IncrementalLoad:
         )
         if not pending.count:
             return 0
-        # The time bound adds nothing to the join, but lets the scan skip older files.
+        # The time bound adds nothing to the join, but unlike the join it reaches the scan.
         recent = records.where(F.col("received_at") >= pending.figures["earliest"])
         new_records = lookup_join(recent, pending, DELIVERY_KEY, "left_semi").drop("layout")
         batch_no = max(self._ledger.batch_numbers(), default=0) + 1

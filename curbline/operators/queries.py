@@ -20,7 +20,7 @@ from curbline.operators.rulebook import Rulebook
 from curbline.operators.times import combine_datetime
 from curbline.records import ADDRESS_COLUMNS
 from curbline.sources.layouts import CITYSTATE, FIELDED, FREETEXT, Layout
-from curbline.sources.tables import read_table, row_position, spread
+from curbline.sources.tables import read_table, row_position
 from curbline.sources.workspace import scratch_path
 
 TRIAL_SHARE = 0.0008
@@ -375,7 +375,7 @@ def resolve_place_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_rewrite_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-state feed's streets after one pass through a user's rewrite rules."""
-    rows = spread(_with_clean(spark, data_dir, CITYSTATE, "street_address", "rewritten"))
+    rows = _with_clean(spark, data_dir, CITYSTATE, "street_address", "rewritten")
     return _rulebook(spark, data_dir).rewrite(rows, "rewritten")
 
 

@@ -4,9 +4,10 @@ A rule has ``rule_id``, ``step_no``, ``guard_kind``, ``guard_text``, ``find_text
 Rules run by step, then id. Where the guard (``always``, ``equals``, ``starts``, ``ends`` or
 ``contains``; any other word switches the rule off) holds, every ``find_text`` becomes ``new_text``.
 
-Every text needs every rule in turn, so the rules travel with the plan as an array that each row
-folds over: no join, no shuffle, and a plan whose depth does not grow with the number of rules. A
-table too large for that is applied one bounded page after another.
+Every text needs every rule in turn, so the rules travel with the plan: no join and no shuffle. A
+single pass through a short table becomes one projection per rule, which runs as generated code.
+Otherwise each row folds over an array of rules, which keeps the plan small however many rules and
+passes there are. A table too large for one array is applied one bounded page after another.
 """
 
 from __future__ import annotations
@@ -17,12 +18,20 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbline.functions.rules import constant
+from curbline.functions.rules import Replace, constant, contains, ends, equals, starts
 from curbline.sources.workspace import materialize
 
-GUARD_KINDS = ("always", "equals", "starts", "ends", "contains")
+GUARD_KINDS = {
+    "always": contains,
+    "equals": equals,
+    "starts": starts,
+    "ends": ends,
+    "contains": contains,
+}
 PAGE_RULES = 5_000
 
+_COMPILED_RULES = 64
+
 _PAGE_TYPE = (
     "array<struct<rule_id: long, guard_kind: string, guard_text: string, "
     "find_text: string, new_text: string>>"
@@ -80,6 +89,22 @@ def _page(rules: Iterable[Row]) -> Column:
     return constant([rule.asDict() for rule in rules], _PAGE_TYPE)
 
 
+def _rewrite_compiled(rows: DataFrame, column: str, fired: str, rules: Iterable[Row]) -> DataFrame:
+    text = F.col(column)
+    rows = rows.withColumn(fired, F.lit(0))
+    for rule in rules:
+        if rule.find_text not in ("", rule.new_text):
+            fires = GUARD_KINDS[rule.guard_kind](rule.guard_text)(text)
+            if rule.find_text not in rule.guard_text:
+                fires &= text.contains(rule.find_text)
+            replace = Replace(rule.find_text, rule.new_text)
+            changed = {column: replace(text), fired: F.col(fired) + 1}
+            rows = rows.withColumns(
+                {name: F.when(fires, new).otherwise(F.col(name)) for name, new in changed.items()}
+            )
+    return rows
+
+
 class Rulebook:
     """A table of rewrite rules, ready to be applied."""
 
@@ -87,11 +112,13 @@ class Rulebook:
         self._rules = rules
         self._page_rules = page_rules
         self._ordered = _active_in_order(rules)
-        first = self._ordered.take(page_rules + 1)
-        self._only_page = _page(first) if len(first) <= page_rules else None
+        self._first = self._ordered.take(page_rules + 1)
+        self._only_page = _page(self._first) if len(self._first) <= page_rules else None
 
     def rewrite(self, rows: DataFrame, column: str, fired: str = "rules_fired") -> DataFrame:
         """Pass a column once through the rules and count in ``fired`` those that changed it."""
+        if len(self._first) <= min(_COMPILED_RULES, self._page_rules):
+            return _rewrite_compiled(rows, column, fired, self._first)
         start = F.struct(F.col(column).alias("text"), F.lit(0).alias("fired"))
         results = {column: F.col("_state.text"), fired: F.col("_state.fired")}
         return self._fold(rows, start, _count_firing).withColumns(results).drop("_state")

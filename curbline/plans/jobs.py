@@ -11,7 +11,7 @@ from curbline.operators.columns import require_columns
 from curbline.plans.feeds import FEEDS, Feed, spread_feeds, standardize_feeds
 from curbline.sources import folders, landing
 from curbline.sources.csv_files import read_feed_csv, write_records_csv
-from curbline.sources.tables import spread, write_table
+from curbline.sources.tables import has_few_splits, spread, write_table
 from curbline.sources.workspace import materialize
 
 
@@ -64,12 +64,19 @@ def publish_feeds(spark: SparkSession, inputs: Mapping[Feed, str], table_path: s
     return write_table(standardize_feeds(spread_feeds(raw_feeds)), table_path, replace=True)
 
 
-def standardize_deliveries(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
+def standardize_deliveries(
+    classified: DataFrame, keep: Sequence[str], spread_lines: bool = False
+) -> DataFrame:
     """Standard records for the lines of classified deliveries, each by its own layout's rules.
 
-    The delivery columns to ``keep`` and ``line_no`` come first.
+    The delivery columns to ``keep`` and ``line_no`` come first. Lines stay in the task that read
+    their file, unless ``spread_lines`` deals them out to all tasks, which pays when the input is
+    so small that one file is a large share of it.
     """
     lines = landing.read_lines(classified, list(dict.fromkeys([*keep, "file_name"])))
+    if spread_lines:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        lines = lines.repartition(cores, "file_name", "line_no")
     raw_feeds = {feed: lines.where(F.col("layout") == name) for name, feed in FEEDS.items()}
     return standardize_feeds(raw_feeds, [*keep, "line_no"])
 
@@ -93,8 +100,11 @@ def run_landing_job(
     """
     require_outside(spark, output_path, input_path, rejects_path)
     require_outside(spark, rejects_path, input_path, output_path)
-    classified = landing.classify(read_deliveries(spark, input_path))
-    records = materialize(standardize_deliveries(classified, ["delivery_id"]))
+    deliveries = read_deliveries(spark, input_path)
+    classified = landing.classify(deliveries)
+    records = materialize(
+        standardize_deliveries(classified, ["delivery_id"], has_few_splits(deliveries))
+    )
     landing.unloadable(classified).write.mode("overwrite").parquet(rejects_path)
     write_records_csv(records, output_path)
     return records

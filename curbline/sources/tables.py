@@ -22,6 +22,12 @@ def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def has_few_splits(scanned: DataFrame) -> bool:
+    """Whether reading a table would leave at least half of the cores idle."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.rdd.getNumPartitions() * 2 <= cores
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Divide a freshly read table among all cores if it is too small to have that many splits.
 
@@ -29,7 +35,7 @@ def spread(scanned: DataFrame) -> DataFrame:
     real size has splits enough and is returned as it is.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 < cores else scanned
+    return scanned.repartition(cores) if has_few_splits(scanned) else scanned
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

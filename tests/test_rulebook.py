@@ -45,3 +45,11 @@ def test_hits_include_rules_that_never_apply(rulebook, texts):
     hits = rulebook.hits(texts, "text", weight="rows").drop("step_no")
     used = [(9, 111, 10, 1), (4, 10, 10, 1), (5, 10, 10, 1), (1, 1, 1, 1), (6, 10, 0, 0)]
     assert_same_rows(hits, [*used, (2, 0, 0, 0), (3, 0, 0, 0)])
+
+
+def test_hundreds_of_rules_each_see_the_one_before(spark):
+    counting = [(n, n, "equals", str(n), str(n), str(n + 1)) for n in range(300)]
+    rulebook = Rulebook(spark.createDataFrame(counting, RULES_SCHEMA))
+    texts = spark.createDataFrame([("0",), ("63",), ("64",), ("299",), ("X",)], "text string")
+    expected = [("300", 300), ("300", 237), ("300", 236), ("300", 1), ("X", 0)]
+    assert_same_rows(rulebook.rewrite(texts, "text"), expected)
