@@ -55,6 +55,7 @@ def frequent_texts(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     counts = texts.groupBy(F.when(is_among("key", candidates), text).alias("address_text")).agg(
         F.count("*").alias("pickups")
     )
+    # That leaves no more rows than there were counters.
     return (
         counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("pickups").alias("total"))
         .select(F.inline("counts"), "total")

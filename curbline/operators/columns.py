@@ -85,8 +85,9 @@ def compute_once(rows: DataFrame, *names: str) -> DataFrame:
     into it, which repeats a long rule chain for every mention. No filter passes a generator, so
     the columns go through a generator that yields exactly one row.
     """
-    others = [name for name in rows.columns if name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+    others = [_exactly(name) for name in rows.columns if name not in names]
+    generated = rows.select(*others, F.inline(F.array(F.struct(*names))))
+    return generated.select(*map(_exactly, rows.columns))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

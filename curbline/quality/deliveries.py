@@ -1,4 +1,7 @@
-"""How companies deliver: late, not at all, or again with changes."""
+"""How companies deliver: late, not at all, or again with changes.
+
+The windows per company run over daily counts, so their size is bounded by the calendar.
+"""
 
 from __future__ import annotations
 

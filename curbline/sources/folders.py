@@ -43,6 +43,25 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """Path and modification time in milliseconds of the zero-byte files under a path or pattern.
+
+    Spark's readers pass over these without a trace. Like them, this ignores hidden names.
+    """
+    file_system, location = _locate(spark, pattern)
+    unvisited, found = list(file_system.globStatus(location) or []), []
+    while unvisited:
+        status = unvisited.pop()
+        is_folder = status.isDirectory()
+        if (not is_folder and status.getLen()) or status.getPath().getName().startswith(("_", ".")):
+            continue
+        if is_folder:
+            unvisited.extend(file_system.listStatus(status.getPath()))
+        else:
+            found.append((status.getPath().toString(), status.getModificationTime()))
+    return found
+
+
 def size_on_disk(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     file_system, location = _locate(spark, path)

@@ -15,7 +15,8 @@ from curbline.functions import csv_text
 from curbline.functions.rules import first_match
 from curbline.functions.text import clean, filled_or_null
 from curbline.functions.times import utc_clock
-from curbline.operators.columns import compute_once
+from curbline.operators.columns import compute_once, union_all
+from curbline.sources import folders
 from curbline.sources.layouts import ALL_FIELDS, LAYOUTS, Layout, header_of
 
 DELIVERIES_COLUMNS = ("delivery_id", "file_name", "received_at", "csv_text")
@@ -30,6 +31,10 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     ``csv_files`` instead.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    if empty := folders.empty_files(spark, path):
+        listed = spark.createDataFrame(empty, "path string, modificationTime long")
+        dated = listed.withColumn("modificationTime", F.timestamp_millis("modificationTime"))
+        files = union_all([files, dated.withColumn("content", F.lit(b""))])
     return files.select(
         F.xxhash64("path", "modificationTime").alias("delivery_id"),
         F.substring_index("path", "/", -1).alias("file_name"),

@@ -2,7 +2,11 @@
 
 import pytest
 
+from curbline import vocabulary
 from curbline.operators import columns
+from curbline.operators.rewriting import recode, replace_in_order
+from curbline.operators.streets import standardize_words
+from curbline.sources.tables import read_table
 
 
 def test_headers_and_values_are_cleaned_whatever_the_names(spark):
@@ -28,3 +32,16 @@ def test_struct_fields_replace_columns_of_their_name(spark):
     rows = spark.sql("SELECT 'old' AS city, named_struct('street', 'OAK', 'city', 'RYE') AS street")
     flat = columns.flatten_struct(rows, "street")
     assert flat.first().asDict() == {"city": "RYE", "street": "OAK"}
+
+
+def test_cleaning_twice_equals_cleaning_once(spark, awkward_dir):
+    texts = read_table(spark, awkward_dir, "pickups_freetext").selectExpr("pick_up_address AS text")
+    steps = [
+        columns.normalize_values,
+        lambda rows: standardize_words(rows, "text"),
+        lambda rows: replace_in_order(rows, "text", [vocabulary.PLAZA_EXPANSION]),
+        lambda rows: recode(rows, "text", vocabulary.FOLDED_BOROUGHS),
+    ]
+    for step in steps:
+        once = step(texts)
+        assert step(once).collect() == once.collect() != texts.collect()

@@ -116,6 +116,8 @@ def test_landing_job_takes_a_folder_of_mixed_files(spark, tmp_path):
         "Bolt_2.csv": "Date;Time\n1;2\n",
         "Bolt_3.csv": "DATE,TIME,PICK UP ADDRESS,time\n",
         "Bolt_4.csv": b"\xff\xfe\x00",
+        "Bolt_5.csv": "",
+        "_SUCCESS": "",
     }
     source, rejects = folder_with(tmp_path / "in", files), str(tmp_path / "rejects")
     jobs.run_landing_job(spark, source, str(tmp_path / "out"), rejects)
@@ -127,6 +129,7 @@ def test_landing_job_takes_a_folder_of_mixed_files(spark, tmp_path):
             ("Bolt_2.csv", "unknown_layout"),
             ("Bolt_3.csv", "duplicate_column"),
             ("Bolt_4.csv", "empty"),
+            ("Bolt_5.csv", "empty"),
         ],
     )
 
