@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.text import is_filled
 from curbline.functions.times import minutes, wall_seconds
+from curbline.operators.columns import compute_once
 from curbline.operators.localities import register_city
 from curbline.sources.workspace import materialize
 
@@ -101,11 +102,14 @@ def double_bookings(records: DataFrame, tolerance_minutes: int) -> DataFrame:
         .select(*own)
         .distinct()
         .withColumn("slice", F.explode(F.sequence(slice_at(-tolerance), slice_at(tolerance))))
+        .withColumn("contested", F.min("source").over(in_slice) != F.max("source").over(in_slice))
+        .where("contested")
         .transform(_last_of_other_company, forward, "earlier")
         .withColumn("simultaneous", simultaneous)
         .transform(_last_of_other_company, backward, "later")
         .where(F.col("slice") == slice_at(0))
         .withColumn("rival", F.least(*map(as_rival, ("simultaneous", "earlier", "later"))))
+        .transform(compute_once, "rival")
         .where(F.isnotnull("rival"))
         .select(
             *own,

@@ -22,6 +22,7 @@ from curbline.sources.workspace import Measured, materialize, measure
 
 _BITMAPS = ("low_bits", "high_bits")
 _POSTING = ("rank", "size", "remaining", *_BITMAPS)
+_STRETCH_BITS = 20
 # Keeps the filters from discarding a pair that lies exactly on the threshold.
 _ROUNDING_SLACK = 1e-9
 
@@ -29,21 +30,18 @@ _ROUNDING_SLACK = 1e-9
 def similar_texts(rows: DataFrame, column: str, threshold: float) -> DataFrame:
     """Each distinct text with its pickups and, if there is one, a similar text that outranks it.
 
-    Texts rank by pickups, then alphabetically. Every text first tries just the top-ranked text of
-    each of its rare trigrams, which settles the many variants of a busy address without comparing
-    them with one another. Only texts that this leaves without a partner try the others.
+    Texts rank by pickups, then alphabetically. On each of its rare trigrams a text first tries
+    just two others, which settles the many variants of a busy address without comparing them all
+    with one another. Only texts that this leaves without a partner try the rest.
     """
     by_rank = [F.desc("pickups"), "address_text"]
     texts = numbered_in_order(_text_counts(rows, column), by_rank, "rank")
     postings = measure(_rare_trigrams(texts.rows, threshold))
-    leaders = postings.rows.groupBy("key").agg(
-        *[F.min_by(name, "rank").alias(name) for name in _POSTING]
-    )
-    led = _candidates(postings.rows, measure(leaders), threshold)
-    settled = measure(_best_partners(led, texts, threshold))
+    settled = measure(_best_partners(_likeliest_meetings(postings.rows), texts, threshold))
 
     unsettled = lookup_join(postings.rows, settled.select("rank"), ["rank"], "left_anti")
-    the_rest = _best_partners(_candidates(unsettled, postings, threshold), texts, threshold)
+    others = postings.select("key", F.struct(*_POSTING).alias("other"))
+    the_rest = _best_partners(lookup_join(unsettled, others, ["key"], "inner"), texts, threshold)
     return texts.rows.join(settled.rows.unionByName(the_rest), "rank", "left").drop("rank")
 
 
@@ -86,23 +84,35 @@ def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(postings: DataFrame, others: Measured, threshold: float) -> DataFrame:
-    """Pairs ``(rank, partner)`` that share a rare trigram and could share enough of them."""
-    others = others.select("key", F.struct(*_POSTING).alias("other"))
+def _likeliest_meetings(postings: DataFrame) -> DataFrame:
+    """Each posting with two ``other`` ones of its trigram: the first, and the one just before it.
+
+    Ranks are cut into stretches so that no trigram fills a task. A partner that this hides is
+    found afterwards.
+    """
+    stretch = F.shiftright("rank", _STRETCH_BITS)
+    by_rank = Window.partitionBy("key", stretch).orderBy("rank")
+    posting = F.struct(*_POSTING)
+    others = F.array(F.first(posting).over(by_rank), F.lag(posting).over(by_rank))
+    return postings.withColumn("other", others).withColumn("other", F.explode("other"))
+
+
+def _candidates(meetings: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(rank, partner)`` that could share enough trigrams, judging by their postings."""
     sizes = F.col("size") + F.col("other.size")
     differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col("other")[name])) for name in _BITMAPS)
     most_shared = F.least("remaining", "other.remaining", (sizes - differing) / 2)
-    pairs = (
-        lookup_join(postings, others, ["key"], "inner")
-        .where(F.col("other.rank") < F.col("rank"))
+    return (
+        meetings.where(F.col("other.rank") < F.col("rank"))
         .where(most_shared >= sizes * (threshold / (1 + threshold)) - _ROUNDING_SLACK)
         .select("rank", F.col("other.rank").alias("partner"))
+        .distinct()
     )
-    return spread(materialize(pairs.distinct()))
 
 
-def _best_partners(candidates: DataFrame, texts: Measured, threshold: float) -> DataFrame:
-    """Of candidates ``(rank, partner)``, each text's most similar that passes the threshold."""
+def _best_partners(meetings: DataFrame, texts: Measured, threshold: float) -> DataFrame:
+    """Of the texts that each text meets, the most similar that passes the threshold."""
+    candidates = spread(materialize(_candidates(meetings, threshold)))
     own = texts.select("rank", "address_text")
     other = texts.select(
         F.col("rank").alias("partner"), F.col("address_text").alias("similar_text")

@@ -53,6 +53,8 @@ def _lowest_offers(edges: DataFrame, seed: int) -> Measured:
         table = pa.Table.from_batches(held)
         ends = pa.chunked_array(table["a"].chunks + table["b"].chunks)
         draws = np.concatenate([table["a_draw"], table["b_draw"]])
+        # Nodes are numbered by their draw. Linked groups then point to the lower one's number,
+        # and the pointers are shortened, until no link joins two groups.
         nodes = ends.take(np.argsort(draws)).unique()
         a, b = (pc.index_in(table[end], nodes).to_numpy() for end in "ab")
         lowest = np.arange(len(nodes))

@@ -75,7 +75,7 @@ def _note_hit(state: Column, rule: Column) -> Column:
 
 
 def _active_in_order(rules: DataFrame) -> DataFrame:
-    """The rules whose guard can hold, without null texts. Every text contains ``always``'s."""
+    """The rules whose guard can hold, without null texts. ``always`` tests for the empty text."""
     guard = F.when(F.col("guard_kind") == "always", "").otherwise(F.col("guard_text"))
     return (
         rules.withColumn("guard_text", guard)

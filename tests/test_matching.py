@@ -2,6 +2,8 @@
 
 import random
 from collections import defaultdict
+from itertools import product
+from string import ascii_uppercase
 
 import pytest
 
@@ -47,6 +49,15 @@ def test_similar_texts_among_many_variants_of_a_few(spark, tmp_path):
     assert_all_partners_found(spark, data_folder(tmp_path, pickups_freetext=feed))
 
 
+def test_a_huge_family_of_near_copies_is_never_paired_up(spark, tmp_path):
+    address = "105 HOLLOWBROOK CRESCENT BY THE QUAY, JAMESTOWN"
+    family = [f"{address} {''.join(end)}" for end in product(ascii_uppercase, repeat=3)]
+    unlike_leader = [f"GRAND EXHIBITION PAVILION {address}"] * 2
+    feed = [("A_1.csv", None, None, None, text) for text in unlike_leader + family]
+    found = queries.similar_address_texts(spark, data_folder(tmp_path, pickups_freetext=feed))
+    assert found.where("similar_text IS NULL").count() == 2
+
+
 @pytest.mark.parametrize("name", ["correct_street_spelling", "cluster_street_spellings"])
 def test_no_close_spelling_is_missed(spark, tmp_path, name):
     rng = random.Random(1)
