@@ -23,12 +23,12 @@ def first_line(text: ColumnOrName) -> Column:
 
 
 def fields(line: Column) -> Column:
-    """A line's comma-separated fields, still wrapped in any quotes that protect their commas."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    """A line's comma-separated fields. One that is wrapped in quotes may hold commas."""
+    wrapped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(wrapped, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquoted(field: Column) -> Column:
+def _unquoted(field: Column) -> Column:
     """A field without its wrapping quotes; doubled quotes inside them become single."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
@@ -36,6 +36,4 @@ def unquoted(field: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """A header line's names: trimmed, upper-cased, with an underscore for each inner space."""
-    return F.transform(
-        fields(line), lambda name: F.replace(clean(unquoted(name)), F.lit(" "), F.lit("_"))
-    )
+    return F.transform(fields(line), lambda name: F.replace(clean(name), F.lit(" "), F.lit("_")))

@@ -20,7 +20,7 @@ from curbline.operators.rulebook import Rulebook
 from curbline.operators.times import combine_datetime
 from curbline.records import ADDRESS_COLUMNS
 from curbline.sources.layouts import CITYSTATE, FIELDED, FREETEXT, Layout
-from curbline.sources.tables import read_table, row_position
+from curbline.sources.tables import read_table, row_position, spread
 from curbline.sources.workspace import scratch_path
 
 TRIAL_SHARE = 0.0008
@@ -57,12 +57,13 @@ def _plain_fielded_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _street_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-state feed's distinct cleaned streets, with the number of rows of each."""
-    return (
-        read_table(spark, data_dir, CITYSTATE.table)
-        .where(F.col("street_address").isNotNull())
+    raw = read_table(spark, data_dir, CITYSTATE.table)
+    texts = (
+        raw.where(F.isnotnull("street_address"))
         .groupBy(clean("street_address").alias("street_text"))
         .agg(F.count("*").alias("row_count"))
     )
+    return spread(texts, read_from=raw)
 
 
 def _rulebook(spark: SparkSession, data_dir: str) -> Rulebook:
@@ -376,7 +377,7 @@ def resolve_place_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_rewrite_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-state feed's streets after one pass through a user's rewrite rules."""
     rows = _with_clean(spark, data_dir, CITYSTATE, "street_address", "rewritten")
-    return _rulebook(spark, data_dir).rewrite(rows, "rewritten")
+    return _rulebook(spark, data_dir).rewrite(spread(rows), "rewritten")
 
 
 def rewrite_until_stable(spark: SparkSession, data_dir: str, max_passes: int = 8) -> DataFrame:

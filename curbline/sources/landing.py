@@ -97,15 +97,17 @@ def read_lines(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     loadable_lines = F.when(F.col("status") == LOADABLE, csv_text.lines("csv_text"))
     delivery = [*keep, "layout"]
-    picked = [F.try_element_at("values", field).alias(field) for field in ALL_FIELDS]
-    cleaned = {name: clean(filled_or_null(csv_text.unquoted(F.col(name)))) for name in ALL_FIELDS}
+    # Until the last step a field's column holds its position, which is found once per delivery.
+    values = [
+        clean(filled_or_null(F.try_element_at("values", field))).alias(field)
+        for field in ALL_FIELDS
+    ]
     return (
         classified.withColumns({field: _position_in_header(field) for field in ALL_FIELDS})
         .select(*delivery, *ALL_FIELDS, F.posexplode(loadable_lines).alias("line_no", "line"))
         .where(F.col("line_no") > 0)
         .withColumn("values", csv_text.fields(F.col("line")))
-        .select(*delivery, F.col("line_no").cast("long"), *picked)
-        .withColumns(cleaned)
+        .select(*delivery, F.col("line_no").cast("long"), *values)
     )
 
 

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbline.functions.groups import is_among
 from curbline.sources import folders
 
 
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if folders.exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
     fields = StructType.fromDDL(schema)
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(*nulls).limit(0)
@@ -51,15 +54,14 @@ class BatchTable:
     def read(self, batch_numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all complete ones, with their ``batch_no``."""
         numbers = self.batch_numbers() if batch_numbers is None else batch_numbers
-        paths = [f"{self.path}/batch_no={number}" for number in numbers]
-        schema = f"{self.schema}, batch_no long"
-        if not paths:
-            return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return self._all_folders().where(is_among("batch_no", numbers))
 
     def read_before(self, batch_no: int) -> DataFrame:
-        """The table as a batch first found it, also when that batch is being repeated."""
-        return self.read(number for number in self.batch_numbers() if number < batch_no)
+        """The table as a stream's batch first found it, also when that batch is being repeated."""
+        return self._all_folders().where(F.col("batch_no") < batch_no)
+
+    def _all_folders(self) -> DataFrame:
+        return _read_if_present(self.spark, self.path, f"{self.schema}, batch_no long")
 
 
 def latest_versions(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,9 +87,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The table's rows; none if it has not been written yet."""
-        if not folders.exists(self.spark, self._current):
-            return _no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._current)
+        return _read_if_present(self.spark, self._current, self.schema)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows of a table that does not exist yet."""
@@ -108,13 +108,14 @@ class PartitionedTable:
         partitions that change, or ``None`` if none does.
         """
         marker = quote(change_id, safe="")
-        if marker in self._finish_staged():
+        self._finish_staged()
+        if self._is_published(marker):
             return
         rows = replacement(self.read())
         if rows is not None:
             grouped = rows.hint("rebalance", self.partition_column)
             grouped.write.mode("overwrite").parquet(self._staged)
-            folders.touch(self.spark, f"{self.path}/changes/{marker}.staged")
+            folders.touch(self.spark, f"{self._staged}/_change={marker}")
             self._publish(marker)
 
     @property
@@ -125,15 +126,15 @@ class PartitionedTable:
     def _staged(self) -> str:
         return f"{self.path}/staged"
 
-    def _finish_staged(self) -> set[str]:
-        """Publish a change that was staged but cut short; return the markers of all changes."""
-        paths = folders.matching(self.spark, f"{self.path}/changes/*")
-        names = {path.rsplit("/", 1)[1] for path in paths}
-        markers = {name.removesuffix(".staged") for name in names if name.endswith(".staged")}
-        for marker in markers:
-            if f"{marker}.published" not in names:
+    def _is_published(self, marker: str) -> bool:
+        return folders.exists(self.spark, f"{self.path}/changes/{marker}.published")
+
+    def _finish_staged(self) -> None:
+        """Publish a change that was staged in full but then cut short."""
+        for path in folders.matching(self.spark, f"{self._staged}/_change=*"):
+            marker = path.rpartition("=")[2]
+            if not self._is_published(marker):
                 self._publish(marker)
-        return markers
 
     def _publish(self, marker: str) -> None:
         (

@@ -28,14 +28,15 @@ def has_few_splits(scanned: DataFrame) -> bool:
     return scanned.rdd.getNumPartitions() * 2 <= cores
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Divide a freshly read table among all cores if it is too small to have that many splits.
+def spread(rows: DataFrame, read_from: DataFrame | None = None) -> DataFrame:
+    """Divide a freshly read table, or rows ``read_from`` one, among all cores if it is small.
 
     Worthwhile ahead of text rules, which cost far more per row than a shuffle. A table of any
-    real size has splits enough and is returned as it is.
+    real size has splits enough, and its rows are returned as they are.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if has_few_splits(scanned) else scanned
+    if has_few_splits(rows if read_from is None else read_from):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

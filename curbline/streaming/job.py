@@ -56,7 +56,7 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def stop_after_first_batch(self) -> None:
-        """Start, and stop as soon as one batch is committed, cutting short the one under way."""
+        """Start, and stop as soon as one batch is committed, whatever the next one is doing."""
         query = self.start()
         try:
             while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
