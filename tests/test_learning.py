@@ -5,13 +5,14 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from string import ascii_uppercase
 
 import numpy as np
 import pytest
 
 from curbline.learning import queries
 from curbline.learning.address_parts import with_parts
-from curbline.learning.boundaries import BoundaryModel
+from curbline.learning.boundaries import BoundaryModel, one_line_examples
 from curbline.learning.cities import CityModel
 from curbline.learning.matcher import MatchModel, compare_texts
 from tests.support import assert_same_rows, data_folder, run_sql
@@ -77,6 +78,27 @@ def test_boundary_model(spark, sample, tmp_path):
     assert BoundaryModel.load(str(tmp_path / "model")).predict(new).first().predicted_tokens == 4
 
 
+def test_boundary_examples_split_at_any_white_space(spark):
+    rows = [(" 1\u00a0oak\tst ", "Rye  NY"), ("1 OAK ST", "RYE NY"), ("1 OAK", "ST RYE NY")]
+    rows += [(None, "M"), ("OAK", "\t"), (" ", "JFK")]
+    feed = spark.createDataFrame(rows, "street string, town string")
+    expected = [("1 OAK ST RYE NY", 3), ("1 OAK ST RYE NY", 2)]
+    assert_same_rows(one_line_examples(feed, "street", "town"), expected)
+
+
+def test_boundaries_that_follow_no_pattern_are_not_memorized(spark, tmp_path):
+    rng = random.Random(0)
+
+    def row():
+        words = ["".join(rng.choices(ascii_uppercase, k=8)) for _ in range(3)]
+        cut = rng.choice([1, 2])
+        return "A_1.csv", None, None, None, " ".join(words[:cut]), " ".join(words[cut:])
+
+    folder = data_folder(tmp_path, pickups_citystate=[row() for _ in range(1000)])
+    rows = queries.learn_street_boundary(spark, folder).collect()
+    assert share(each.predicted_tokens == each.street_tokens for each in rows) < 0.6
+
+
 def test_match_model(spark, sample, tmp_path):
     rows = queries.learn_address_match(spark, sample, str(tmp_path)).collect()
     verdicts = run_sql("SELECT pair_id, same_place FROM reviewed_pairs", sample)[1]

@@ -84,6 +84,21 @@ def test_a_late_record_joins_two_bursts_across_midnight(spark, tmp_path):
     assert job.read().collect() == [("1 OAK ST", None, at(-10), at(40), 8, 2)]
 
 
+def test_a_job_that_keeps_running_picks_up_new_files(spark, tmp_path):
+    job, _ = start_job(spark, tmp_path, "stream_hourly_counts")
+    query = job.start(every="100 milliseconds")
+    try:
+        for day in (2, 20):
+            row = ("A_1.csv", datetime(2024, 3, day), "3/1/2024", "7:15", "1 OAK ST", "M")
+            write_rows(tmp_path / "next.parquet", CITYSTATE.layout.table, [row])
+            (tmp_path / "next.parquet").rename(tmp_path / "arrivals" / f"{day}.parquet")
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.read().collect() == [("A", datetime(2024, 3, 1, 7), 1, 1)]
+
+
 def test_unloadable_files_are_set_aside_once(spark, tmp_path):
     job, deliver = start_job(spark, tmp_path, "stream_landing_files")
     arrival = datetime(2024, 5, 1)
