@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from curbline.operators.joins import lookup_join
 from curbline.sources.workspace import Measured, measure
 
+# About a million links, however large a task's partition is.
+_BATCHES_AT_ONCE = 100
+
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, component: str) -> DataFrame:
     """Add a ``component`` label that rows share if undirected links ``(a, b)`` connect their nodes.
@@ -46,11 +50,12 @@ def _lowest_offers(edges: DataFrame, seed: int) -> Measured:
     def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node).alias(f"{node}_draw")
 
-    # Nested, so that it is shipped by value and executors need not have this package.
+    # Nested, so that they are shipped by value and executors need not have this package.
     def offers_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (held := list(batches)):
-            return
-        table = pa.Table.from_batches(held)
+        for held in batched(batches, _BATCHES_AT_ONCE):
+            yield offers_within(pa.Table.from_batches(held))
+
+    def offers_within(table: pa.Table) -> pa.RecordBatch:
         ends = pa.chunked_array(table["a"].chunks + table["b"].chunks)
         draws = np.concatenate([table["a_draw"], table["b_draw"]])
         # Nodes are numbered by their draw. Linked groups then point to the lower one's number,
@@ -63,7 +68,7 @@ def _lowest_offers(edges: DataFrame, seed: int) -> Measured:
             while not np.array_equal(lower := lowest[lowest], lowest):
                 lowest = lower
             a, b = lowest[a[apart]], lowest[b[apart]]
-        yield pa.record_batch({"a": nodes, "b": nodes.take(lowest)})
+        return pa.record_batch({"a": nodes, "b": nodes.take(lowest)})
 
     drawn = edges.select("a", "b", draw("a"), draw("b"))
     offers = drawn.mapInArrow(offers_of_task, edges.schema).toDF("node", "offer")
@@ -71,9 +76,10 @@ def _lowest_offers(edges: DataFrame, seed: int) -> Measured:
 
 
 def _relabel(rows: DataFrame, merge: Measured, *columns: str) -> DataFrame:
+    given = rows
     for column in columns:
         labels = merge.select(F.col("node").alias(column), F.col("component").alias("_label"))
-        rows = lookup_join(rows, labels, [column])
+        rows = lookup_join(rows, labels, [column], keys_from=given)
         rows = rows.withColumn(column, F.coalesce("_label", column)).drop("_label")
     return rows
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.groups import is_among, row_hash
@@ -13,8 +13,6 @@ from curbline.sources.workspace import Measured
 BROADCAST_SETTING = "spark.curbline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is hot from this share of the rows on, so at most a thousand keys are.
-_HOT_SHARE = 0.001
 _MOST_SALTS = 1024
 
 
@@ -25,42 +23,61 @@ def fits_broadcast(table: Measured) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: Measured,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup table of any size. A null key matches a null key.
 
     A lookup that is measured to be small is broadcast, and the rows stay where they are.
-    Otherwise both sides are shuffled, with the rows of hot keys spread over many tasks.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    Otherwise this is a :func:`salted_join`. ``how`` is ``left``, ``inner``, ``left_semi`` or
+    ``left_anti``.
     """
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup.rows), keys, how)
-    salted_rows, salted_lookup = _salt_hot_keys(rows, lookup.rows, keys)
-    return null_safe_join(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    return salted_join(rows, lookup.rows, keys, how, keys_from)
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on columns of the same name, null matching null, and keep the left side's keys."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
+    """Join by shuffle, spreading each hot key's rows, and copies of its lookup, over all tasks.
 
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt``: one of many values to a hot key's rows, and every value to its lookup rows.
+    Finding the hot keys takes a pass over the rows. Where they are costly to compute, as after an
+    earlier join, ``keys_from`` names stored rows with much the same keys to look at instead.
 
     The salt is the number of the partition that a row comes from. Unlike a hash of the row it
     separates identical copies, and unlike a random number it is the same when a task is retried.
     """
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
+    hot_keys = _hot_keys(rows if keys_from is None else keys_from, row_hash(*keys), salts)
     rows, lookup = (side.withColumn("_key", row_hash(*keys)) for side in (rows, lookup))
-    (hot_keys,) = rows.stat.freqItems(["_key"], _HOT_SHARE).first()
     copies = F.when(is_among("_key", hot_keys), salts).otherwise(1)
-    return (
-        rows.withColumn("_salt", F.spark_partition_id() % copies).drop("_key"),
-        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_key"),
+    rows = rows.withColumn("_salt", F.spark_partition_id() % copies).drop("_key")
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_key")
+    return null_safe_join(rows, lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on columns of the same name, null matching null, and keep the left side's keys."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def _hot_keys(rows: DataFrame, key: Column, tasks: int) -> list[int]:
+    """The keys with more rows than a task's fair share, of which there are fewer than ``tasks``."""
+    total, commonest = (
+        rows.select(key.alias("key"))
+        .agg(F.count("*"), F.expr(f"approx_top_k(key, {tasks}, {16 * tasks})"))
+        .first()
     )
+    return [item for item, count in commonest or [] if count * tasks > total]

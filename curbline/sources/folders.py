@@ -74,6 +74,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def create_new(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return its path with storage and host."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists already")
+    file_system.mkdirs(location)
+    return file_system.resolvePath(location).toString()
+
+
 def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
     """Create a uniquely named folder that is removed again when the application ends."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"

@@ -10,10 +10,11 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,8 +42,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="curbline-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -94,8 +94,20 @@ class Measured:
 
 def measure(rows: DataFrame, **figures: Column) -> Measured:
     """Materialize the rows and take their measures, along with any other aggregates."""
-    spark = rows.sparkSession
+    return _measure_at(scratch_path(rows.sparkSession, "rows"), rows, figures)
+
+
+def measure_outcome(
+    spark: SparkSession, compute: Callable[[], DataFrame], **figures: Column
+) -> Measured:
+    """Measure what a computation returns, and free the working storage that it used on the way."""
     path = scratch_path(spark, "rows")
+    with short_lived_scratch(spark):
+        return _measure_at(path, compute(), figures)
+
+
+def _measure_at(path: str, rows: DataFrame, figures: Mapping[str, Column]) -> Measured:
+    spark = rows.sparkSession
     stored = write_table(rows, path)
     large = folders.size_on_disk(spark, path) > _LARGE_BYTES
     size = F.lit(math.inf) if large else F.sum(_row_bytes(stored))
