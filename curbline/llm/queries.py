@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ from curbline.llm.toxicity import STARTER_WEIGHTS, ToxicityLexicon
 from curbline.sources.tables import read_table
 from curbline.sources.workspace import scratch_path
 
+# DuckDB SQL for the two results that SQL can state, written independently of the Spark code.
+_SQL = resources.files("curbline.llm") / "sql"
+EXACT_DUPLICATE_GROUPS_SQL = (_SQL / "exact_duplicate_groups.sql").read_text(encoding="utf-8")
+ARCHIVED_PAGES_SQL = (_SQL / "archived_pages.sql").read_text(encoding="utf-8")
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
