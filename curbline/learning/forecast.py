@@ -14,8 +14,13 @@ from curbline.sources.workspace import materialize
 
 # Corrections to the flat rate, from the broadest to the narrowest. Each has the number of expected
 # pickups at which it is believed halfway, so a small company borrows the rhythm of all the others.
-_CORRECTIONS = ((["hour"], 10), (["weekday"], 100), (["slot"], 30), (["source", "slot"], 200))
-_SURGE_FACTOR = 3
+_CORRECTIONS = (
+    (["hour"], 10),
+    (["weekday"], 100),
+    (["slot"], 30),
+    (["source", "hour"], 100),
+    (["source", "slot"], 200),
+)
 
 
 @dataclass(frozen=True)
@@ -36,38 +41,54 @@ class Period:
         end = F.lit(self.last + timedelta(days=1)).cast("timestamp_ntz")
         return (F.col(time) >= start) & (F.col(time) < end)
 
-    def occurrences(self, weekday: Column) -> Column:
-        """How often a weekday, 0 being Monday, comes up."""
-        days_until_first = F.pmod(weekday - self.first.weekday(), F.lit(7))
-        return F.ceil((self.days - days_until_first) / 7)
+    def occurrences(self, weekday: Column, since: Column) -> Column:
+        """How often a weekday, 0 being Monday, comes up from a day of the period to its end."""
+        days = F.datediff(F.lit(self.last), since) + 1
+        return F.ceil((days - F.pmod(weekday - F.weekday(since), F.lit(7))) / 7)
 
 
-def weekly_rates(hourly: DataFrame, training: Period) -> DataFrame:
+def weekly_rates(hourly: DataFrame, training: Period, surge_ratio: float) -> DataFrame:
     """Per company and hour of the week (``slot``): the expected ``rate``, and the flat ``mean``.
 
-    Each correction multiplies the rate by observed over expected pickups, shrunk toward one as
-    under a gamma prior on a Poisson rate. All of it works on 168 rows per company.
+    A company's level is taken over the days since its first pickup, so a newcomer starts at its
+    true volume. A day with more than ``surge_ratio`` times the company's median for that weekday,
+    such as a file loaded many times over, is weighted down to that multiple. The median grows with
+    the volume, and with fewer than three such weekdays to compare no day is a surge.
+
+    Each correction then multiplies the rate by observed over expected pickups, shrunk toward one as
+    under a gamma prior on a Poisson rate. That works on 168 rows per company.
     """
-    # A surge or a file loaded many times over happens once, so the busiest week of a slot counts
-    # for no more than a few times the next busiest.
-    weeks = F.sort_array(F.collect_list("pickups"), asc=False)
-    believable = _SURGE_FACTOR * (F.coalesce(F.get(weeks, 1), F.lit(0)) + 1)
-    surge = F.greatest(F.max("pickups") - believable, F.lit(0))
+    day, slot = times.day_of("pickup_hour"), F.col("slot")
+    hours = hourly.where(training.holds("pickup_hour")).withColumn("day", day)
+    usual = F.median("total").over(Window.partitionBy("source", F.weekday("day")))
+    trust = (
+        hours.groupBy("source", "day")
+        .agg(F.sum("pickups").alias("total"))
+        .withColumn("trust", F.least(surge_ratio * usual / F.col("total"), F.lit(1.0)))
+    )
     slots = (
-        hourly.where(training.holds("pickup_hour"))
+        hours.join(trust, ["source", "day"])
         .groupBy("source", times.hour_of_week("pickup_hour").alias("slot"))
-        .agg(F.sum("pickups").alias("pickups"), (F.sum("pickups") - surge).alias("observed"))
+        .agg(
+            F.sum("pickups").alias("pickups"),
+            F.sum(F.col("pickups") * F.col("trust")).alias("observed"),
+            F.min("day").alias("day"),
+        )
     )
-    slot, hours = F.col("slot"), training.days * 24
+    active_hours = (F.datediff(F.lit(training.last), F.min("day")) + 1) * 24
     rates = (
         slots.groupBy("source")
-        .agg((F.sum("pickups") / hours).alias("mean"), (F.sum("observed") / hours).alias("rate"))
+        .agg(
+            (F.sum("pickups") / (training.days * 24)).alias("mean"),
+            (F.sum("observed") / active_hours).alias("rate"),
+            F.min("day").alias("since"),
+        )
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(times.HOURS_PER_WEEK - 1))))
         .join(slots, ["source", "slot"], "left")
         .fillna(0, ["observed"])
         .withColumns({"weekday": F.floor(slot / 24), "hour": slot % 24})
     )
-    expected = F.col("rate") * training.occurrences(F.col("weekday"))
+    expected = F.col("rate") * training.occurrences(F.col("weekday"), F.col("since"))
     for keys, prior in _CORRECTIONS:
         peers = Window.partitionBy(*keys)
         ratio = (F.sum("observed").over(peers) + prior) / (F.sum(expected).over(peers) + prior)
@@ -76,7 +97,7 @@ def weekly_rates(hourly: DataFrame, training: Period) -> DataFrame:
 
 
 def forecast_hours(
-    records: DataFrame, training: Period, horizon: Period, output_path: str
+    records: DataFrame, training: Period, horizon: Period, surge_ratio: float, output_path: str
 ) -> DataFrame:
     """Every hour of the horizon per company, forecast from the training period alone.
 
@@ -92,7 +113,7 @@ def forecast_hours(
     mondays = F.sequence(F.lit(first_monday), F.lit(horizon.last), F.expr("INTERVAL 7 DAY"))
     pickup_hour = times.at_time_of_day("monday", F.col("slot") * times.SECONDS_PER_HOUR)
     forecast = materialize(
-        weekly_rates(hourly, training)
+        weekly_rates(hourly, training, surge_ratio)
         .withColumn("monday", F.explode(mondays))
         .withColumn("pickup_hour", pickup_hour)
         .where(horizon.holds("pickup_hour"))

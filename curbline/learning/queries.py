@@ -53,6 +53,7 @@ def forecast_hourly_pickups(
     train_from: date = date(2023, 8, 1),
     train_through: date = date(2024, 1, 17),
     forecast_through: date = date(2024, 1, 31),
+    surge_ratio: float = 3.0,
     output_path: str | None = None,
 ) -> DataFrame:
     """Each company's hourly pickups after the training period: the forecast and what happened."""
@@ -60,6 +61,7 @@ def forecast_hourly_pickups(
         read_table(spark, data_dir, "pickup_archive"),
         training=forecast.Period(train_from, train_through),
         horizon=forecast.Period(train_through + timedelta(days=1), forecast_through),
+        surge_ratio=surge_ratio,
         output_path=output_path or scratch_path(spark, "forecast"),
     )
 
