@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from curbline import vocabulary
 from curbline.functions.rules import looked_up
-from curbline.functions.text import after_last_space, without_punctuation
+from curbline.functions.text import without_punctuation
 from curbline.operators.streets import standardize_words
 
-PARTS = ("house", "direction", "name", "kind", "locality")
+# The tail is what stands between a street without a type and its borough. It may be more of the
+# street's name or a district; nothing tells which.
+PARTS = ("house", "direction", "name", "kind", "tail", "locality", "state")
 
 _WORDS = {
     **vocabulary.STREET_WORDS,
@@ -37,11 +39,13 @@ _KINDS = (
     "OVERLOOK|PARK|PKWY|PL|PLZ|RD|ROW|SLIP|SQ|ST|TER|TPKE|WAY|WLK"
 )
 
-# The last word of a locality, and the borough that it stands for.
+# The end of a locality, and the borough that it stands for.
 _BOROUGHS = {
     "M": "MANHATTAN",
     "MANHATTAN": "MANHATTAN",
     "NYC": "MANHATTAN",
+    "NEW YORK": "MANHATTAN",
+    "NEW YORK CITY": "MANHATTAN",
     "YORK": "MANHATTAN",
     "BX": "BRONX",
     "BRONX": "BRONX",
@@ -52,10 +56,15 @@ _BOROUGHS = {
     "QNS": "QUEENS",
     "QUEENS": "QUEENS",
     "SI": "STATEN ISLAND",
+    "STATEN ISLAND": "STATEN ISLAND",
 }
 
+# The end of an address, and the state that it stands for. A lone N is a state cut short.
+_STATES = {"NY": "NY", "LI": "NY", "LONG ISLAND": "NY", "WE": "NY", "NJ": "NJ", "CT": "CT", "N": ""}
+
 _ASIDES = r'\([^()]*\)|"[^"]*"|#\S*| 1/2\b'
-_STATE = r"(?:^| )(?:NY|NJ|CT|LI|LONG ISLAND|WE|N)\z"
+_STATE = rf"(?:^| )({'|'.join(_STATES)})\z"
+_BOROUGH = rf"(?:^| )({'|'.join(_BOROUGHS)})\z"
 
 # A number that opens a text is never made ordinal, so 1 AVE gets this word in front for a moment.
 _OPENING = "@ "
@@ -68,10 +77,10 @@ _REWRITES = (
     (r"^([0-9]+)(?:ST|ND|RD|TH) AVE (?![EWNSM])([A-Z]) ", "$1 $2 AVE "),
 )
 
-# House with an optional unit letter, direction, name of one or two words, type, and the rest.
+# House with an optional unit letter, direction, name up to the type, type, and the rest.
 _ADDRESS = (
     r"^(?:([0-9]+)(?: ?[A-D])? )?(?:([EWNS]) )?"
-    rf"(\S+(?: \S+)??(?= (?:{_KINDS})\b)|\S*)(?: ({_KINDS})\b)? ?(.*)"
+    rf"(.+?(?= (?:{_KINDS})\b)|\S*)(?: ({_KINDS})\b)? ?(.*)"
 )
 
 
@@ -82,13 +91,22 @@ def with_parts(rows: DataFrame, column: str, output: str) -> DataFrame:
     address = reduce(lambda result, rule: F.regexp_replace(result, *rule), _REWRITES, text)
     # Only spaces are left of the white space, so tabs can carry all five groups out of one match.
     fields = F.split(F.regexp_replace(address, _ADDRESS, "$1\t$2\t$3\t$4\t$5"), "\t")
-    parts = {part: F.get("_fields", position) for position, part in enumerate(PARTS)}
-    town = F.regexp_replace(parts["locality"], _STATE, "")
-    parts["locality"] = F.coalesce(looked_up(after_last_space(town), _BOROUGHS), town)
+    house, direction, name, kind, rest = (F.get("_fields", position) for position in range(5))
+    ending = {
+        "_town": F.regexp_replace(rest, _STATE, ""),
+        "_state": F.coalesce(looked_up(F.regexp_extract(rest, _STATE, 1), _STATES), F.lit("")),
+    }
+    town, state, borough = map(F.col, ("_town", "_state", "_borough"))
+    named = F.when(state.isin("", "NY"), looked_up(F.regexp_extract(town, _BOROUGH, 1), _BOROUGHS))
+    tail = F.when(borough.isNotNull() & (kind == ""), F.regexp_replace(town, _BOROUGH, ""))
+    place = F.coalesce(borough, town), F.when(borough.isNotNull(), "NY").otherwise(state)
+    parts = zip(PARTS, (house, direction, name, kind, tail.otherwise(""), *place), strict=True)
     return (
         rows.withColumn("_text", F.concat(F.lit(_OPENING), plain))
         .transform(standardize_words, "_text", _WORDS)
         .withColumn("_fields", fields)
-        .withColumn(output, F.struct(*[value.alias(part) for part, value in parts.items()]))
-        .drop("_text", "_fields")
+        .withColumns(ending)
+        .withColumn("_borough", named)
+        .withColumn(output, F.struct(*[value.alias(part) for part, value in parts]))
+        .drop("_text", "_fields", "_borough", *ending)
     )

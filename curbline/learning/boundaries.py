@@ -11,11 +11,17 @@ from dataclasses import dataclass
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.text import filled_or_null, single_spaced
-from curbline.learning.validation import held_out_predictions, share_where, write_report
+from curbline.learning.validation import (
+    held_out_predictions,
+    load_classifier,
+    save_classifier,
+    share_where,
+    write_report,
+)
 from curbline.operators.columns import compute_once
 from curbline.sources.tables import spread
 from curbline.sources.workspace import materialize
@@ -23,8 +29,6 @@ from curbline.sources.workspace import materialize
 _FOLDS = 2
 _HASHED_FEATURES = 2**18
 _SMOOTHING = 0.5
-# Lengths and distances beyond this are all just "many".
-_MANY = 6
 
 
 def one_line_examples(rows: DataFrame, street: str, locality: str) -> DataFrame:
@@ -47,18 +51,14 @@ def _gaps(texts: DataFrame) -> DataFrame:
     """The texts once per ``gap``, the number of tokens ahead of it, with its ``features``."""
     gap, count = F.col("gap"), F.size("_tokens")
     before, after, last = (F.get("_tokens", at) for at in (gap - 1, gap, count - 1))
-
-    def few(number: Column) -> Column:
-        return F.least(number, F.lit(_MANY))
-
-    remaining = few(count - gap)
+    remaining = count - gap
     clues = [
         [before],
         [after],
         [before, remaining],
         [after, remaining],
         [last, remaining],
-        [few(F.length(before)), few(F.length(after)), few(gap)],
+        [F.length(before), F.length(after), gap],
     ]
     hashed = F.array(*[F.hash(F.lit(kind), *parts) for kind, parts in enumerate(clues)])
     gaps = (
@@ -90,12 +90,11 @@ class BoundaryModel:
     @classmethod
     def load(cls, path: str) -> BoundaryModel:
         """A saved model."""
-        return cls(NaiveBayesModel.load(path))
+        return cls(load_classifier(NaiveBayesModel, path))
 
     def save(self, path: str) -> None:
-        """Write the classifier, if there was anything to learn."""
-        if self.classifier is not None:
-            self.classifier.save(path)
+        """Write the model to a new folder, also if it has no classifier."""
+        save_classifier(self.classifier, path)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Each distinct row with the ``predicted_tokens`` of the street in its ``address_text``."""

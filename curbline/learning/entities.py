@@ -1,9 +1,9 @@
 """Giving all raw address texts that mean one place the same id.
 
-Texts with equal parts are one *form*. Forms that differ in a single part share a block, whose most
-trusted form leads it. The matcher scores each form against the leaders of its blocks, the form
-follows the best that matches, and a chain of followers is one place. Since a form follows only one
-other, a vague text cannot weld two places together, and the work stays linear in the forms.
+Texts with equal parts are one *form*. Forms that differ in a single part, or by one typo, share
+a block, whose most trusted form leads it. The matcher scores each form against the leaders of its
+blocks, the form follows the best that matches, and a chain of followers is one place. Since a form
+follows only one other, a vague text cannot weld two places together, and the work stays linear.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from curbline.functions.rules import looked_up
 from curbline.functions.text import clean, digits_of, filled_or_null
 from curbline.learning.address_parts import PARTS, with_parts
 from curbline.learning.matcher import MatchModel, compare_parts, lie_apart
+from curbline.matching.spelling import deletion_variants
 from curbline.operators.columns import compute_once, union_all
 from curbline.operators.graphs import follow_chains
 from curbline.operators.joins import lookup_join
 from curbline.operators.ranking import numbered_in_order
+from curbline.plans.codes import CODE_FIELDS
 from curbline.plans.feeds import RawFeeds
 from curbline.sources.tables import spread
 from curbline.sources.workspace import Measured, materialize, measure
@@ -35,10 +37,8 @@ _READING_ORDER = (
     "pu_from",
     "state",
 )
-# A mistyped word usually keeps this many letters at one of its ends.
-_END_LETTERS = 3
 # With fewer letters a name is a number or a place code, where one changed letter is another place.
-_WORD_LETTERS = 5
+_WORD_LETTERS = 4
 
 
 def address_texts(raw_feeds: RawFeeds) -> DataFrame:
@@ -51,7 +51,7 @@ def address_texts(raw_feeds: RawFeeds) -> DataFrame:
     lines = union_all(
         raw.select(
             one_line(feed.layout.address_fields).alias("address_text"),
-            feed.airport().alias("airport"),
+            CODE_FIELDS[feed.name].airport().alias("airport"),
         )
         for feed, raw in raw_feeds.items()
     )
@@ -69,10 +69,12 @@ def resolve_entities(texts: DataFrame, matcher: MatchModel) -> DataFrame:
         F.col("airport"), {code: " ".join(place) for code, place in AIRPORTS.items()}
     )
     parts = [F.col("parts")[part] for part in PARTS]
+    # A text in which no address is found stands for nothing but itself.
+    unread = F.when(F.col("parts.name") == "", F.col("address_text")).otherwise("")
     parsed = materialize(
         texts.withColumn("meaning", F.coalesce(airport_address, "address_text"))
         .transform(with_parts, "meaning", "parts")
-        .select("address_text", "pickups", "parts", digest(*parts).alias("form"))
+        .select("address_text", "pickups", "parts", digest(*parts, unread).alias("form"))
     )
     complete = (F.col("parts.locality") != "") & (F.col("parts.kind") != "")
     forms = numbered_in_order(
@@ -86,40 +88,52 @@ def resolve_entities(texts: DataFrame, matcher: MatchModel) -> DataFrame:
         F.hex("form").alias("entity_id"),
         F.concat_ws(" ", *map(filled_or_null, parts)).alias("entity_address"),
     )
-    placed_forms = (
-        lookup_join(forms.rows, roots, ["node"])
-        .select("form", F.coalesce("target", "node").alias("node"))
-        .transform(lookup_join, places, ["node"])
-    )
-    placed = lookup_join(parsed, measure(placed_forms), ["form"])
+    rooted = lookup_join(forms.rows, roots, ["node"])
+    rooted = materialize(rooted.select("form", F.coalesce("target", "node").alias("node")))
+    placed = lookup_join(parsed, measure(lookup_join(rooted, places, ["node"])), ["form"])
     return placed.select("address_text", "pickups", "entity_id", "entity_address")
 
 
-def _block_keys() -> Column:
-    """Keys that forms share if they differ only in locality, type, direction or a typo.
+def _block_members(forms: DataFrame) -> DataFrame:
+    """Each ``node`` in each ``block`` of forms that differ only in a few parts or by one typo.
 
-    The house number is part of every key, and so are the digits in a street's name.
+    The house number is part of every block, and so are the digits in a name.
     """
-    house, direction, name, kind, locality = (F.col("parts")[part] for part in PARTS)
-
-    def either_end(word: Column) -> list[Column]:
-        is_code = ~word.rlike(f"[A-Z]{{{_WORD_LETTERS}}}")
-        ends = (F.substring(word, start, _END_LETTERS) for start in (1, -_END_LETTERS))
-        return [F.when(is_code, word).otherwise(end) for end in ends]
-
-    blocks = [
+    house, direction, name, kind, tail, locality, state = (F.col("parts")[part] for part in PARTS)
+    alike = [
         [name, locality],
         [direction, name, locality],
+        [direction, name, locality, tail, state],
         [direction, name, kind],
-        *[[direction, name, kind, end] for end in either_end(locality)],
-        *[[direction, digits_of(name), end, kind, locality] for end in either_end(name)],
     ]
-    return F.array(*[F.xxhash64(F.lit(no), house, *block) for no, block in enumerate(blocks)])
+    keys = F.array(*[F.xxhash64(F.lit(no), house, *block) for no, block in enumerate(alike)])
+    typos = _typo_keys(forms.select(F.explode(F.array(name, locality)).alias("word")))
+
+    def mistyped(part: str, *others: Column) -> DataFrame:
+        words = forms.withColumn("word", F.col("parts")[part])
+        block = F.xxhash64(F.lit(part), "typo", house, direction, kind, *others)
+        return lookup_join(words, typos, ["word"], "inner").select("node", block.alias("block"))
+
+    whole = forms.select("node", F.explode(keys).alias("block"))
+    return union_all([whole, mistyped("name", locality), mistyped("locality", name)])
+
+
+def _typo_keys(words: DataFrame) -> Measured:
+    """Each ``word`` with the keys ``typo`` that it shares with all words one edit or swap away."""
+    words = materialize(
+        words.where(F.col("word").rlike(f"[A-Z]{{{_WORD_LETTERS}}}"))
+        .distinct()
+        .withColumns({"id": F.xxhash64("word"), "digits": F.xxhash64(digits_of("word"))})
+    )
+    typo = F.xxhash64("digits", "variant").alias("typo")
+    keys = materialize(deletion_variants(words, "word").select("id", typo).distinct())
+    shared = keys.groupBy("typo").count().where(F.col("count") > 1)
+    return measure(keys.join(shared, "typo").join(words, "id").select("word", "typo"))
 
 
 def _followed_leaders(forms: Measured, matcher: MatchModel) -> DataFrame:
     """Links ``(node, target)``. A lower node is a more trusted form, so links cannot loop."""
-    members = forms.rows.select("node", F.explode(_block_keys()).alias("block"))
+    members = materialize(_block_members(forms.rows))
     leaders = (
         members.groupBy("block")
         .agg(F.min("node").alias("target"), F.count("*").alias("members"))
@@ -133,7 +147,8 @@ def _followed_leaders(forms: Measured, matcher: MatchModel) -> DataFrame:
     )
     own = forms.select("node", "parts")
     theirs = forms.select(F.col("node").alias("target"), F.col("parts").alias("leader"))
-    candidates = lookup_join(lookup_join(spread(led), own, ["node"]), theirs, ["target"])
+    candidates = lookup_join(spread(led), own, ["node"], keys_from=led)
+    candidates = lookup_join(candidates, theirs, ["target"], keys_from=led)
     # Checked pairs hardly ever show one house and street in two towns, so that is not learned.
     plausible = candidates.where(~lie_apart(F.col("parts"), F.col("leader")))
     scored = matcher.predict(compare_parts(plausible, "parts", "leader"))

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from curbline.functions.text import digits_of, jaccard, trigrams
 from curbline.learning.address_parts import PARTS, with_parts
-from curbline.learning.validation import held_out_predictions, share_where, write_report
+from curbline.learning.validation import (
+    held_out_predictions,
+    load_classifier,
+    save_classifier,
+    share_where,
+    write_report,
+)
 from curbline.sources.tables import spread
 from curbline.sources.workspace import materialize, measure
 
@@ -23,8 +29,6 @@ MATCH_SCORE = 0.5
 
 _FOLDS = 2
 _TYPO_EDITS = 2
-# Anything longer is a note rather than a name, and only counts as close to itself.
-_LONGEST_NAME = 100
 _REGULARIZATION = 0.001
 _MAX_ITERATIONS = 25
 _TOLERANCE = 1e-4
@@ -32,8 +36,7 @@ _TOLERANCE = 1e-4
 
 def _within_a_typo(first: Column, second: Column) -> Column:
     same_digits = digits_of(first) == digits_of(second)
-    close = same_digits & (F.levenshtein(first, second, _TYPO_EDITS) >= 0)
-    return F.when(F.length(first) <= _LONGEST_NAME, close).otherwise(first == second)
+    return same_digits & (F.levenshtein(first, second, _TYPO_EDITS) >= 0)
 
 
 def _conflict(a: Column, b: Column, part: str) -> Column:
@@ -41,9 +44,11 @@ def _conflict(a: Column, b: Column, part: str) -> Column:
 
 
 def lie_apart(a: Column, b: Column) -> Column:
-    """Whether two structs of address parts name different towns or different sides of town."""
-    other_town = _conflict(a, b, "locality") & ~_within_a_typo(a["locality"], b["locality"])
-    return other_town | _conflict(a, b, "direction")
+    """Whether two structs of address parts differ in state, town, side of town or street."""
+    apart = _conflict(a, b, "state") | _conflict(a, b, "direction")
+    for part in ("locality", "name", "tail"):
+        apart |= _conflict(a, b, part) & ~_within_a_typo(a[part], b[part])
+    return apart
 
 
 def compare_parts(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -101,12 +106,11 @@ class MatchModel:
     @classmethod
     def load(cls, path: str) -> MatchModel:
         """A saved model."""
-        return cls(LogisticRegressionModel.load(path))
+        return cls(load_classifier(LogisticRegressionModel, path))
 
     def save(self, path: str) -> None:
-        """Write the classifier, if there was anything to learn."""
-        if self.classifier is not None:
-            self.classifier.save(path)
+        """Write the model to a new folder, also if it has no classifier."""
+        save_classifier(self.classifier, path)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add to compared pairs a ``score`` from 0 to 1, and the verdict ``predicted`` from it."""

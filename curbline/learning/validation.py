@@ -1,4 +1,4 @@
-"""Judging a model on examples that it was not trained on."""
+"""Saving a model, and judging it on examples that it was not trained on."""
 
 from __future__ import annotations
 
@@ -6,11 +6,15 @@ import logging
 from collections.abc import Callable
 from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import MLReadable, MLWritable
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.groups import bucket_of
 from curbline.operators.columns import union_all
+from curbline.sources import folders
+
+_UNTRAINED_MARKER = "untrained"
 
 _log = logging.getLogger(__name__)
 
@@ -22,6 +26,21 @@ class Model(Protocol):
         """The examples with the model's predictions."""
 
 
+def save_classifier(classifier: MLWritable | None, path: str) -> None:
+    """Write a classifier to a new folder, or note there that the examples allowed none."""
+    if classifier is None:
+        spark = SparkSession.active()
+        folders.touch(spark, f"{folders.create_new(spark, path)}/{_UNTRAINED_MARKER}")
+    else:
+        classifier.save(path)
+
+
+def load_classifier[Classifier: MLReadable](kind: type[Classifier], path: str) -> Classifier | None:
+    """What :func:`save_classifier` wrote."""
+    untrained = folders.exists(SparkSession.active(), f"{path}/{_UNTRAINED_MARKER}")
+    return None if untrained else kind.load(path)
+
+
 def held_out_predictions(
     examples: DataFrame, key: str, folds: int, train: Callable[[DataFrame], Model]
 ) -> DataFrame:

@@ -112,20 +112,22 @@ def _single_edit_links(streets: DataFrame) -> DataFrame:
     agreeing = Window.partitionBy("family", "variant").orderBy("position")
     whole_street = F.first(F.when(F.col("position") == 0, F.col("id"))).over(agreeing)
     first_at_position = F.min("id").over(agreeing.rangeBetween(0, 0))
-    return _variants(streets).select(
+    family = F.xxhash64("city", F.substring("street", 1, 1), digits_of("street")).alias("family")
+    return deletion_variants(streets.select("id", "street", family), "street").select(
         F.col("id").alias("a"), F.coalesce(whole_street, first_at_position).alias("b")
     )
 
 
-def _variants(streets: DataFrame) -> DataFrame:
-    """Per street and ``position``, a hash of the street without that character; at 0, of all.
+def deletion_variants(texts: DataFrame, column: str) -> DataFrame:
+    """Per ``id`` and ``position``, a hash of its text without that character; at 0, of all.
 
+    Texts that are one edit or one swap apart share such a ``variant``. Other columns are kept.
     A text hashes to the XOR of one hash per character and place. Leaving a character out moves
     the later ones up a place, so one running XOR gives all variants, in time linear in the text.
     """
     position = F.col("position")
-    family = F.xxhash64("city", F.substring("street", 1, 1), digits_of("street")).alias("family")
-    characters = F.array_prepend(F.split("street", ""), "")
+    kept = texts.drop(column).columns
+    characters = F.array_prepend(F.split(column, ""), "")
     hashes = {
         name: F.when(position > 0, F.xxhash64(position - shift, "character"))
         for name, shift in (("in_place", 0), ("moved_up", 1))
@@ -136,10 +138,10 @@ def _variants(streets: DataFrame) -> DataFrame:
     after = F.bit_xor("moved_up").over(whole).bitwiseXOR(F.bit_xor("moved_up").over(so_far))
     variant = F.coalesce(before.bitwiseXOR(after), F.bit_xor("in_place").over(whole))
     return (
-        spread_by(streets.select("id", "street", family), "id")
-        .select("id", "family", F.posexplode(characters).alias("position", "character"))
+        spread_by(texts, "id")
+        .select(*kept, F.posexplode(characters).alias("position", "character"))
         .withColumns(hashes)
-        .select("id", "family", "position", variant.alias("variant"))
+        .select(*kept, "position", variant.alias("variant"))
     )
 
 

@@ -54,6 +54,10 @@ AIRPORT_KEYWORDS = {
     "HPN": "HPN",
 }
 
+# The same as whole words, and the phrases that stand for one of those words.
+AIRPORT_WORDS = {"JFK": "JFK", "LGA": "LGA", "NWK": "EWR", "EWR": "EWR", "HPN": "HPN"}
+AIRPORT_PHRASES = {"LA GUARDIA": "LGA"}
+
 # How the city-state feed names an airport: in place of the city and state.
 AIRPORT_CODES = {
     "LAG": "LGA",

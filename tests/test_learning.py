@@ -4,17 +4,20 @@ import json
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from string import ascii_uppercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbline.learning import queries
 from curbline.learning.address_parts import with_parts
 from curbline.learning.boundaries import BoundaryModel, one_line_examples
 from curbline.learning.cities import CityModel
+from curbline.learning.forecast import Period, forecast_hours
 from curbline.learning.matcher import MatchModel, compare_texts
+from curbline.sources.tables import read_table
 from tests.support import assert_same_rows, data_folder, run_sql
 
 
@@ -157,17 +160,40 @@ def test_models_answer_for_every_row_of_poor_data(spark, awkward_dir, tmp_path,
 
 def test_address_parts(spark):
     cases = {
-        "oak gym 24  76 10 Ave Kelby, BK": ("76", "", "10TH", "AVE", "BROOKLYN"),
-        '4-03 B West Sixth Street. "side door" NYC': ("403", "W", "6TH", "ST", "MANHATTAN"),
-        "Deli se Old Mill Highway #2 Port Elm, NJ.": ("", "", "OLD MILL", "HWY", "PORT ELM"),
-        "12A OAK PL AT 51ST ST RYE WE": ("12", "", "OAK", "PL", "RYE"),
-        "1 AVE BRONX NY": ("", "", "1ST", "AVE", "BRONX"),
-        "9 Avenue Q NYC": ("9", "", "Q", "AVE", "MANHATTAN"),
-        "195 Bowery New York": ("195", "", "BOWERY", "", "MANHATTAN"),
-        None: ("", "", "", "", ""),
+        "oak gym 24  76 10 Ave Kelby, BK": "76||10TH|AVE||BROOKLYN|NY",
+        '4-03 B West Sixth Street. "side door" NYC': "403|W|6TH|ST||MANHATTAN|NY",
+        "Deli se Old Mill Highway #2 Port Elm, NJ.": "||OLD MILL|HWY||PORT ELM|NJ",
+        "12A OAK PL AT 51ST ST RYE WE": "12||OAK|PL||RYE|NY",
+        "1 AVE BRONX NY": "||1ST|AVE||BRONX|NY",
+        "9 Avenue Q NYC": "9||Q|AVE||MANHATTAN|NY",
+        "195 Bowery New York": "195||BOWERY|||MANHATTAN|NY",
+        "1 Martin Luther King Blvd NYC": "1||MARTIN LUTHER KING|BLVD||MANHATTAN|NY",
+        "1 Martin Van Buren NYC": "1||MARTIN||VAN BUREN|MANHATTAN|NY",
+        "8 Oak St West New York NJ": "8||OAK|ST||W NEW YORK|NJ",
+        None: "||||||",
     }
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
-    assert dict(with_parts(texts, "text", "parts").collect()) == cases
+    parsed = with_parts(texts, "text", "parts").collect()
+    assert {text: "|".join(parts) for text, parts in parsed} == cases
+
+
+def test_a_typo_is_judged_alike_in_both_orders_at_any_length(spark):
+    short, long = (f"1 OAK ST {'Q' * length}" for length in (100, 101))
+    pairs = [(short, long), (long, short), ("1 OAK ST QQQQ", "1 OAK ST QQQQQ")]
+    compared = compare_texts(spark.createDataFrame(pairs, "text_a string, text_b string"))
+    assert compared.select("features").distinct().count() == 1
+
+
+def test_models_without_a_classifier_are_saved_and_load(spark, tmp_path):
+    folder = data_folder(
+        tmp_path,
+        reviewed_pairs=[(1, "1 OAK ST", "1 OAK ST", True)],
+        pickups_citystate=[("A_1.csv", None, None, None, "OAK", "M")],
+    )
+    queries.learn_address_match(spark, folder, f"{tmp_path}/match")
+    queries.learn_street_boundary(spark, folder, f"{tmp_path}/gap")
+    assert MatchModel.load(f"{tmp_path}/match/model") == MatchModel(None)
+    assert BoundaryModel.load(f"{tmp_path}/gap/model") == BoundaryModel(None)
 
 
 def test_entities_join_spellings_and_keep_places_apart(spark, sample, tmp_path):
@@ -177,6 +203,7 @@ def test_entities_join_spellings_and_keep_places_apart(spark, sample, tmp_path):
             "5 THORNBURY AVE. NEW YORK",
             "5 THORNBURY AV M",
             "5 THORNBRY AV M",
+            "5 THORNBURX AVE NYC",
             "DINER 5 THORNBURY AVENUE, NY",  # names no town, so it joins the busier one
         },
         {"5 THORNBURY AVE BX", "5 THORNBURY AVE BRONX NY"},
@@ -187,15 +214,31 @@ def test_entities_join_spellings_and_keep_places_apart(spark, sample, tmp_path):
         {"JFK TERMINAL 4", "JFK"},
         {"DPK12 DOOR 2"},
         {"RPK12 DOOR 2"},
+        {"5 THOMPSON AVE NYC"},
+        {"104 DEWRICK RD BX"},
+        {"390 TELGA ST BK"},
+        {"EWR TERMINAL B"},
+        {"LGA DOOR 2", "LA GUARDIA"},
+        {"1 MARTIN LUTHER KING BLVD NYC"},
+        {"1 MARTIN VAN BUREN ST NYC"},
+        {"2 MARTIN LUTHER KING NYC"},
+        {"2 MARTIN VAN BUREN NYC"},
+        {"8 OAK ST NYC"},
+        {"8 OAK ST WEST NEW YORK NJ"},
+        {"8 OAK ST GREENWICH CT"},
+        {"8 OAK ST GREENWICH NY"},
+        {"---"},
+        {"?"},
     ]
     delivery = ("A_1.csv", None, None, None)
     citystate = [("5 THORNBURY AV", "M"), ("5 THORNBRY AV", "M"), (" ", "JFK")]
     elsewhere = {" ".join(row).strip() for row in citystate} | {"5 THORNBURY AVE BRONX NY"}
+    typed = [*(set.union(*places) - elsewhere), *["5 THOMPSON AVE NYC"] * 20]
     folder = data_folder(
         tmp_path,
         pickups_fielded=[(*delivery, "NY", "Bronx", "5", "THORNBURY AVE")],
         pickups_citystate=[(*delivery, *row) for row in citystate],
-        pickups_freetext=[(*delivery, text.title()) for text in set.union(*places) - elsewhere],
+        pickups_freetext=[(*delivery, text.title()) for text in typed],
         reviewed_pairs=run_sql("FROM reviewed_pairs", sample)[1],
     )
     found = defaultdict(set)
@@ -248,6 +291,30 @@ def test_forecast_does_not_expect_a_one_off_surge_again(spark, tmp_path):
         assert row.predicted_pickups == pytest.approx(2 * (row.pickup_hour.hour == 8), abs=0.6)
 
 
+def test_forecast_holds_on_short_histories_and_grows_with_volume(spark, data_root, tmp_path):
+    def forecast(name, records, first):
+        horizon = Period(date(2024, 1, 18), date(2024, 1, 31))
+        training = Period(first, date(2024, 1, 17))
+        rows = forecast_hours(records, training, horizon, 3.0, str(tmp_path / name))
+        report = report_in(tmp_path / name)
+        assert report["forecast_rmse"] < report["baseline_rmse"]
+        return dict(rows.groupBy("source").avg("predicted_pickups").collect())
+
+    def times(copies):
+        return large.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+
+    large = read_table(spark, str(data_root / "sf0.1"), "pickup_archive")
+    small = read_table(spark, str(data_root / "sf0.01"), "pickup_archive")
+    forecast("twelve days", large, date(2024, 1, 6))
+    doubled, twentyfold = (forecast(f"week {n}", times(n), date(2024, 1, 11)) for n in (2, 20))
+    assert sum(twentyfold.values()) == pytest.approx(10 * sum(doubled.values()), rel=0.05)
+
+    hour = F.expr("TIMESTAMP_NTZ '2024-01-11' + id % 504 * INTERVAL 1 HOUR").alias("datetime")
+    newcomer = spark.range(50_400).select(hour, F.lit("New").alias("source"))
+    joined = small.unionByName(newcomer, allowMissingColumns=True)
+    assert forecast("newcomer", joined, date(2023, 8, 1))["New"] == pytest.approx(100, rel=0.05)
+
+
 def test_addresses_lie_nearest_their_own_clusters_mean(spark, sample, tmp_path):
     sql = """
         SELECT street_address, city, count(*), list(hour(datetime)) FROM pickup_archive
