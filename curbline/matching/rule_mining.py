@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from curbline.functions.groups import digest
 from curbline.functions.text import after_last_space, before_last_space, is_filled
 from curbline.operators.joins import lookup_join
-from curbline.operators.ranking import top_per_group
 from curbline.sources.workspace import Measured, materialize, measure
 
+# An ending with more contexts would have too many pairs of them. Only the plan depends on this.
+_RARE_CONTEXTS = 12
+
 
 def ending_rules(records: DataFrame, min_contexts: int) -> DataFrame:
     """Pairs of last words that close the same stem in the same city, such as AV and AVE.
@@ -18,32 +20,28 @@ def ending_rules(records: DataFrame, min_contexts: int) -> DataFrame:
     A city and stem is a *context*. For each pair sharing at least ``min_contexts``, the ending
     with fewer contexts is the ``find_text`` and the other its ``new_text``.
 
-    A context with very many endings must not pair them all up. Two endings that share
-    ``min_contexts`` also share one outside each one's ``min_contexts - 1`` most crowded, so only
-    the remaining contexts propose pairs. The crowded ones are then looked up pair by pair, which
-    keeps the counts exact.
+    A context with very many endings must not pair them all up. Nearly all endings are rare, and
+    those meet only where they share two contexts at once. The few common ones are counted
+    directly against whatever else closes their contexts. Both ways are exact.
     """
     uses = materialize(_ending_uses(records))
     crowds = uses.groupBy("context").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    shared = measure(lookup_join(uses, measure(crowds), ["context"], "inner"))
-    endings = _frequent_endings(uses, shared.rows, min_contexts)
-    pairs = _proposed_pairs(shared, endings)
-
-    def closes(role: str) -> Measured:
-        return shared.select(
-            "context", F.col("ending").alias(f"{role}_text"), F.lit(True).alias(f"has_{role}")
-        )
-
-    return (
-        pairs.withColumn("context", F.explode_outer("crowded"))
-        .transform(lookup_join, closes("find"), ["context", "find_text"])
-        .transform(lookup_join, closes("new"), ["context", "new_text"])
-        .groupBy("find_text", "new_text", "frequency", "proposals")
-        .agg(F.count_if(F.col("has_find") & F.col("has_new")).alias("crowded"))
-        .withColumn("shared_contexts", F.col("proposals") + F.col("crowded"))
-        .where(F.col("shared_contexts") >= min_contexts)
-        .withColumn("confidence", F.col("shared_contexts") / F.col("frequency"))
-        .select("find_text", "new_text", "shared_contexts", "confidence")
+    frequencies = uses.groupBy("ending").agg(F.count("*").alias("frequency"))
+    frequent = measure(frequencies.where(F.col("frequency") >= min_contexts))
+    shared = measure(
+        lookup_join(uses, measure(crowds), ["context"], "inner")
+        .transform(lookup_join, frequent, ["ending"], "inner", keys_from=uses)
+        .select("context", "crowd", F.struct("ending", "frequency").alias("word"))
+    )
+    is_rare = F.col("word.frequency") <= _RARE_CONTEXTS
+    pairs = _pairs_with_common(shared.rows, shared.where(~is_rare)).unionByName(
+        _pairs_of_rare(shared.rows.where(is_rare), min_contexts)
+    )
+    return pairs.where(F.col("shared_contexts") >= min_contexts).select(
+        F.col("find.ending").alias("find_text"),
+        F.col("new.ending").alias("new_text"),
+        "shared_contexts",
+        (F.col("shared_contexts") / F.col("find.frequency")).alias("confidence"),
     )
 
 
@@ -57,43 +55,46 @@ def _ending_uses(records: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_endings(uses: DataFrame, shared: DataFrame, min_contexts: int) -> Measured:
-    """The endings with enough contexts: their ``frequency`` and their most ``crowded`` contexts."""
-    by_crowd = [F.desc("crowd"), "context"]
-    crowded = (
-        top_per_group(shared, ["ending"], by_crowd, min_contexts, rank="rank")
-        .groupBy("ending")
-        .agg(
-            F.collect_list(F.when(F.col("rank") < min_contexts, F.col("context"))).alias("crowded"),
-            F.count("*").alias("found"),
-        )
-        .where(F.col("found") == min_contexts)
-    )
-    frequencies = uses.groupBy("ending").agg(F.count("*").alias("frequency"))
-    return measure(crowded.drop("found").join(frequencies, "ending"))
+def _precedence(role: str) -> Column:
+    return F.struct((-F.col(f"{role}.frequency")).alias("rarity"), F.col(f"{role}.ending"))
 
 
-def _proposed_pairs(shared: Measured, endings: Measured) -> DataFrame:
-    """Pairs that meet outside their crowded contexts: how often, and which are left to look up."""
-    proposers = measure(
-        lookup_join(shared.rows, endings, ["ending"], "inner")
-        .where(~F.array_contains("crowded", F.col("context")))
-        .select("context", F.struct("ending", "frequency", "crowded").alias("word"))
+def _pairs_with_common(uses: DataFrame, common: Measured) -> DataFrame:
+    """The ``shared_contexts`` of each common ending, as ``new``, with each one that it outranks."""
+    commoner = common.select("context", F.col("word").alias("new"))
+    return (
+        lookup_join(uses.withColumnRenamed("word", "find"), commoner, ["context"], "inner")
+        .where(_precedence("new") < _precedence("find"))
+        .groupBy("find", "new")
+        .agg(F.count("*").alias("shared_contexts"))
     )
 
-    def precedence(role: str) -> Column:
-        return F.struct((-F.col(f"{role}.frequency")).alias("rarity"), F.col(f"{role}.ending"))
 
-    rarer = proposers.rows.withColumnRenamed("word", "find")
-    commoner = proposers.select("context", F.col("word").alias("new"))
+def _pairs_of_rare(uses: DataFrame, min_contexts: int) -> DataFrame:
+    """The ``shared_contexts`` of those pairs of rare endings that may have enough.
+
+    Of the contexts that two endings share, the two least crowded have ``min_contexts - 2`` more
+    crowded ones after them. So an ending can spare its most crowded ones, and is listed under each
+    two of the rest.
+    """
+    together = min(min_contexts, 2)
+    by_crowd = F.sort_array(F.collect_list(F.struct("crowd", "context")))["context"]
+    usable = F.size("contexts") - (min_contexts - together)
+    keyed = (
+        uses.groupBy("word")
+        .agg(by_crowd.alias("contexts"))
+        .where(F.size("contexts") >= min_contexts)
+        .select("*", F.posexplode(F.slice("contexts", 1, usable)).alias("place", "key"))
+    )
+    if together == 2:
+        keyed = keyed.withColumn("other", F.explode(F.slice("contexts", 1, F.col("place"))))
+        keyed = keyed.withColumn("key", F.xxhash64("key", "other"))
+    listed = measure(keyed.select("key", "word", "contexts"))
+    commoner = listed.select("key", F.col("word").alias("new"), F.col("contexts").alias("theirs"))
+    both = F.size(F.array_intersect("contexts", "theirs")).cast("long")
     return (
-        lookup_join(rarer, commoner, ["context"], "inner")
-        .where(precedence("new") < precedence("find"))
-        .groupBy(
-            F.col("find.ending").alias("find_text"),
-            F.col("new.ending").alias("new_text"),
-            F.col("find.frequency").alias("frequency"),
-            F.array_union("find.crowded", "new.crowded").alias("crowded"),
-        )
-        .agg(F.count("*").alias("proposals"))
+        lookup_join(listed.rows.withColumnRenamed("word", "find"), commoner, ["key"], "inner")
+        .where(_precedence("new") < _precedence("find"))
+        .select("find", "new", both.alias("shared_contexts"))
+        .distinct()
     )

@@ -3,26 +3,34 @@
 Similarity is the Jaccard index of two texts' sets of trigrams, and only texts with the same digits
 are compared. With each text's trigrams ordered from rare to common, two similar texts must share
 one of their first few (prefix filtering: Xiao, Wang, Lin and Yu, 2008). So texts meet only on
-rare trigrams, and none that has a partner goes without. Where many texts share even those, a
-128-bit digest of each text's trigrams dismisses nearly all meetings inside the join, before they
-become rows (bitmap filtering: Sandes, Teodoro and Melo, 2020).
+rare trigrams, and a 128-bit digest of each text's trigrams dismisses nearly all meetings inside the
+join, before they become rows (bitmap filtering: Sandes, Teodoro and Melo, 2020). That is exact.
+
+In a very large family, such as one address with all kinds of notes, even the rarest trigrams are
+crowded. Those texts meet in MinHash bands instead, whose buckets are subdivided until they are
+small (LSH Forest: Bawa, Condie and Ganesan, 2005). That may miss a partner, but the work is linear.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.text import alphanumeric_words, digits_of, jaccard, trigrams
-from curbline.operators.columns import compute_once
+from curbline.operators.columns import compute_once, union_all
 from curbline.operators.joins import lookup_join
 from curbline.operators.ranking import numbered_in_order
-from curbline.sources.tables import spread
+from curbline.sources.tables import spread, spread_by
 from curbline.sources.workspace import Measured, materialize, measure
 
 _BITMAPS = ("low_bits", "high_bits")
 _POSTING = ("rank", "size", "remaining", *_BITMAPS)
 _STRETCH_BITS = 20
+# A key is crowded if more texts than this look for a partner in it.
+_CROWD = 64
+_BANDS = 12
+# The MinHash values that each subdivision adds to a bucket's key.
+_SUBDIVISIONS = (2, 2, 2, 4, 8, 16, 32)
 # Keeps the filters from discarding a pair that lies exactly on the threshold.
 _ROUNDING_SLACK = 1e-9
 
@@ -32,16 +40,17 @@ def similar_texts(rows: DataFrame, column: str, threshold: float) -> DataFrame:
 
     Texts rank by pickups, then alphabetically. On each of its rare trigrams a text first tries
     just two others, which settles the many variants of a busy address without comparing them all
-    with one another. Only texts that this leaves without a partner try the rest.
+    with one another. Only texts that this leaves without a partner try the rest, and a key that
+    many of them share is subdivided, never cut short.
     """
     by_rank = [F.desc("pickups"), "address_text"]
     texts = numbered_in_order(_text_counts(rows, column), by_rank, "rank")
     postings = measure(_rare_trigrams(texts.rows, threshold))
     settled = measure(_best_partners(_likeliest_meetings(postings.rows), texts, threshold))
 
-    unsettled = lookup_join(postings.rows, settled.select("rank"), ["rank"], "left_anti")
-    others = postings.select("key", F.struct(*_POSTING).alias("other"))
-    the_rest = _best_partners(lookup_join(unsettled, others, ["key"], "inner"), texts, threshold)
+    found = settled.select("rank", F.lit(False).alias("seeking"))
+    marked = lookup_join(postings.rows, found, ["rank"]).fillna(True, ["seeking"])
+    the_rest = _best_partners(_remaining_meetings(marked, texts), texts, threshold)
     return texts.rows.join(settled.rows.unionByName(the_rest), "rank", "left").drop("rank")
 
 
@@ -97,6 +106,53 @@ def _likeliest_meetings(postings: DataFrame) -> DataFrame:
     return postings.withColumn("other", others).withColumn("other", F.explode("other"))
 
 
+def _remaining_meetings(postings: DataFrame, texts: Measured) -> DataFrame:
+    """Each ``seeking`` posting with all ``other`` ones of its key, once no key is crowded."""
+    roomy, crowded = _by_crowding(postings)
+    if crowded is not None:
+        crowded = (
+            crowded.select("rank", "size", F.col("size").alias("remaining"), *_BITMAPS, "seeking")
+            .distinct()
+            .join(texts.rows.select("rank", "address_text"), "rank")
+            .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+            .withColumn("key", F.xxhash64(digits_of("address_text"), "band"))
+        )
+    buckets = [roomy]
+    for hashes in _SUBDIVISIONS:
+        if crowded is None:
+            break
+        divided = spread_by(crowded, "rank").withColumn("key", _subdivided_key(hashes))
+        roomy, crowded = _by_crowding(divided)
+        buckets.append(roomy)
+    # What is still crowded by now is so alike that it stays together.
+    buckets += [] if crowded is None else [crowded]
+    members = measure(union_all(each.select("key", "seeking", *_POSTING) for each in buckets))
+    others = members.select("key", F.struct(*_POSTING).alias("other"))
+    return lookup_join(members.rows.where("seeking"), others, ["key"], "inner")
+
+
+def _by_crowding(postings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The postings of the keys in which few texts seek a partner, and of any in which many do."""
+    postings = materialize(postings)
+    seekers = postings.groupBy("key").agg(F.count_if("seeking").alias("seekers"))
+    crowds = measure(seekers.where(F.col("seekers") > _CROWD))
+    if not crowds.count:
+        return postings, None
+    return tuple(lookup_join(postings, crowds, ["key"], how) for how in ("left_anti", "left_semi"))
+
+
+def _subdivided_key(hashes: int) -> Column:
+    """The key with further MinHash values. It seeds them, so no two buckets divide alike."""
+
+    def extended(grams: Column) -> Column:
+        def min_hash(number: Column) -> Column:
+            return F.array_min(F.transform(grams, lambda gram: F.xxhash64("key", number, gram)))
+
+        return F.xxhash64("key", F.transform(F.sequence(F.lit(1), F.lit(hashes)), min_hash))
+
+    return F.transform(F.array(trigrams("address_text")), extended)[0]
+
+
 def _candidates(meetings: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(rank, partner)`` that could share enough trigrams, judging by their postings."""
     sizes = F.col("size") + F.col("other.size")
@@ -119,7 +175,7 @@ def _best_partners(meetings: DataFrame, texts: Measured, threshold: float) -> Da
     )
     return (
         lookup_join(candidates, own, ["rank"])
-        .transform(lookup_join, other, ["partner"])
+        .transform(lookup_join, other, ["partner"], keys_from=candidates)
         .withColumn("similarity", jaccard(trigrams("address_text"), trigrams("similar_text")))
         .transform(compute_once, "similarity")
         .where(F.col("similarity") >= threshold)

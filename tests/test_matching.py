@@ -2,13 +2,15 @@
 
 import random
 from collections import defaultdict
-from itertools import product
+from itertools import combinations, product
 from string import ascii_uppercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbline.catalog import expected_sql
-from curbline.matching import geocoding, queries
+from curbline.matching import geocoding, queries, rule_mining, similarity
+from curbline.records import STANDARD_SCHEMA
 from curbline.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, data_folder, run_sql
 
@@ -33,6 +35,24 @@ def assert_all_partners_found(spark, data_dir):
     assert any(row.similar_text for row in found)
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """Collects how many rows each of a module's inner joins produces before any filter."""
+
+    def watch(module):
+        join, sizes = module.lookup_join, []
+
+        def counted(rows, lookup, keys, how="left", **options):
+            joined = join(rows, lookup, keys, how, **options)
+            sizes.append(joined.count() if how == "inner" else 0)
+            return joined
+
+        monkeypatch.setattr(module, "lookup_join", counted)
+        return sizes
+
+    return watch
+
+
 def test_similar_texts_in_the_sample(spark, data_root):
     assert_all_partners_found(spark, str(data_root / "sf0.01"))
 
@@ -58,6 +78,30 @@ def test_a_huge_family_of_near_copies_is_never_paired_up(spark, tmp_path):
     assert found.where("similar_text IS NULL").count() == 2
 
 
+def test_a_family_with_varied_notes_takes_linear_work_and_keeps_its_recall(spark, meetings):
+    rng, joined, work = random.Random(3), meetings(similarity), []
+    vocabulary = words(rng, 25, ascii_uppercase, [4, 5, 6])
+    texts = sorted({f"12 OAK ST NYC {' '.join(rng.sample(vocabulary, 5))}" for _ in range(5000)})
+    texts += [f"{text}S" for text in texts[:200]]
+    for family in (texts[::2], texts):
+        rows = spark.createDataFrame([(text,) for text in family], "text string")
+        found = similarity.similar_texts(rows, "text", 0.8).where(F.isnotnull("similar_text"))
+        work.append(sum(joined))
+        joined.clear()
+    assert work[1] < 2.6 * work[0]
+
+    grams = {text: {text[at : at + 3] for at in range(len(text) - 2)} for text in texts}
+    partners = dict(found.select("address_text", "similar_text").collect())
+
+    def qualifies(text, other):
+        shared = len(grams[text] & grams[other]) if other < text else 0
+        return 5 * shared >= 4 * (len(grams[text]) + len(grams[other]) - shared)
+
+    assert all(qualifies(*pair) for pair in partners.items())
+    partnered = [text for text in texts[-500:] if any(qualifies(text, other) for other in texts)]
+    assert sum(text in partners for text in partnered) >= 0.9 * len(partnered) >= 180
+
+
 @pytest.mark.parametrize("name", ["correct_street_spelling", "cluster_street_spellings"])
 def test_no_close_spelling_is_missed(spark, tmp_path, name):
     rng = random.Random(1)
@@ -85,6 +129,32 @@ def test_two_huge_contexts_are_never_paired_up(spark, tmp_path):
     assert queries.suggest_rewrite_rules(spark, folder).collect() == [("E1", "E2", 3, 1.0)]
 
 
+def test_endings_in_three_crowded_contexts_propose_no_pairs_by_one(spark, meetings):
+    joined, work = meetings(rule_mining), []
+    for side in (40, 80):
+        # Like the cells of a Latin square, any two of these endings share one context at most.
+        cells = product(range(side), repeat=2)
+        stems = {f"E{x}-{y}": (f"X{x}", f"Y{y}", (x + y) % side) for x, y in cells}
+        streets = [f"{stem} {ending}" for ending in stems for stem in stems[ending]]
+        records = spark.createDataFrame(archive_of(streets), STANDARD_SCHEMA)
+        assert rule_mining.ending_rules(records, 3).count() == 0
+        work.append(sum(joined))
+        joined.clear()
+    assert work[1] <= 4 * work[0]
+
+
+@pytest.mark.parametrize("min_contexts", [1, 2, 5])
+def test_rule_counts_are_exact_for_any_minimum(spark, min_contexts):
+    rng = random.Random(4)
+    contexts = {f"E{n}": set(rng.sample(range(25), 1 + n % 20)) for n in range(60)}
+    streets = [f"{stem} {ending}" for ending, stems in contexts.items() for stem in stems]
+    ranked = sorted(contexts, key=lambda ending: (-len(contexts[ending]), ending))
+    shared = [(b, a, len(contexts[a] & contexts[b])) for a, b in combinations(ranked, 2)]
+    records = spark.createDataFrame(archive_of(streets), STANDARD_SCHEMA)
+    found = rule_mining.ending_rules(records, min_contexts).drop("confidence")
+    assert_same_rows(found, [rule for rule in shared if rule[2] >= min_contexts])
+
+
 def test_very_long_streets_match_the_same_blocks(spark, awkward_dir):
     archive = read_table(spark, awkward_dir, "pickup_archive")
     register = read_table(spark, awkward_dir, "street_segments")
