@@ -9,6 +9,8 @@ from curbline.functions.text import is_filled
 from curbline.functions.times import minutes, wall_seconds
 from curbline.operators.columns import compute_once
 from curbline.operators.localities import register_city
+from curbline.operators.ranking import ranked_in_order
+from curbline.sources.tables import spread_by
 from curbline.sources.workspace import materialize
 
 # A time slice is this many tolerances long, so about one pickup in five is copied to a neighbour.
@@ -50,11 +52,16 @@ def address_overlap(records: DataFrame) -> DataFrame:
         company_sets.select(F.explode("sources").alias("source"), "addresses")
         .groupBy("source")
         .agg(F.sum("addresses").alias("addresses"))
-        .agg(F.sort_array(F.collect_list(F.struct("source", "addresses"))).alias("companies"))
+        .transform(ranked_in_order, ["source"], "rank")
+        .select("rank", F.struct("source", "addresses").alias("b"))
+    )
+    # Every company lists the ranks below its own, so the pairs arise in as many tasks as needed.
+    partners = spread_by(companies.where(F.col("rank") > 0), "rank").select(
+        "b", F.explode(F.sequence(F.lit(0), F.col("rank") - 1)).alias("rank")
     )
     both = F.col("addresses_both")
     return (
-        _pairs_within(companies, "companies")
+        partners.join(companies.withColumnRenamed("b", "a"), "rank")
         .select(
             F.col("a.source").alias("source_a"),
             F.col("b.source").alias("source_b"),

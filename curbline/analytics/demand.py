@@ -32,14 +32,21 @@ def daily_counts(records: DataFrame) -> DataFrame:
 
 
 def hourly_by_city(records: DataFrame) -> DataFrame:
-    """Pickups, companies and distinct street addresses per wall-clock hour, city and state."""
+    """Pickups, companies and distinct street addresses per wall-clock hour, city and state.
+
+    Counting by address first spares the copy of every row that each distinct count would make.
+    """
+    place = ["pickup_hour", "city", "state"]
     return (
         only_dated(records)
-        .groupBy(hour_start("datetime").alias("pickup_hour"), "city", "state")
+        .withColumn("pickup_hour", hour_start("datetime"))
+        .groupBy(*place, "source", filled_or_null("street_address").alias("address"))
+        .agg(_pickups())
+        .groupBy(*place)
         .agg(
-            _pickups(),
-            F.count_distinct("source").alias("sources"),
-            F.count_distinct(filled_or_null("street_address")).alias("addresses"),
+            F.sum("pickups").alias("pickups"),
+            F.size(F.collect_set("source")).cast("long").alias("sources"),
+            F.count_distinct("address").alias("addresses"),
         )
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import null_safe_join
+from curbline.operators.joins import lookup_join, null_safe_join
 from curbline.sources.workspace import Measured, materialize, measure
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -40,6 +40,23 @@ def numbered_in_order(rows: DataFrame, order: Sequence[Column | str], number: st
     return measure(rows.orderBy(*order).withColumn(number, F.monotonically_increasing_id()))
 
 
+def ranked_in_order(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:
+    """Add a ``rank`` that counts from 0 in steps of 1, without bringing the rows into one task.
+
+    The rows are sorted in ranges, and only the ranges' sizes are summed up in one place.
+    """
+    ranged = materialize(
+        rows.orderBy(*order).withColumns(
+            {"_range": F.spark_partition_id(), rank: F.monotonically_increasing_id()}
+        )
+    )
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min(rank).alias("first"))
+    before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
+    shifts = measure(sizes.select("_range", (before - F.col("first")).alias("_shift")))
+    shifted = lookup_join(ranged, shifts, ["_range"])
+    return shifted.withColumn(rank, F.col(rank) + F.col("_shift")).drop("_range", "_shift")
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, previous: str
 ) -> DataFrame:

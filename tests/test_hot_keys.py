@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbline.operators.graphs import follow_chains, with_component
 from curbline.operators.joins import fits_broadcast, lookup_join
-from curbline.operators.ranking import top_per_group, with_previous
+from curbline.operators.ranking import ranked_in_order, top_per_group, with_previous
 from curbline.sources.workspace import measure
 from tests.support import assert_same_rows
 
@@ -46,6 +46,12 @@ def test_top_per_group(spark, count):
     assert_same_rows(top, [(1, "small", 1), (0, "small", 2), *large])
 
 
+def test_ranks_run_on_across_ranges(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ranked = ranked_in_order(spark.range(500), [F.desc("id")], "rank")
+    assert_same_rows(ranked, [(n, 499 - n) for n in range(500)])
+
+
 def test_previous_rows_are_found_across_ranges(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(1000).withColumn("group", F.when(F.col("id") < 900, "hot").otherwise("rest"))
