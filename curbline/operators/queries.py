@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbline import vocabulary
 from curbline.functions import times
-from curbline.functions.rules import Replace, equals
+from curbline.functions.rules import Replace, all_of, any_of, contains, ends, equals, starts
 from curbline.functions.text import clean
 from curbline.operators import addresses, airports, columns, localities, places, sampling, streets
 from curbline.operators.rewriting import overwrite_where, recode, replace_in_order
@@ -121,18 +121,26 @@ def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive in the five standard columns and their fixed order."""
-    return columns.standard_columns(read_table(spark, data_dir, "pickup_archive"))
+    """The fielded feed, before any rule, cut down to the five standard columns in their order."""
+    return (
+        read_table(spark, data_dir, FIELDED.table)
+        .withColumnRenamed("pu_from", "city")
+        .transform(columns.tag_source)
+        .transform(streets.compose_address, "address", "street")
+        .transform(combine_datetime, times.DOTTED_DATE, times.CLOCK_24H)
+        .transform(columns.standard_columns)
+    )
 
 
 def conditional_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive with each airport's own city and state on the rows at its street address."""
+    """The archive with one name, and the state NY, for each borough however it is written."""
     choices = [
-        (equals(place.street_address), (place.city, place.state))
-        for place in vocabulary.AIRPORTS.values()
+        (any_of(equals("MANHATTAN"), starts("NEW YORK")), ("MANHATTAN", "NY")),
+        (all_of(starts("STATEN"), ends("ISLAND")), ("STATEN ISLAND", "NY")),
+        *[(contains(borough), (borough, "NY")) for borough in ("BRONX", "BROOKLYN", "QUEENS")],
     ]
     archive = read_table(spark, data_dir, "pickup_archive")
-    return overwrite_where(archive, "street_address", ("city", "state"), choices)
+    return overwrite_where(archive, "city", ("city", "state"), choices)
 
 
 # Dates and times

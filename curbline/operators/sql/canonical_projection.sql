@@ -1 +1,3 @@
-SELECT datetime, street_address, city, state, source FROM pickup_archive
+SELECT datetime, concat_ws(' ', address, street) AS street_address, pu_from AS city, state, source
+FROM (${dated_feed_rows})
+WHERE layout = 'fielded'

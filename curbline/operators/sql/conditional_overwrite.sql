@@ -1,8 +1,12 @@
-WITH airports AS (
-    SELECT ${text_code_street} AS street_address, ${text_with_code_localities} AS locality
-    FROM unnest(['LAG', 'JFK', 'NWK', 'BDL', 'WEA', 'TTB', 'MCA', 'NBG']) AS codes(t)
-)
 SELECT
-    datetime, street_address, coalesce(locality[:-4], city) AS city,
-    coalesce(locality[-2:], state) AS state, source
-FROM pickup_archive LEFT JOIN airports USING (street_address)
+    datetime, street_address, coalesce(borough, city) AS city,
+    if(borough IS NULL, state, 'NY') AS state, source
+FROM (
+    SELECT *, CASE
+        WHEN city = 'MANHATTAN' OR city LIKE 'NEW YORK%' THEN 'MANHATTAN'
+        WHEN city LIKE 'STATEN%ISLAND' THEN 'STATEN ISLAND'
+        WHEN city LIKE '%BRONX%' THEN 'BRONX'
+        WHEN city LIKE '%BROOKLYN%' THEN 'BROOKLYN'
+        WHEN city LIKE '%QUEENS%' THEN 'QUEENS' END AS borough
+    FROM pickup_archive
+)

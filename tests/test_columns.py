@@ -3,9 +3,10 @@
 import pytest
 
 from curbline import vocabulary
-from curbline.operators import columns
+from curbline.operators import columns, queries
 from curbline.operators.rewriting import recode, replace_in_order
 from curbline.operators.streets import standardize_words
+from curbline.records import STANDARD_COLUMNS
 from curbline.sources.tables import read_table
 
 
@@ -45,3 +46,10 @@ def test_cleaning_twice_equals_cleaning_once(spark, awkward_dir):
     for step in steps:
         once = step(texts)
         assert step(once).collect() == once.collect() != texts.collect()
+
+
+def test_projection_and_overwrite_change_their_input(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    assert tuple(queries.canonical_projection(spark, folder).columns) == STANDARD_COLUMNS
+    archive = read_table(spark, folder, "pickup_archive")
+    assert queries.conditional_overwrite(spark, folder).exceptAll(archive).count() > 100
