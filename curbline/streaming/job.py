@@ -21,6 +21,8 @@ STATE_ON_DISK = {
 }
 
 _POLL_SECONDS = 0.02
+_NEVER_AGAIN = "36500 days"
+_BETWEEN_BATCHES = "Waiting for next trigger"
 
 
 class StreamJob(ABC):
@@ -56,11 +58,12 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def stop_after_first_batch(self) -> None:
-        """Start, and stop as soon as one batch is committed, whatever the next one is doing."""
-        query = self.start()
+        """Run exactly one batch and stop, leaving the rest of what has arrived to a restart."""
+        query = self.start(every=_NEVER_AGAIN)
         try:
-            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
-                continue
+            while not query.awaitTermination(_POLL_SECONDS):
+                if query.status["message"] == _BETWEEN_BATCHES:
+                    break
         finally:
             query.stop()
 

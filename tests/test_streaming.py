@@ -108,6 +108,16 @@ def test_unloadable_files_are_set_aside_once(spark, tmp_path):
     assert_same_rows(statuses, [(1, "empty"), (2, "unknown_layout")])
 
 
+def test_a_stop_after_the_first_batch_leaves_the_rest_to_the_restart(spark, data_root, tmp_path):
+    path = str(data_root / "sf0.001" / "pickups_citystate.parquet")
+    job = FeedIngest({CITYSTATE: replay_table(spark, path, CITYSTATE.layout.schema)}, str(tmp_path))
+    job.stop_after_first_batch()
+    assert [file.name for file in (tmp_path / "checkpoint" / "offsets").glob("[0-9]*")] == ["0"]
+    assert job.read().count() == 400
+    job.catch_up()
+    assert job.read().count() == 1200
+
+
 def test_a_replay_takes_several_batches_and_changes_no_setting(spark, data_root, tmp_path):
     before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
     path = str(data_root / "sf0.001" / "pickups_freetext.parquet")
