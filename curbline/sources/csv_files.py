@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.csv_text import header_names
+from curbline.functions.groups import is_among
 from curbline.functions.text import without
 from curbline.functions.times import utc_clock
-from curbline.operators.columns import ColumnError, normalize_headers, require_columns
+from curbline.operators.columns import ColumnError, require_columns
 from curbline.operators.joins import lookup_join
-from curbline.records import STANDARD_COLUMNS
-from curbline.sources.layouts import Layout, header_of
-from curbline.sources.tables import spread_by
+from curbline.records import DELIVERY_COLUMNS, STANDARD_COLUMNS
+from curbline.sources.layouts import Layout
+from curbline.sources.tables import decoded
 from curbline.sources.workspace import Measured, measure
 
 # Quotes are doubled as RFC 4180 has it, so a backslash is an ordinary character.
@@ -34,7 +37,8 @@ def read_feed_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """A feed's raw rows from a CSV file, folder or pattern, received when each file was written.
 
     Every field is read as text and bound by its cleaned header name, file by file, so the files
-    may order their columns differently. Raises :class:`ColumnError` if one lacks a column.
+    may order their columns differently and have any others. A quoted field may hold line breaks.
+    Raises :class:`ColumnError` if a file lacks a required column or has it twice.
     """
     headers = _file_headers(spark, path, layout)
     if not headers.count:
@@ -42,45 +46,78 @@ def read_feed_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     if unfit := headers.figures["unfit"]:
         require_columns(unfit["names"], layout.headers, unfit["path"])
 
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    reader = spark.read.options(header=True, **_QUOTING)
-    if headers.figures["alike"]:
-        rows = normalize_headers(reader.csv(path))
-        fields = {field: F.col(header_of(field)) for field in layout.fields}
+    # Spark would bind every file by the first one's header, so read by position instead.
+    slots = [f"_c{position}" for position in range(headers.figures["width"])]
+    origin = [
+        F.col("_metadata.file_path").alias("path"),
+        decoded("_metadata.file_name").alias("file_name"),
+        utc_clock("_metadata.file_modification_time").alias("received_at"),
+    ]
+    rows = _read_csv(spark, path, slots, headers.figures["multi_line"], origin)
+    if names := headers.figures["common_names"]:
+        fields = [F.col(slots[names.index(header)]) for header in layout.headers]
     else:
-        # Spark would bind every file by the first one's header, so read by position instead.
-        slots = [f"_c{position}" for position in range(headers.figures["width"])]
-        scanned = reader.schema(", ".join(f"{slot} string" for slot in slots)).csv(path)
-        rows = lookup_join(
-            scanned.select("*", "_metadata", F.col("_metadata.file_path").alias("path")),
-            headers,
-            ["path"],
-        )
-        fields = {
-            field: F.elt(F.array_position("names", header_of(field)).cast("int"), *slots)
-            for field in layout.fields
-        }
-    named = [value.alias(field) for field, value in fields.items()]
-    received_at = utc_clock("_metadata.file_modification_time")
-    return rows.select(file_name.alias("file_name"), received_at.alias("received_at"), *named)
+        rows = lookup_join(rows, headers.select("path", "names"), ["path"])
+        positions = [F.array_position("names", header).cast("int") for header in layout.headers]
+        fields = [F.elt(position, *slots) for position in positions]
+    return rows.select(*DELIVERY_COLUMNS, *fields).toDF(*DELIVERY_COLUMNS, *layout.fields)
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path")
+
+
+def _ends_inside_quotes(line: str) -> Column:
+    """A value with a line break leaves a line with an odd number of quotes."""
+    quotes = F.octet_length(line) - F.octet_length(without(line, '"'))
+    return quotes.bitwiseAND(1) == 1
+
+
+def _read_csv(
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str],
+    multi_line_files: Sequence[int],
+    further: Sequence[Column] = (),
+    **options: str | bool,
+) -> DataFrame:
+    """Headed files as text columns. Only those with line breaks in values are read unsplit."""
+    schema = ", ".join(f"{name} string" for name in names)
+
+    def scan(multi_line: bool) -> DataFrame:
+        reader = spark.read.options(**_QUOTING, **options)
+        rows = reader.csv(path, schema, header=True, multiLine=multi_line)
+        # A filter on the file's metadata is applied to the listing, so each file is read once.
+        chosen = is_among("_file", multi_line_files) == multi_line
+        return rows.withColumn("_file", _file_id()).where(chosen).select(*names, *further)
+
+    return scan(False).unionByName(scan(True)) if multi_line_files else scan(False)
 
 
 def _file_headers(spark: SparkSession, path: str, layout: Layout) -> Measured:
-    """Each file's cleaned header names. Only the first split of a file is read."""
+    """Each file's cleaned header names, from a quick scan that also finds quoted line breaks."""
+    opens_file = (F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00- ]")
     first_lines = (
         spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00- ]"))
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
-        .groupBy(F.col("file_path").alias("path"))
-        .agg(F.min_by("value", "position").alias("line"))
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            "value",
+            F.when(opens_file, F.monotonically_increasing_id()).alias("position"),
+            F.when(_ends_inside_quotes("value"), _file_id()).alias("multi_line"),
+        )
+        .where(F.isnotnull("position") | F.isnotnull("multi_line"))
+        .groupBy("path")
+        .agg(F.min_by("value", "position").alias("line"), F.max("multi_line").alias("multi_line"))
     )
     required = F.filter("names", lambda name: name.isin(layout.headers))
     unfit = F.sort_array(required) != F.lit(sorted(layout.headers))
     return measure(
-        first_lines.select("path", header_names(F.col("line")).alias("names")),
+        first_lines.select("path", header_names(F.col("line")).alias("names"), "multi_line"),
         unfit=F.min(F.when(unfit, F.struct("path", "names"))),
-        alike=F.min("names") == F.max("names"),
+        common_names=F.when(F.min("names") == F.max("names"), F.min("names")),
         width=F.max(F.size("names")),
+        # At most one number per file, where Spark's own listing holds a whole status.
+        multi_line=F.collect_list("multi_line"),
     )
 
 
@@ -112,7 +149,7 @@ def export_by_source(records: DataFrame, path: str, single_files: bool = True) -
     readable = F.substring(F.regexp_replace("source", "[^A-Za-z0-9]", ""), 1, 64)
     folder = F.concat_ws("-", readable, F.substring(F.md5("source"), 1, 16))
     rows = records.select(folder.alias("company"), *_written_columns())
-    writer = spread_by(rows, "company").write.options(**_UNSPLIT) if single_files else rows.write
+    writer = _task_per_company(rows).write.options(**_UNSPLIT) if single_files else rows.write
     (
         writer.mode("overwrite")
         .options(partitionOverwriteMode="static", **_WRITE_OPTIONS)
@@ -121,17 +158,22 @@ def export_by_source(records: DataFrame, path: str, single_files: bool = True) -
     )
 
 
+def _task_per_company(rows: DataFrame) -> DataFrame:
+    """Give every company a partition of its own; by hash, two large ones could share a writer."""
+    task = F.row_number().over(Window.orderBy("company")) - 1
+    tasks = measure(rows.select("company").distinct().withColumn("task", task))
+    numbered = lookup_join(rows, tasks, ["company"])
+    return numbered.repartitionById(max(tasks.count, 1), "task").drop("task")
+
+
 def read_records_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read written records back as five text columns, keeping null and ``""`` apart.
 
-    Files whose values hold line breaks cannot be split among tasks. Such a value leaves a line with
-    an odd number of quotes, so a quick parallel scan tells whether the slow way is needed.
+    A file whose values hold line breaks cannot be split among tasks. A quick parallel scan finds
+    those files, and all others are split as usual.
     """
     files = {"recursiveFileLookup": True, "lineSep": "\n"}
-    quotes = F.octet_length("value") - F.octet_length(without("value", '"'))
-    line_breaks = spark.read.text(path, **files).where(quotes.bitwiseAND(1) == 1).count() > 0
-    schema = ", ".join(f"{name} string" for name in STANDARD_COLUMNS)
+    broken_lines = spark.read.text(path, **files).where(_ends_inside_quotes("value"))
+    (multi_line_files,) = broken_lines.agg(F.collect_set(_file_id())).first()
     # No written value is a lone space, so that can stand for null and leave "" as it is.
-    return spark.read.csv(
-        path, schema, header=True, nullValue=" ", multiLine=line_breaks, **files, **_QUOTING
-    )
+    return _read_csv(spark, path, STANDARD_COLUMNS, multi_line_files, nullValue=" ", **files)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, replace: bool = False, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write a new Parquet table, or ``replace`` one, and return it as read back."""
-    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+    writer = rows.write.mode("overwrite" if replace else "errorifexists")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -54,3 +59,8 @@ def row_position() -> Column:
     Unlike a generated id it does not depend on how the files are split among tasks.
     """
     return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
+
+def decoded(path: Column | str) -> Column:
+    """A percent-encoded path or name, as ``_metadata`` gives it, in plain; null if malformed."""
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -10,7 +10,7 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -69,9 +69,9 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into working storage, and read them back from there."""
-    return write_table(rows, scratch_path(rows.sparkSession, "rows"))
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"), partition_by=partition_by)
 
 
 @dataclass(frozen=True)
