@@ -10,6 +10,14 @@ from curbline.functions.text import ColumnOrName, clean
 # A line that holds more than spaces. The first alternative steps over a byte-order mark.
 _LINE = r"(?:\A\x{FEFF}?+|[\r\n])( *+[^\r\n]++)"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"(?=,)|[^,]*+),'
+# The same as a line, except that a line break between quotes belongs to its field.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"(?![^,\r\n])|[^,\r\n]*+)'
+_RECORD = rf"(?:\A\x{{FEFF}}?+|[\r\n])(?= *+[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
+
+
+def records(text: ColumnOrName) -> Column:
+    """Like :func:`lines`, but a quoted field may run over several lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
 def lines(text: ColumnOrName) -> Column:

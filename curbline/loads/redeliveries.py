@@ -13,7 +13,7 @@ from curbline.operators.columns import union_all
 from curbline.operators.joins import lookup_join
 from curbline.plans.jobs import standardize_deliveries
 from curbline.records import DELIVERY_SCHEMA, STANDARD_COLUMNS, STANDARD_SCHEMA
-from curbline.sources import landing
+from curbline.sources.landing import LOADABLE, ParsedDeliveries
 from curbline.sources.stored import PartitionedTable
 from curbline.sources.workspace import Measured, measure
 
@@ -41,8 +41,9 @@ class CurrentFiles:
 
     def apply(self, deliveries: DataFrame) -> None:
         """Apply a load. Unloadable deliveries and those older than the one in force do nothing."""
+        parsed = ParsedDeliveries.of(deliveries)
         self._table.replace_partitions(
-            f"load-{uuid.uuid4().hex}", lambda stored: _changed_days(stored, deliveries)
+            f"load-{uuid.uuid4().hex}", lambda stored: _changed_days(stored, parsed)
         )
 
 
@@ -51,9 +52,9 @@ def _latest(deliveries: DataFrame, name: str) -> DataFrame:
     return deliveries.groupBy("file_name").agg(newest.alias(name))
 
 
-def _successions(stored: DataFrame, deliveries: DataFrame) -> Measured:
+def _successions(stored: DataFrame, files: DataFrame) -> Measured:
     """The deliveries that come into force, each with the one that it supersedes, if any."""
-    loadable = landing.classify(deliveries).where(F.col("status") == landing.LOADABLE)
+    loadable = files.where(F.col("status") == LOADABLE)
     in_force = _latest(stored.where(F.col("line_no") == _HEADER_LINE), "old")
     return measure(
         _latest(loadable, "new")
@@ -65,17 +66,15 @@ def _successions(stored: DataFrame, deliveries: DataFrame) -> Measured:
     )
 
 
-def _changed_days(stored: DataFrame, deliveries: DataFrame) -> DataFrame | None:
-    successions = _successions(stored, deliveries)
+def _changed_days(stored: DataFrame, parsed: ParsedDeliveries) -> DataFrame | None:
+    successions = _successions(stored, parsed.files)
     if not successions.count:
         return None
-    arriving = lookup_join(
-        deliveries, successions.select("new.delivery_id"), ["delivery_id"], "left_semi"
-    )
+    arriving = parsed.only(successions.select("new.delivery_id"))
     added = union_all(
         [
             successions.rows.select("file_name", "new.*", F.lit(_HEADER_LINE).alias("line_no")),
-            standardize_deliveries(landing.classify(arriving), _DELIVERY),
+            standardize_deliveries(arriving, _DELIVERY),
         ]
     )
     superseded = successions.where(F.isnotnull("old")).select(

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbline.operators.columns import require_columns
 from curbline.plans.feeds import FEEDS, Feed, spread_feeds, standardize_feeds
+from curbline.plans.user_rules import UserRules
 from curbline.sources import folders, landing
 from curbline.sources.csv_files import read_feed_csv, write_records_csv
-from curbline.sources.tables import has_few_splits, spread, write_table
+from curbline.sources.tables import spread, write_table
 from curbline.sources.workspace import materialize
 
 
@@ -54,30 +54,29 @@ def run_feed_job(
     return records
 
 
-def publish_feeds(spark: SparkSession, inputs: Mapping[Feed, str], table_path: str) -> DataFrame:
+def publish_feeds(
+    spark: SparkSession,
+    inputs: Mapping[Feed, str],
+    table_path: str,
+    user_rules: UserRules | None = None,
+) -> DataFrame:
     """Standardize the given feeds into one Parquet table, replacing it, and read it back.
 
     All inputs are checked first, so a feed that lacks a column leaves the earlier table intact.
+    ``user_rules`` take the place of the built-in street and airport rules.
     """
     require_outside(spark, table_path, *inputs.values())
     raw_feeds = {feed: read_feed(spark, feed, path) for feed, path in inputs.items()}
-    return write_table(standardize_feeds(spread_feeds(raw_feeds)), table_path, replace=True)
+    standardize = user_rules.standardize if user_rules else standardize_feeds
+    return write_table(standardize(spread_feeds(raw_feeds)), table_path, replace=True)
 
 
-def standardize_deliveries(
-    classified: DataFrame, keep: Sequence[str], spread_lines: bool = False
-) -> DataFrame:
-    """Standard records for the lines of classified deliveries, each by its own layout's rules.
+def standardize_deliveries(parsed: landing.ParsedDeliveries, keep: Sequence[str]) -> DataFrame:
+    """Standard records for the lines of parsed deliveries, each by its own layout's rules.
 
-    The delivery columns to ``keep`` and ``line_no`` come first. Lines stay in the task that read
-    their file, unless ``spread_lines`` deals them out to all tasks, which pays when the input is
-    so small that one file is a large share of it.
+    The delivery columns to ``keep`` and ``line_no`` come first.
     """
-    lines = landing.read_lines(classified, list(dict.fromkeys([*keep, "file_name"])))
-    if spread_lines:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        lines = lines.repartition(cores, "file_name", "line_no")
-    raw_feeds = {feed: lines.where(F.col("layout") == name) for name, feed in FEEDS.items()}
+    raw_feeds = {FEEDS[layout.name]: lines for layout, lines in parsed.lines.items()}
     return standardize_feeds(raw_feeds, [*keep, "line_no"])
 
 
@@ -100,11 +99,8 @@ def run_landing_job(
     """
     require_outside(spark, output_path, input_path, rejects_path)
     require_outside(spark, rejects_path, input_path, output_path)
-    deliveries = read_deliveries(spark, input_path)
-    classified = landing.classify(deliveries)
-    records = materialize(
-        standardize_deliveries(classified, ["delivery_id"], has_few_splits(deliveries))
-    )
-    landing.unloadable(classified).write.mode("overwrite").parquet(rejects_path)
+    parsed = landing.ParsedDeliveries.of(read_deliveries(spark, input_path))
+    records = materialize(standardize_deliveries(parsed, ["delivery_id"]))
+    parsed.rejects().write.mode("overwrite").parquet(rejects_path)
     write_records_csv(records, output_path)
     return records

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.operators.rulebook import Rulebook
 from curbline.operators.times import with_utc_time
 from curbline.plans import feeds, jobs
-from curbline.sources.tables import table_path
+from curbline.plans.user_rules import UserRules
+from curbline.sources.tables import read_table, table_path
 from curbline.sources.workspace import scratch_path
 
 
@@ -15,6 +17,11 @@ def _run_feed(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame
     return jobs.run_feed_job(spark, feed, input_path, scratch_path(spark, feed.name))
 
 
+def _publish(spark: SparkSession, data_dir: str, rules: UserRules | None = None) -> DataFrame:
+    inputs = {feed: table_path(data_dir, feed.layout.table) for feed in feeds.FEEDS.values()}
+    return jobs.publish_feeds(spark, inputs, scratch_path(spark, "records"), rules)
+
+
 def standardize_fielded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize the feed whose address comes in four columns, and write it as CSV."""
     return _run_feed(spark, data_dir, feeds.FIELDED)
@@ -32,8 +39,14 @@ def standardize_citystate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the records of all three feeds as one table, and read it back."""
-    inputs = {feed: table_path(data_dir, feed.layout.table) for feed in feeds.FEEDS.values()}
-    return jobs.publish_feeds(spark, inputs, scratch_path(spark, "records"))
+    return _publish(spark, data_dir)
+
+
+def standardize_with_user_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all three feeds by whole words, with a user's own places and rewrite rules."""
+    rulebook = Rulebook(read_table(spark, data_dir, "rewrite_rules"))
+    places = read_table(spark, data_dir, "place_codes")
+    return _publish(spark, data_dir, UserRules(places, rulebook))
 
 
 def standardize_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

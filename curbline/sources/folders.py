@@ -7,7 +7,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_claimed: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -43,23 +45,15 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
-    """Path and modification time in milliseconds of the zero-byte files under a path or pattern.
+def listed_files(scanned: DataFrame) -> DataFrame:
+    """The encoded ``path`` of every file that a reader listed, even the empty ones that it skips.
 
-    Spark's readers pass over these without a trace. Like them, this ignores hidden names.
+    Spark's own listing is turned into a table inside the JVM, at no cost per file in Python.
     """
-    file_system, location = _locate(spark, pattern)
-    unvisited, found = list(file_system.globStatus(location) or []), []
-    while unvisited:
-        status = unvisited.pop()
-        is_folder = status.isDirectory()
-        if (not is_folder and status.getLen()) or status.getPath().getName().startswith(("_", ".")):
-            continue
-        if is_folder:
-            unvisited.extend(file_system.listStatus(status.getPath()))
-        else:
-            found.append((status.getPath().toString(), status.getModificationTime()))
-    return found
+    spark = scanned.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scanned._jdf.inputFiles()).toSeq()
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")
 
 
 def size_on_disk(spark: SparkSession, path: str) -> int:
@@ -83,6 +77,21 @@ def create_new(spark: SparkSession, path: str) -> str:
     return file_system.resolvePath(location).toString()
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Create a folder that this application may remove again. One that exists is not claimed."""
+    if not exists(spark, path):
+        create_new(spark, path)
+        _claimed.add(path)
+
+
+def remove_if_claimed(spark: SparkSession, path: str) -> None:
+    """Remove a folder if it, or its parent, was created by :func:`claim`. Any other is left."""
+    if not _claimed.isdisjoint((path, path.rpartition("/")[0])):
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        _claimed.discard(path)
+
+
 def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
     """Create a uniquely named folder that is removed again when the application ends."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"

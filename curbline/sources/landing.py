@@ -1,12 +1,13 @@
 """Delivered CSV files of any layout, held one per row in the column ``csv_text``.
 
-A file's header alone decides its layout. Each file is taken apart where it is read, so nothing
-here shuffles, and a broken file gets a status instead of failing the job.
+A file's header alone decides its layout. Each file is taken apart where it is read, so no text is
+shuffled whole, and a broken file gets a status instead of failing the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +17,34 @@ from curbline.functions.rules import first_match
 from curbline.functions.text import clean, filled_or_null
 from curbline.functions.times import utc_clock
 from curbline.operators.columns import compute_once, union_all
+from curbline.operators.joins import lookup_join
 from curbline.sources import folders
 from curbline.sources.layouts import ALL_FIELDS, LAYOUTS, Layout, header_of
+from curbline.sources.tables import decoded, spread
+from curbline.sources.workspace import Measured, materialize
 
 DELIVERIES_COLUMNS = ("delivery_id", "file_name", "received_at", "csv_text")
 DELIVERIES_SCHEMA = "delivery_id long, file_name string, received_at timestamp_ntz, csv_text string"
 LOADABLE = "ok"
 
+_DELIVERY = DELIVERIES_COLUMNS[:-1]
+_FILES = "files"
+
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files in a folder as deliveries, dated by their modification time in UTC.
 
     Each file becomes one row. Files of gigabytes belong with the splitting reader in
-    ``csv_files`` instead.
+    ``csv_files`` instead. A zero-byte file is never opened, and has no time.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    if empty := folders.empty_files(spark, path):
-        listed = spark.createDataFrame(empty, "path string, modificationTime long")
-        dated = listed.withColumn("modificationTime", F.timestamp_millis("modificationTime"))
-        files = union_all([files, dated.withColumn("content", F.lit(b""))])
-    return files.select(
+
+    def plain(encoded_path: str) -> Column:
+        return F.regexp_replace(decoded(encoded_path), r"^(\w+):///", "$1:/").alias("path")
+
+    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    filled = scanned.select(plain("_metadata.file_path"), "modificationTime", "content")
+    empty = folders.listed_files(scanned).select(plain("path")).join(filled, "path", "left_anti")
+    return union_all([filled, empty.withColumn("content", F.lit(b""))]).select(
         F.xxhash64("path", "modificationTime").alias("delivery_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         utc_clock("modificationTime").alias("received_at"),
@@ -69,11 +78,6 @@ def _has_columns(layout: Layout) -> Callable[[Column], Column]:
     return lambda header: F.array_size(F.array_except(F.lit(layout.headers), header)) == 0
 
 
-def unloadable(classified: DataFrame) -> DataFrame:
-    """The classified deliveries that cannot be loaded, whole and with their status."""
-    return classified.where(F.col("status") != LOADABLE).select(*DELIVERIES_COLUMNS, "status")
-
-
 def header_report(classified: DataFrame) -> DataFrame:
     """Per classified delivery: header, layout, status, and how many lines fit the header badly."""
     width = F.size("header")
@@ -90,7 +94,7 @@ def header_report(classified: DataFrame) -> DataFrame:
 
 
 def read_lines(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per data line of the loadable deliveries.
+    """One row per data line of the loadable deliveries, and for every delivery a line 0.
 
     A row holds the columns to ``keep``, ``layout``, ``line_no`` and all layouts' fields, trimmed
     and upper-cased. An empty or missing field is null, as is one that the line's layout lacks.
@@ -104,13 +108,59 @@ def read_lines(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
     ]
     return (
         classified.withColumns({field: _position_in_header(field) for field in ALL_FIELDS})
-        .select(*delivery, *ALL_FIELDS, F.posexplode(loadable_lines).alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
+        .select(*delivery, *ALL_FIELDS, F.posexplode_outer(loadable_lines).alias("line_no", "line"))
         .withColumn("values", csv_text.fields(F.col("line")))
-        .select(*delivery, F.col("line_no").cast("long"), *values)
+        .select(*delivery, F.zeroifnull("line_no").cast("long").alias("line_no"), *values)
     )
 
 
+@dataclass(frozen=True)
+class ParsedDeliveries:
+    """Deliveries taken apart in a single pass over their texts, and stored by layout.
+
+    ``files`` has a row per delivery, with its ``status`` and a ``digest`` of its text. ``lines``
+    has the rows of :func:`read_lines` for each layout, with the delivery that each is from.
+    """
+
+    files: DataFrame
+    lines: Mapping[Layout, DataFrame]
+
+    @classmethod
+    def of(cls, deliveries: DataFrame) -> ParsedDeliveries:
+        """Classify and split the deliveries into working storage."""
+        notes = {
+            "digest": F.coalesce(F.sha2("csv_text", 256), F.lit("unreadable")),
+            "rejected_text": F.when(F.col("status") != LOADABLE, F.col("csv_text")),
+        }
+        described = [*_DELIVERY, "status", *notes]
+        part = F.when(F.col("line_no") > 0, F.col("layout")).otherwise(_FILES)
+        rows = read_lines(classify(deliveries).withColumns(notes), described)
+        stored = materialize(rows.withColumn("part", part), partition_by=["part"])
+
+        def read(name: str, *columns: str) -> DataFrame:
+            return stored.where(F.col("part") == name).select(*columns)
+
+        lines = {
+            layout: spread(read(layout.name, *_DELIVERY, "line_no", *layout.fields))
+            for layout in LAYOUTS
+        }
+        return cls(read(_FILES, *described), lines)
+
+    def only(self, wanted: Measured) -> ParsedDeliveries:
+        """The deliveries whose ``delivery_id`` is wanted."""
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, wanted, ["delivery_id"], "left_semi")
+
+        lines = {layout: chosen(rows) for layout, rows in self.lines.items()}
+        return ParsedDeliveries(chosen(self.files), lines)
+
+    def rejects(self) -> DataFrame:
+        """The deliveries that cannot be loaded, whole and with their status."""
+        unloadable = self.files.where(F.col("status") != LOADABLE)
+        return unloadable.select(*_DELIVERY, F.col("rejected_text").alias("csv_text"), "status")
+
+
 def _position_in_header(field: str) -> Column:
     required = F.col("layout").isin([layout.name for layout in LAYOUTS if field in layout.fields])
     return F.when(required, F.array_position("header", header_of(field)).cast("int"))

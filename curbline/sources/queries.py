@@ -39,5 +39,5 @@ def validate_landing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the loadable delivered files into clean text columns, whatever their column order."""
     classified = landing.classify(tag_source(read_table(spark, data_dir, "landing_files")))
-    lines = landing.read_lines(classified, keep=["delivery_id", "source"])
+    lines = landing.read_lines(classified, keep=["delivery_id", "source"]).where("line_no > 0")
     return lines.select("delivery_id", "line_no", "layout", "source", *ALL_FIELDS)

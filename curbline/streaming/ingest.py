@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.functions.text import clean
-from curbline.operators.joins import lookup_join
 from curbline.operators.times import only_dated
-from curbline.plans.feeds import FREETEXT, RawFeeds, standardize_feeds
+from curbline.plans.feeds import FREETEXT, Feed, RawFeeds, standardize_feeds
 from curbline.plans.jobs import standardize_deliveries
 from curbline.records import DELIVERY_COLUMNS, STANDARD_SCHEMA
 from curbline.sources import landing
 from curbline.sources.stored import BatchTable
 from curbline.sources.workspace import measure
+from curbline.streaming.inputs import watch_csv_folder
 from curbline.streaming.job import STATE_ON_DISK, StreamJob, each_batch
 
 
@@ -33,6 +35,21 @@ class FeedIngest(StreamJob):
         return self.spark.read.schema(self.rows.schema).parquet(f"{self.path}/records")
 
 
+def csv_feed_ingest(
+    spark: SparkSession,
+    watched: Mapping[Feed, str],
+    path: str,
+    files_per_batch: int = 1000,
+    escaped_names: bool = False,
+) -> FeedIngest:
+    """The job that standardizes the CSV files landing in each feed's ``watched`` folder."""
+    raw_feeds = {
+        feed: watch_csv_folder(spark, folder, feed.layout, files_per_batch, escaped_names)
+        for feed, folder in watched.items()
+    }
+    return FeedIngest(raw_feeds, path)
+
+
 class LandingIngest(StreamJob):
     """Standardizes a stream of delivered CSV files, skipping unchanged resends.
 
@@ -66,16 +83,15 @@ class LandingIngest(StreamJob):
         return self._rejects.read().drop("batch_no")
 
     def _load(self, deliveries: DataFrame, batch_no: int) -> None:
-        digest = F.coalesce(F.sha2("csv_text", 256), F.lit("unreadable")).alias("digest")
-        arrived = deliveries.groupBy("file_name", digest).agg(
+        parsed = landing.ParsedDeliveries.of(deliveries)
+        arrived = parsed.files.groupBy("file_name", "digest").agg(
             F.min("delivery_id").alias("delivery_id")
         )
         known = self._versions.read_before(batch_no)
         versions = measure(arrived.join(known, ["file_name", "digest"], "left_anti"))
-        new = lookup_join(deliveries, versions.select("delivery_id"), ["delivery_id"], "left_semi")
-        classified = landing.classify(new)
-        self._records.write(batch_no, standardize_deliveries(classified, ["file_name"]))
-        self._rejects.write(batch_no, landing.unloadable(classified))
+        new = parsed.only(versions.select("delivery_id"))
+        self._records.write(batch_no, standardize_deliveries(new, ["file_name"]))
+        self._rejects.write(batch_no, new.rejects())
         self._versions.write(batch_no, versions.rows)
 
 

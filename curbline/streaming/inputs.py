@@ -1,17 +1,26 @@
-"""Streams of Parquet files: those that land in a folder, or a stored table played back."""
+"""Streams of the Parquet or CSV files that land in a folder, or of a stored table played back."""
 
 from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbline.functions import csv_text
+from curbline.functions.text import filled_or_null
+from curbline.functions.times import utc_clock
+from curbline.records import DELIVERY_COLUMNS
 from curbline.sources import folders
+from curbline.sources.layouts import Layout, header_of
+from curbline.sources.tables import decoded
 from curbline.sources.workspace import scratch_path
 
 REPLAY_BATCHES = 3
 
 _ROWS_WORTH_A_TASK = 25_000
+# By default Spark ignores a file that is a week older than the newest, as a copied one may be.
+_ANY_AGE = "36500d"
 
 
 def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -20,6 +29,49 @@ def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(path)
 
 
+def watch_csv_folder(
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    files_per_batch: int,
+    escaped_names: bool = False,
+) -> DataFrame:
+    """A feed's raw rows from the headed CSV files that lie under a folder or land there later.
+
+    Every field is read as text and bound by its own file's cleaned header, so a file is held
+    whole; it must appear at once, as by a rename. An empty field is null, and so is one whose
+    column the file lacks. With ``escaped_names``, file names are taken to be percent-encoded.
+    """
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        .load(path)
+    )
+    name = decoded("_metadata.file_name")
+    if escaped_names:
+        name = F.coalesce(decoded(name), F.lit(""))
+
+    def position(field: str) -> Column:
+        return F.nullifzero(F.array_position("header", header_of(field)).cast("int"))
+
+    fields = layout.fields
+    values = [filled_or_null(F.try_element_at("values", field)).alias(field) for field in fields]
+    return (
+        files.select(
+            name.alias("file_name"),
+            utc_clock("modificationTime").alias("received_at"),
+            csv_text.records(F.col("content").cast("string")).alias("records"),
+        )
+        .withColumn("header", csv_text.header_names(F.get("records", 0)))
+        .withColumns({field: position(field) for field in fields})
+        .select(*DELIVERY_COLUMNS, *fields, F.posexplode_outer("records").alias("no", "record"))
+        .where(F.col("no") > 0)
+        .withColumn("values", csv_text.fields(F.col("record")))
+        .select(*DELIVERY_COLUMNS, *values)
+    )
+
+
 def replay_table(
     spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:

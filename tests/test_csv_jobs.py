@@ -5,12 +5,16 @@ import gzip
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbline.operators.columns import ColumnError
 from curbline.plans import jobs
 from curbline.plans.feeds import CITYSTATE, FIELDED, FREETEXT
 from curbline.records import STANDARD_SCHEMA
 from curbline.sources.csv_files import export_by_source, read_feed_csv, read_records_csv
+from curbline.sources.layouts import LAYOUTS
+from curbline.streaming.inputs import watch_csv_folder
+from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows
 
 HEADER = "DATETIME,STREET_ADDRESS,CITY,STATE,SOURCE"
@@ -84,6 +88,43 @@ def test_a_large_file_is_read_in_splits(spark, set_conf, tmp_path):
     assert_same_rows(raw.select("pick_up_address"), [(str(n),) for n in range(5000)])
 
 
+def test_only_files_with_quoted_line_breaks_are_read_unsplit(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", "4096")
+    header = "DATE,TIME,PICK UP ADDRESS"
+    files = {
+        "A_1.csv": header + "".join(f'\nd,t,"{n}"' for n in range(5000)),
+        "A_2.csv": f'{header}\r\nd,t,"diner\n610 W 204 St NYC"\r\n\r\nd,t,last\r\n',
+    }
+    raw = read_feed_csv(spark, folder_with(tmp_path / "in", files), FREETEXT.layout)
+    assert raw.select(F.spark_partition_id()).distinct().count() > 5
+    expected = [*map(str, range(5000)), "diner\n610 W 204 St NYC", "last"]
+    assert_same_rows(raw.select("pick_up_address"), [(text,) for text in expected])
+
+
+@pytest.mark.parametrize("others", [{}, {"B_1.csv": FREETEXT_FILE}])
+def test_a_file_loads_the_same_alone_or_among_others(spark, tmp_path, others):
+    files = {"A_1.csv": "Note,DATE,TIME,PICK UP ADDRESS,note \nx,d,t,a,y\n", **others}
+    raw = read_feed_csv(spark, folder_with(tmp_path / "in", files), FREETEXT.layout)
+    assert ("A_1.csv", "d", "t", "a") in raw.drop("received_at").collect()
+
+
+@pytest.mark.parametrize("layout", LAYOUTS, ids=lambda layout: layout.name)
+def test_awkward_feeds_survive_csv_in_batch_and_in_a_stream(spark, tmp_path, layout):
+    rows = [row[2:] for row in awkward_tables()[layout.table]]
+    (tmp_path / "in").mkdir()
+    for order in (1, -1):
+        with open(f"{tmp_path}/in/A+{order}%.csv", "w", encoding="utf-8-sig", newline="") as file:
+            lines = [[name.title() for name in layout.headers], *rows]
+            csv.writer(file, lineterminator="\n").writerows(line[::order] for line in lines)
+    expected = [(f"A+{n}%.csv", *(value or None for value in row)) for row in rows for n in (1, -1)]
+    assert_same_rows(read_feed_csv(spark, f"{tmp_path}/in", layout).drop("received_at"), expected)
+
+    stream = watch_csv_folder(spark, f"{tmp_path}/in", layout, files_per_batch=1).writeStream
+    stream = stream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/log")
+    stream.start(f"{tmp_path}/out").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").drop("received_at"), expected)
+
+
 @pytest.mark.parametrize(
     ("header", "complaint"),
     [
@@ -112,11 +153,11 @@ def test_publishing_checks_every_feed_before_writing(spark, data_root, tmp_path)
 def test_landing_job_takes_a_folder_of_mixed_files(spark, tmp_path):
     files = {
         "Acme_1.csv": CITYSTATE_FILE,
-        "Bolt_1.csv": FREETEXT_FILE,
+        "Bolt_1 é%.csv": FREETEXT_FILE,
         "Bolt_2.csv": "Date;Time\n1;2\n",
         "Bolt_3.csv": "DATE,TIME,PICK UP ADDRESS,time\n",
         "Bolt_4.csv": b"\xff\xfe\x00",
-        "Bolt_5.csv": "",
+        "Bolt 5%+.csv": "",
         "_SUCCESS": "",
     }
     source, rejects = folder_with(tmp_path / "in", files), str(tmp_path / "rejects")
@@ -129,7 +170,7 @@ def test_landing_job_takes_a_folder_of_mixed_files(spark, tmp_path):
             ("Bolt_2.csv", "unknown_layout"),
             ("Bolt_3.csv", "duplicate_column"),
             ("Bolt_4.csv", "empty"),
-            ("Bolt_5.csv", "empty"),
+            ("Bolt 5%+.csv", "empty"),
         ],
     )
 

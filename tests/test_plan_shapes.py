@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from curbline import catalog
 from curbline.plans.feeds import read_feeds, standardize_feeds
 from curbline.plans.jobs import standardize_deliveries
-from curbline.sources import landing
+from curbline.sources import landing, tables
 from curbline.sources.tables import read_table
+from curbline.streaming.inputs import REPLAY_BATCHES
 
 QUERIES = catalog.all_queries()
 LONGEST_COMPILED_METHOD = 8000
@@ -28,8 +30,11 @@ def plan_of(capsys):
     return explain
 
 
-def test_standardizing_needs_no_shuffle_no_python_and_no_oversized_method(spark, small, plan_of):
-    deliveries = landing.classify(read_table(spark, small, "landing_files"))
+def test_standardizing_needs_no_shuffle_no_python_and_no_oversized_method(
+    spark, small, plan_of, monkeypatch
+):
+    monkeypatch.setattr(tables, "has_few_splits", lambda _: False)
+    deliveries = landing.ParsedDeliveries.of(read_table(spark, small, "landing_files"))
     from_feeds = standardize_feeds(read_feeds(spark, small))
     for records in (from_feeds, standardize_deliveries(deliveries, keep=[])):
         assert not re.search("Exchange|Python", plan_of(records))
@@ -38,6 +43,40 @@ def test_standardizing_needs_no_shuffle_no_python_and_no_oversized_method(spark,
         assert all(0 < int(size) < LONGEST_COMPILED_METHOD for size in sizes)
 
 
+@pytest.mark.parametrize(
+    ("name", "loads"),
+    [
+        ("standardize_landing_files", 1),
+        ("replace_redelivered_files", 3),
+        # The one-file table is first copied, so that it can be played back in batches.
+        ("stream_landing_files", 1 + REPLAY_BATCHES),
+    ],
+)
+def test_each_load_scans_the_delivered_texts_once(spark, small, monkeypatch, name, loads):
+    scans = []
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            scans.extend(re.findall(r"Scan \w+ ?\[[^\]]*csv_text", plan))
+            write(writer, *arguments, **options)
+
+        return noted
+
+    for method in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+    QUERIES[name](spark, small)
+    assert len(scans) == loads
+
+
+def test_hourly_counts_copy_no_row(spark, small, plan_of):
+    assert "Expand" not in plan_of(QUERIES["hourly_pickups_by_city"](spark, small))
+
+
+def test_company_pairs_do_not_come_from_one_task(spark, small, plan_of):
+    assert "SinglePartition" not in plan_of(QUERIES["source_address_overlap"](spark, small))
+
+
 def test_a_report_on_times_reads_no_address_and_parses_each_date_once(spark, small, plan_of):
     plan = plan_of(QUERIES["delivery_lateness"](spark, small))
     assert not any("address" in schema for schema in re.findall("ReadSchema: .*", plan))
