@@ -5,32 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.functions.groups import bucket_of, is_among
+from curbline.functions.groups import bucket_of
 from curbline.functions.text import is_filled
 from curbline.operators.columns import compute_once
 from curbline.records import ADDRESS_COLUMNS
-from curbline.sources.stored import PartitionedTable
-from curbline.sources.workspace import measure
+from curbline.sources.compaction import CompactingTable
 
 _SCHEMA = (
     "street_address string, city string, state string, pickups long, first_seen timestamp_ntz, "
-    "last_seen timestamp_ntz, first_batch long, last_batch long, bucket int"
+    "last_seen timestamp_ntz, first_batch long, last_batch long"
 )
 
 
 class AddressBook:
-    """The stored book, divided by a hash of the address; only touched buckets are rewritten.
+    """The stored book. An upsert writes only its own addresses, which reading folds into the rest.
 
-    ``buckets`` must stay the same for the life of a book.
+    Compacting folds them for good, into ``buckets`` by a hash of the address.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16) -> None:
-        self._table = PartitionedTable(spark, path, _SCHEMA, "bucket")
-        self._buckets = buckets
+        self._table = CompactingTable(spark, path, _SCHEMA, bucket_of(buckets, *ADDRESS_COLUMNS))
 
     def read(self) -> DataFrame:
         """The book, with the first and last batch in which each address occurred."""
-        return self._table.read().drop("bucket")
+        return _folded(self._table.read())
 
     def outcomes(self, batch_no: int) -> DataFrame:
         """The book, and whether the latest batch ``kept``, ``updated`` or ``inserted`` each row."""
@@ -43,35 +41,26 @@ class AddressBook:
 
     def upsert(self, batch_no: int, records: DataFrame) -> None:
         """Count a batch of records into the book. A batch number is only ever counted once."""
+        batch, time = F.lit(batch_no).cast("long"), F.col("datetime")
+        uses = compute_once(records, "street_address").where(is_filled("street_address"))
+        uses = uses.withColumns({"pickups": F.lit(1), "first_seen": time, "last_seen": time})
+        entries = _folded(uses.withColumns({"first_batch": batch, "last_batch": batch}))
+        self._table.append(batch_no, entries)
 
-        def merged(book: DataFrame) -> DataFrame:
-            entries = measure(self._entries(batch_no, records), buckets=F.collect_set("bucket"))
-            return (
-                book.where(is_among("bucket", entries.figures["buckets"]))
-                .unionByName(entries.rows)
-                .groupBy(*ADDRESS_COLUMNS, "bucket")
-                .agg(
-                    F.sum("pickups").alias("pickups"),
-                    F.min("first_seen").alias("first_seen"),
-                    F.max("last_seen").alias("last_seen"),
-                    F.min("first_batch").alias("first_batch"),
-                    F.max("last_batch").alias("last_batch"),
-                )
-            )
+    def compact(self) -> None:
+        """Store one row per address again, which makes reading cheaper and changes no result."""
+        self._table.compact(combine=_folded)
 
-        self._table.replace_partitions(f"batch-{batch_no}", merged)
+    def superseded(self) -> list[str]:
+        """The folders of earlier applications that compacting has made safe to delete."""
+        return self._table.superseded()
 
-    def _entries(self, batch_no: int, records: DataFrame) -> DataFrame:
-        batch = F.lit(batch_no).cast("long")
-        return (
-            compute_once(records, "street_address")
-            .where(is_filled("street_address"))
-            .groupBy(*ADDRESS_COLUMNS)
-            .agg(
-                F.count("*").alias("pickups"),
-                F.min("datetime").alias("first_seen"),
-                F.max("datetime").alias("last_seen"),
-            )
-            .withColumns({"first_batch": batch, "last_batch": batch})
-            .withColumn("bucket", bucket_of(self._buckets, *ADDRESS_COLUMNS))
-        )
+
+def _folded(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*ADDRESS_COLUMNS).agg(
+        F.sum("pickups").alias("pickups"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
+    )

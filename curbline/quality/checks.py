@@ -1,13 +1,24 @@
-"""What makes a standard record incomplete."""
+"""What makes a standard record incomplete, and how a load proves that it lost none."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from curbline.functions.groups import row_hash
 from curbline.functions.text import is_filled
 
 
+class ReconciliationError(RuntimeError):
+    """The rows that a load wrote do not add up to the rows that it read."""
+
+
+def checksum(rows: DataFrame) -> Row:
+    """The number of rows and a sum of their hashes, which shows a lost, doubled or changed row."""
+    hashes = F.sum(row_hash(*rows.columns).cast("decimal(28)"))
+    return rows.agg(F.count("*").alias("rows"), hashes.alias("checksum")).first()
+
+
 def failed_checks() -> dict[str, Column]:
     """Each check's name, with a condition that is true if a record fails it and never null."""
     return {

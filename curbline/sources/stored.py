@@ -19,8 +19,13 @@ from curbline.sources import folders
 
 
 def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if folders.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+    return read_folders(spark, [path] if folders.exists(spark, path) else [], schema)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of some Parquet folders, of which there may be none."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
     fields = StructType.fromDDL(schema)
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(*nulls).limit(0)
@@ -43,17 +48,33 @@ class BatchTable:
         markers = folders.matching(self.spark, f"{self.path}/batch_no=*/_SUCCESS")
         return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
-    def write(self, batch_no: int, rows: DataFrame) -> None:
+    def folder(self, batch_no: int) -> str:
+        """Where a batch is stored."""
+        return f"{self.path}/batch_no={batch_no}"
+
+    def is_complete(self, batch_no: int) -> bool:
+        """Whether a batch has been written in full."""
+        return folders.exists(self.spark, f"{self.folder(batch_no)}/_SUCCESS")
+
+    def write(
+        self, batch_no: int, rows: DataFrame, partition_by: Sequence[str] = (), file_rows: int = 0
+    ) -> None:
         """Write a batch, replacing whatever an earlier attempt left under its number."""
         (
             rows.write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/batch_no={batch_no}")
+            .options(partitionOverwriteMode="static", maxRecordsPerFile=file_rows)
+            .partitionBy(*partition_by)
+            .parquet(self.folder(batch_no))
         )
 
     def read(self, batch_numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all complete ones, with their ``batch_no``."""
         numbers = self.batch_numbers() if batch_numbers is None else batch_numbers
+        numbers = sorted(set(numbers))
+        # A long-running stream has very many batches, but they form one range.
+        if numbers and numbers[-1] - numbers[0] < len(numbers):
+            return self._all_folders().where(F.col("batch_no").between(numbers[0], numbers[-1]))
         return self._all_folders().where(is_among("batch_no", numbers))
 
     def read_before(self, batch_no: int) -> DataFrame:
