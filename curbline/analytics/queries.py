@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.analytics import competition, demand, sketches
+from curbline.analytics import anonymity, competition, demand, sketches
 from curbline.plans.feeds import dated_pickups, read_feeds, standard_records
-from curbline.sources.tables import read_table, write_table
+from curbline.plans.jobs import require_outside
+from curbline.sources.tables import read_table, table_path, write_table
 from curbline.sources.workspace import scratch_path
 
 
@@ -73,3 +74,13 @@ def approx_frequent_addresses(
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's typical and worst reporting delays per month."""
     return sketches.delay_quantiles(dated_pickups(read_feeds(spark, data_dir)))
+
+
+def publish_anonymous_counts(
+    spark: SparkSession, data_dir: str, min_addresses: int = 5, output_path: str | None = None
+) -> DataFrame:
+    """The archive as counts without house numbers, each of which covers several addresses."""
+    path = output_path or scratch_path(spark, "anonymous-counts")
+    require_outside(spark, path, table_path(data_dir, "pickup_archive"))
+    archive = read_table(spark, data_dir, "pickup_archive")
+    return anonymity.publish_counts(archive, min_addresses, path)
