@@ -10,26 +10,29 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from curbline import catalog
 from curbline.loads.address_book import AddressBook
 from curbline.loads.archive import Archive
 from curbline.loads.incremental import DELIVERY_KEY, IncrementalLoad
-from curbline.loads.quarantine import load_with_quarantine
+from curbline.loads.quarantine import Amendments, CheckedLoad
 from curbline.loads.redeliveries import CurrentFiles
+from curbline.loads.standard_table import standard_table
+from curbline.loads.warehouse import Warehouse
 from curbline.operators.columns import ColumnError
 from curbline.operators.rulebook import Rulebook
 from curbline.plans import jobs
 from curbline.plans.feeds import FEEDS, FREETEXT, Feed, RawFeeds, standardize_feeds
-from curbline.records import STANDARD_SCHEMA
+from curbline.plans.user_rules import UserRules
+from curbline.records import DELIVERY_COLUMNS, STANDARD_SCHEMA
 from curbline.session import build_session
 from curbline.sources.csv_files import export_by_source
 from curbline.sources.landing import DELIVERIES_SCHEMA
 from curbline.streaming.bursts import AddressBursts
 from curbline.streaming.counts import AirportWindows, HourlyCounts
 from curbline.streaming.ingest import FeedIngest, LandingIngest, RepeatFilter
-from curbline.streaming.inputs import watch_folder
+from curbline.streaming.inputs import watch_csv_folder, watch_folder
 
 Arguments = argparse.Namespace
 
@@ -63,7 +66,12 @@ def _standardize(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Standardize one or more feeds into one Parquet table."""
-    jobs.publish_feeds(spark, _feed_paths(args), args.output)
+    user_rules = None
+    if args.user_rules:
+        jobs.require_outside(spark, args.output, *args.user_rules)
+        places, rules = map(spark.read.parquet, args.user_rules)
+        user_rules = UserRules(places, Rulebook(rules))
+    jobs.publish_feeds(spark, _feed_paths(args), args.output, user_rules)
 
 
 def _landing(spark: SparkSession, args: Arguments) -> None:
@@ -79,7 +87,31 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Standardize feeds into a table of accepted records and a quarantine."""
-    load_with_quarantine(_raw_feeds(spark, args), args.accepted, args.quarantine)
+    CheckedLoad(spark, args.table).load(_raw_feeds(spark, args))
+
+
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Retry a quarantine, allowing ISO dates, AM and PM times, and postal codes after the town."""
+    print(f"{CheckedLoad(spark, args.table).replay(Amendments())} rows released")
+
+
+def _append(spark: SparkSession, args: Arguments) -> None:
+    """Add feeds, as a numbered batch, to a table that can be compacted."""
+    records = standardize_feeds(_raw_feeds(spark, args), keep=DELIVERY_COLUMNS)
+    standard_table(spark, args.table).append(args.batch, records)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the batches of such a table, or of a book, and list the folders now safe to delete."""
+    table = (AddressBook if args.book else standard_table)(spark, args.table)
+    table.compact()
+    for folder in table.superseded():
+        print(folder)
+
+
+def _warehouse(spark: SparkSession, args: Arguments) -> None:
+    """Add a numbered load of standard records to a star schema."""
+    Warehouse(spark, args.warehouse).load(args.load, spark.read.parquet(args.records))
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -109,13 +141,18 @@ def _book(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Run a streaming job on the Parquet files that land in folders."""
+    """Run a streaming job on the Parquet or CSV files that land in folders."""
+
+    def watch(feed: Feed, path: str) -> DataFrame:
+        if args.csv:
+            return watch_csv_folder(spark, path, feed.layout, args.files_per_batch)
+        return watch_folder(spark, path, feed.layout.schema, args.files_per_batch)
+
     if args.job in _FEED_STREAMS:
-        raw_feeds = {
-            feed: watch_folder(spark, path, feed.layout.schema, args.files_per_batch)
-            for feed, path in _feed_paths(args).items()
-        }
+        raw_feeds = {feed: watch(feed, path) for feed, path in _feed_paths(args).items()}
         job = _FEED_STREAMS[args.job](raw_feeds, args.output)
+    elif args.csv:
+        raise UsageError(f"the {args.job} stream reads Parquet only")
     elif args.input:
         kind, schema = _SINGLE_STREAMS[args.job]
         job = kind(watch_folder(spark, args.input, schema, args.files_per_batch), args.output)
@@ -191,11 +228,20 @@ def _parser() -> argparse.ArgumentParser:
     standardize = command(_standardize, "input", "output")
     standardize.add_argument("--layout", required=True, choices=list(FEEDS))
     standardize.add_argument("--single-file", action="store_true", help="write one part file")
-    command(_publish, "output", feeds=True)
+    command(_publish, "output", feeds=True).add_argument(
+        "--user-rules",
+        nargs=2,
+        metavar=("PLACES", "RULES"),
+        help="go by whole words, and by these Parquet tables of places and rewrite rules",
+    )
     command(_landing, "input", "output", "rejects")
     export = command(_export, "records", "output")
     export.add_argument("--parts", action="store_true", help="allow many files per company")
-    command(_validate, "accepted", "quarantine", feeds=True)
+    command(_validate, "table", feeds=True)
+    command(_replay, "table")
+    command(_append, "table", feeds=True).add_argument("batch", type=int)
+    command(_compact, "table").add_argument("--book", action="store_true", help="an address book")
+    command(_warehouse, "records", "warehouse").add_argument("load", type=int)
     command(_load, "table", feeds=True)
     command(_redeliver, "input", "table")
     command(_merge, "records", "archive")
@@ -207,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output")
     stream.add_argument("--input", metavar="PATH", help=f"input of {', '.join(_SINGLE_STREAMS)}")
     stream.add_argument("--every", help='keep running, with a batch every so often, as "5 minutes"')
+    stream.add_argument("--csv", action="store_true", help="the feeds arrive as headed CSV files")
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
     query = command(_query, "name", "data_dir")
@@ -225,7 +272,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("curbline").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (ColumnError, jobs.OutputPathError, UsageError) as error:
+    except (ColumnError, FileExistsError, jobs.OutputPathError, UsageError) as error:
         print(f"curbline: {error}", file=sys.stderr)
         return 2
     return 0

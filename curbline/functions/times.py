@@ -38,6 +38,7 @@ class DateForm:
 
 DOTTED_DATE = DateForm(("year", "month", "day"), ".")
 US_DATE = DateForm(("month", "day", "year"), "/")
+ISO_DATE = DateForm(("year", "month", "day"), "-")
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,7 @@ class Clock:
 
 CLOCK_24H = Clock(has_seconds=False, has_am_pm=False)
 CLOCK_12H = Clock(has_seconds=True, has_am_pm=True)
+SHORT_CLOCK_12H = Clock(has_seconds=False, has_am_pm=True)
 
 
 def date_from_text(text: ColumnOrName, form: DateForm) -> Column:

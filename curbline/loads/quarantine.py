@@ -1,45 +1,123 @@
-"""Loading the good records and setting the others aside."""
+"""Loading the good records, setting the others aside, and retrying those under amended rules."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.operators.columns import union_all
-from curbline.plans.feeds import RawFeeds, spread_feeds, standardize_feeds
-from curbline.quality.checks import failure_reasons
-from curbline.records import STANDARD_COLUMNS
-from curbline.sources.tables import write_table
-from curbline.sources.workspace import materialize
+from curbline.functions import times
+from curbline.functions.text import clean, filled_or_null
+from curbline.operators.columns import add_null_columns, union_all
+from curbline.plans.feeds import FEEDS, Feed, RawFeeds, spread_feeds, standardize_feeds
+from curbline.quality.checks import ReconciliationError, checksum, failure_reasons
+from curbline.records import DELIVERY_COLUMNS, DELIVERY_SCHEMA, STANDARD_COLUMNS, STANDARD_SCHEMA
+from curbline.sources.layouts import ALL_FIELDS
+from curbline.sources.stored import BatchTable
+from curbline.sources.workspace import measure
+
+_RAW_TYPE = f"struct<{', '.join(f'{field}: string' for field in ALL_FIELDS)}>"
+_SCHEMA = (
+    f"layout string, {DELIVERY_SCHEMA}, raw {_RAW_TYPE}, {STANDARD_SCHEMA}, reasons string, "
+    "verdict string"
+)
+_KEPT = ("layout", *DELIVERY_COLUMNS, "raw")
+
+
+@dataclass(frozen=True)
+class Amendments:
+    """What a company's changed format needs beyond its layout's own rules.
+
+    ``locality_ending`` is a regular expression for what ``city_state`` loses before it is read.
+    """
 
+    date_forms: tuple[times.DateForm, ...] = (times.ISO_DATE,)
+    clocks: tuple[times.Clock, ...] = (times.SHORT_CLOCK_12H,)
+    locality_ending: str | None = " +[0-9]{5}"
 
-class ReconciliationError(RuntimeError):
-    """The rows that a load wrote do not add up to the rows that it read."""
+    def standardize(self, feed: Feed, raw: DataFrame) -> DataFrame:
+        """The feed's records under the amended rules, from rows that hold the struct ``raw``."""
+        if self.locality_ending and "city_state" in feed.layout.fields:
+            shortened = F.regexp_replace(clean("city_state"), rf"(?:{self.locality_ending})\z", "")
+            raw = raw.withColumn("city_state", shortened)
+        date, time = clean("raw.pickup_date"), clean("raw.pickup_time")
+        dates = [times.date_from_text(date, form) for form in (feed.date_form, *self.date_forms)]
+        seconds = [times.seconds_from_text(time, clock) for clock in (feed.clock, *self.clocks)]
+        datetime = times.at_time_of_day(F.coalesce(*dates), F.coalesce(*seconds))
+        return standardize_feeds({feed: raw}, _KEPT).withColumn("datetime", datetime)
 
 
-def load_with_quarantine(
-    raw_feeds: RawFeeds, accepted_path: str, quarantine_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Standardize and check the feeds, write two new tables, and return both as read back.
+class CheckedLoad:
+    """A table of accepted records and a quarantine, which together always hold the whole input.
 
-    The accepted table holds the records that pass every check. The quarantine holds the others
-    with their ``layout``, their ``reasons`` and the whole ``raw`` row, to be repaired and resent.
-    Raises :class:`ReconciliationError` unless the two add up to the input.
+    The load and each replay write both in one pass, as two folders of one batch, so a row is never
+    in both or in neither. The accepted table is that of all batches, the quarantine the latest.
     """
-    with_raw = {
-        feed: raw.withColumn("raw", F.struct("*")) for feed, raw in spread_feeds(raw_feeds).items()
-    }
-    failed = F.col("reasons") != ""
-    checked = materialize(
-        standardize_feeds(with_raw, keep=["layout", "raw"])
-        .withColumn("reasons", failure_reasons())
-        .withColumn("raw", F.when(failed, F.col("raw")))
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = BatchTable(spark, path, _SCHEMA)
+
+    def load(self, raw_feeds: RawFeeds) -> None:
+        """Standardize and check the feeds into two new tables.
+
+        Raises :class:`ReconciliationError` unless the two add up to the input.
+        """
+        if self._table.batch_numbers():
+            raise FileExistsError(f"{self._table.path} has been loaded already")
+        with_raw = {feed: _with_raw(feed, raw) for feed, raw in spread_feeds(raw_feeds).items()}
+        rows_read = union_all(raw_feeds.values()).count()
+        self._write(0, _checked(standardize_feeds(with_raw, _KEPT)), rows_read)
+
+    def replay(self, amendments: Amendments) -> int:
+        """Check the quarantine again under amended rules, and return how many rows that released.
+
+        A replay that would change nothing writes nothing.
+        """
+        held = self.quarantine()
+        layouts = held.groupBy("layout").count().collect()
+        if not layouts:
+            return 0
+        raw = held.select(*DELIVERY_COLUMNS, "layout", "raw", "raw.*")
+        records = union_all(
+            amendments.standardize(FEEDS[layout], raw.where(F.col("layout") == layout))
+            for layout, _ in layouts
+        )
+        checked = measure(_checked(records), released=F.count_if(F.isnull("reasons")))
+        if checksum(checked.rows.select(*held.columns)) != checksum(held):
+            self._write(self._latest() + 1, checked.rows, sum(rows for _, rows in layouts))
+        return checked.figures["released"]
+
+    def accepted(self) -> DataFrame:
+        """The records that pass every check, their delivery, and if a replay ``released`` them."""
+        rows = self._table.read().where(F.col("verdict") == "accepted")
+        released = (F.col("batch_no") > 0).alias("released")
+        return rows.select(*DELIVERY_COLUMNS, *STANDARD_COLUMNS, released)
+
+    def quarantine(self) -> DataFrame:
+        """The other records, with their ``layout``, delivery, ``raw`` fields and ``reasons``."""
+        rows = self._table.read([self._latest()]).where(F.col("verdict") == "quarantined")
+        return rows.select(*_KEPT, *STANDARD_COLUMNS, "reasons")
+
+    def _latest(self) -> int:
+        return max(self._table.batch_numbers(), default=0)
+
+    def _write(self, batch_no: int, checked: DataFrame, rows_read: int) -> None:
+        self._table.write(batch_no, checked, partition_by=["verdict"])
+        if rows_read != (rows_written := self._table.read([batch_no]).count()):
+            raise ReconciliationError(f"read {rows_read} rows but wrote {rows_written}")
+
+
+def _with_raw(feed: Feed, rows: DataFrame) -> DataFrame:
+    lacking = [field for field in ALL_FIELDS if field not in feed.layout.fields]
+    return add_null_columns(rows, *lacking).withColumn("raw", F.struct(*ALL_FIELDS))
+
+
+def _checked(records: DataFrame) -> DataFrame:
+    failed = F.isnotnull("reasons")
+    return records.withColumn("reasons", filled_or_null(failure_reasons())).withColumns(
+        {
+            "raw": F.when(failed, F.col("raw")),
+            "verdict": F.when(failed, "quarantined").otherwise("accepted"),
+        }
     )
-    accepted = write_table(checked.where(~failed).select(*STANDARD_COLUMNS), accepted_path)
-    quarantined = write_table(checked.where(failed), quarantine_path)
-
-    rows_read = union_all(raw_feeds.values()).count()
-    rows_written = union_all([accepted, quarantined]).count()
-    if rows_read != rows_written:
-        raise ReconciliationError(f"read {rows_read} rows but wrote {rows_written}")
-    return accepted, quarantined

@@ -11,16 +11,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.functions.times import day_of
+from curbline.functions.times import day_of, wall_seconds
 from curbline.loads.address_book import AddressBook
 from curbline.loads.archive import Archive
 from curbline.loads.incremental import DELIVERY_KEY, IncrementalLoad
-from curbline.loads.quarantine import ReconciliationError, load_with_quarantine
+from curbline.loads.quarantine import Amendments, CheckedLoad
 from curbline.loads.redeliveries import CurrentFiles
 from curbline.loads.repeats import merge_repeats
+from curbline.loads.standard_table import standard_table
+from curbline.loads.warehouse import Warehouse
+from curbline.operators.columns import union_all
 from curbline.operators.rulebook import Rulebook
-from curbline.plans.feeds import read_feeds, standard_records
+from curbline.plans.feeds import CITYSTATE, read_feeds, standard_records
+from curbline.quality.checks import ReconciliationError
 from curbline.records import DELIVERY_COLUMNS, STANDARD_COLUMNS
+from curbline.sources.compaction import FILE_ROWS
 from curbline.sources.tables import read_table
 from curbline.sources.workspace import materialize, scratch_path
 
@@ -35,12 +40,23 @@ def _stop_run(_records: DataFrame) -> None:
 
 def quarantine_bad_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the records that pass every check, and return the others with their reasons."""
-    output = scratch_path(spark, "checked")
-    _, quarantined = load_with_quarantine(
-        read_feeds(spark, data_dir), f"{output}/accepted", f"{output}/quarantine"
+    load = CheckedLoad(spark, scratch_path(spark, "checked"))
+    load.load(read_feeds(spark, data_dir))
+    raw_values = ["file_name", "raw.pickup_date", "raw.pickup_time"]
+    return load.quarantine().select("layout", *raw_values, *STANDARD_COLUMNS, "reasons")
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed whose format changes, and recover quarantined rows under amended rules."""
+    load = CheckedLoad(spark, scratch_path(spark, "checked"))
+    load.load({CITYSTATE: read_table(spark, data_dir, "pickups_changing")})
+    load.replay(Amendments())
+    if moved := load.replay(Amendments()):
+        raise ReconciliationError(f"a repeated replay moved {moved} rows")
+    outcome = F.when(F.isnull("released"), "held").when(F.col("released"), "released")
+    return union_all([load.accepted(), load.quarantine()]).select(
+        "file_name", *STANDARD_COLUMNS, outcome.otherwise("accepted").alias("outcome"), "reasons"
     )
-    raw_values = ["raw.file_name", "raw.pickup_date", "raw.pickup_time"]
-    return quarantined.select("layout", *raw_values, *STANDARD_COLUMNS, "reasons")
 
 
 def drop_repeated_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +119,35 @@ def upsert_address_book(spark: SparkSession, data_dir: str) -> DataFrame:
     book.upsert(1, records)
     book.upsert(1, records)
     return book.outcomes(1)
+
+
+def compact_standard_table(
+    spark: SparkSession, data_dir: str, batches: int = 8, file_rows: int = FILE_ROWS
+) -> DataFrame:
+    """Append the feeds in batches, then merge their files by month, with a stop midway."""
+    records = standard_records(spark, data_dir, DELIVERY_COLUMNS)
+    arrival, shares = wall_seconds("received_at"), [no / batches for no in range(1, batches)]
+    (cuts,) = records.agg(F.percentile_approx(arrival, shares)).first()
+    batch = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
+    records = materialize(records.withColumn("batch", batch))
+
+    table = standard_table(spark, scratch_path(spark, "standard"))
+    parts = [records.where(F.col("batch") == number).drop("batch") for number in range(batches)]
+    for number, rows in enumerate(parts):
+        table.append(number, rows)
+    with suppress(_RunStoppedError):
+        table.compact(file_rows, audit=_stop_run)
+    table.compact(file_rows)
+    if table.append(0, parts[0]):
+        raise ReconciliationError("a batch was added again after it had been compacted")
+    return table.read().withColumn("data_file", F.input_file_name())
+
+
+def load_pickup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive and then the feeds into a star schema; a repeated load adds nothing."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.load(1, read_table(spark, data_dir, "pickup_archive"))
+    records = standard_records(spark, data_dir)
+    warehouse.load(2, records)
+    warehouse.load(2, records)
+    return warehouse.read()

@@ -51,6 +51,7 @@ def awkward_tables(seed=0, rows=1500):
             for code in ["", "P", "PX", "PX1", "PX12", "px", "M ", "112", "É", "O'", "%"]
         ],
         "rewrite_rules": _rules(rng),
+        "pickups_changing": [_changed(rng, *row) for row in _feed(rng, "citystate", rows)],
     }
 
 
@@ -99,6 +100,13 @@ def _feed(rng, layout, count):
     return rows + rows[: count // 10]
 
 
+def _changed(rng, name, arrival, date, time, street, locality):
+    date = rng.choice([date] * 4 + ["2024-03-10", " 2024-3-7 ", "2024-02-30", "24-03-07"])
+    time = rng.choice([time] * 5 + ["2:30 am", "12:05 AM ", "07:15 PM", "13:00 PM", "7:15PM"])
+    ending = rng.choice([""] * 4 + [" 10001", "   07030 ", " 1000", "\t10001"])
+    return name, arrival, date, time, street, locality and locality + ending
+
+
 def _csv_line(values):
     def field(value):
         value = (value or "").replace("\r", "").replace("\n", "")

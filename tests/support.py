@@ -20,6 +20,7 @@ _COLUMNS = {
     "pickups_fielded": f"{_FEED} state pu_from address street",
     "pickups_freetext": f"{_FEED} pick_up_address",
     "pickups_citystate": f"{_FEED} street_address city_state",
+    "pickups_changing": f"{_FEED} street_address city_state",
     "landing_files": "delivery_id:long file_name received_at:time csv_text",
     "pickup_archive": "datetime:time street_address city state source",
     "reviewed_pairs": "pair_id:long text_a text_b same_place:bool",

@@ -5,7 +5,10 @@ import pytest
 from curbline.cli import main
 from curbline.loads.address_book import AddressBook
 from curbline.loads.archive import Archive
+from curbline.loads.quarantine import CheckedLoad
 from curbline.loads.redeliveries import CurrentFiles
+from curbline.loads.standard_table import standard_table
+from curbline.loads.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -30,10 +33,34 @@ def test_csv_commands(run, spark, tmp_path):
 
 
 def test_load_commands(run, spark, tmp_path, capsys):
-    assert run("validate --citystate {0}/in {0}/good {0}/bad") == 0
-    assert spark.read.parquet(str(tmp_path / "good")).count() == 3
+    assert run("validate --citystate {0}/in {0}/checked") == 0
+    assert CheckedLoad(spark, str(tmp_path / "checked")).accepted().count() == 3
     assert [run("load --citystate {0}/in {0}/table") for _ in range(2)] == [0, 0]
     assert capsys.readouterr().out.splitlines() == ["3 rows added", "0 rows added"]
+    assert run("replay {0}/checked") == 0
+    assert capsys.readouterr().out == "0 rows released\n"
+
+
+def test_growing_tables(run, spark, tmp_path):
+    assert [run(f"append --citystate {{0}}/in {{0}}/table {no}") for no in (1, 2, 1)] == [0, 0, 0]
+    assert run("compact {0}/table") == 0
+    table = standard_table(spark, str(tmp_path / "table")).read()
+    assert (table.count(), len(table.inputFiles())) == (6, 1)
+    assert run("stream feeds {0}/live --csv --citystate {0}/in") == 0
+    assert run("warehouse {0}/live/records {0}/star 1") == 0
+    assert Warehouse(spark, str(tmp_path / "star")).facts().count() == 3
+
+
+def test_user_rules_are_an_option_of_publishing(run, spark, tmp_path):
+    texts = ["104 Dewrick Rd BX", "at La  Guardia, door 2"]
+    lines = "".join(f',,"{text}"\n' for text in texts)
+    (tmp_path / "Bolt_1.csv").write_text(f"Date,Time,Pick up address\n{lines}")
+    tables = "{1}/place_codes.parquet {1}/rewrite_rules.parquet"
+    cities = []
+    for option in ("", f"--user-rules {tables}"):
+        assert run("publish --freetext {0}/Bolt_1.csv {0}/records " + option) == 0
+        cities.append({row.city for row in spark.read.parquet(str(tmp_path / "records")).collect()})
+    assert cities == [{"NEWARK", None}, {"BRONX", "EAST ELMHURST"}]
 
 
 def test_commands_on_published_records(run, spark, tmp_path):

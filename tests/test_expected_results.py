@@ -17,11 +17,13 @@ WITH_LOOKUPS = [
     "geocode_pickups",
     "harmonize_addresses",
     "hotspot_zones",
+    "publish_anonymous_counts",
     "replace_redelivered_files",
     "resolve_place_keywords",
     "resolve_place_prefixes",
     "resolve_street_renames",
     "resume_interrupted_load",
+    "standardize_with_user_rules",
     "stream_address_bursts",
     "suggest_rewrite_rules",
     "unresolved_localities",

@@ -1,24 +1,31 @@
 """Stored tables under repeats, reordering and failures."""
 
+import math
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from curbline.catalog import expected_sql
+from curbline.loads import queries
 from curbline.loads.address_book import AddressBook
 from curbline.loads.archive import Archive
 from curbline.loads.incremental import DELIVERY_KEY, IncrementalLoad
-from curbline.loads.quarantine import ReconciliationError, load_with_quarantine
+from curbline.loads.quarantine import Amendments, CheckedLoad
 from curbline.loads.redeliveries import CurrentFiles
+from curbline.loads.warehouse import ADDRESSES, DAYS, Warehouse
 from curbline.operators.rulebook import Rulebook
 from curbline.plans.feeds import CITYSTATE, standardize_feeds
+from curbline.quality.checks import ReconciliationError
 from curbline.quality.records import FILE_KEY, file_report
-from curbline.records import STANDARD_SCHEMA
+from curbline.records import STANDARD_COLUMNS, STANDARD_SCHEMA
 from curbline.sources import folders, workspace
+from curbline.sources.compaction import CompactingTable
 from curbline.sources.landing import DELIVERIES_SCHEMA
 from curbline.sources.stored import BatchTable, PartitionedTable
-from tests.support import RULES_SCHEMA, assert_same_rows
+from tests.support import RULES_SCHEMA, assert_matches_sql, assert_same_rows
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 5, 7, 15) for month in (1, 2, 3))
 
@@ -46,11 +53,13 @@ def files_in(folder):
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 
 
-def test_working_storage_is_in_the_sessions_checkpoint_folder(spark):
-    path = workspace.scratch_path(spark, "trial")
-    named = spark.conf.get(workspace.CHECKPOINT_SETTING, None)
-    assert path.startswith(named or spark.sparkContext.getCheckpointDir())
-    assert path != workspace.scratch_path(spark, "trial")
+def test_working_storage_is_in_the_sessions_checkpoint_folder(spark, monkeypatch, tmp_path):
+    before = spark.sparkContext.getCheckpointDir()
+    assert workspace.scratch_path(spark, "trial") != workspace.scratch_path(spark, "trial")
+    assert spark.sparkContext.getCheckpointDir() == before
+    settings = {workspace.CHECKPOINT_SETTING: tmp_path.as_uri()}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default: settings.get(key))
+    assert workspace.scratch_path(spark, "trial").startswith(tmp_path.as_uri())
 
 
 def test_short_lived_scratch_frees_only_its_own_tables(spark):
@@ -178,11 +187,127 @@ def test_address_book_counts_an_old_batch_only_once(spark, tmp_path):
     )
 
 
+def test_a_small_upsert_writes_only_its_own_addresses(spark, tmp_path):
+    book = AddressBook(spark, str(tmp_path))
+    book.upsert(0, records(spark, *[(JANUARY, f"{n} OAK ST") for n in range(2000)]))
+    before = files_in(tmp_path)
+    small = records(spark, *[(MARCH, f"{n} OAK ST") for n in range(1950, 2050)])
+    book.upsert(1, small)
+    written = files_in(tmp_path).items() - before.items()
+    assert spark.read.parquet(*[str(file) for file, _ in written]).count() == 100
+
+    expected = book.read().collect()
+    book.compact()
+    book.upsert(1, small)
+    assert_same_rows(book.read(), expected)
+    assert spark.read.parquet(*book.read().inputFiles()).count() == len(expected) == 2050
+
+
+def test_compaction_survives_a_stop_and_rewrites_only_what_changed(spark, tmp_path):
+    table = CompactingTable(spark, str(tmp_path), "id long", F.col("id") % 2)
+
+    def assert_holds(*ids, tidy=True):
+        assert_same_rows(table.read(), [(each,) for each in ids])
+        stored = {file.as_uri() for file in files_in(tmp_path) if "ledger" not in file.parts}
+        assert (len(stored) == len(table.read().inputFiles())) == tidy
+
+    assert all(table.append(number, spark.range(3)) for number in (7, 2))
+    with pytest.raises(CrashError):
+        table.compact(audit=crash)
+    assert_holds(0, 0, 1, 1, 2, 2, tidy=False)
+    table.compact()
+    assert not table.append(2, spark.range(3))
+    compacted = files_in(tmp_path)
+    table.compact()
+    assert files_in(tmp_path) == compacted
+
+    assert table.append(5, spark.range(9, 10))
+    table.compact()
+    assert_holds(0, 0, 1, 1, 2, 2, 9)
+    (untouched,) = [file for file in compacted if "part=0" in file.parts]
+    assert files_in(tmp_path)[untouched] == compacted[untouched]
+
+
+def test_compaction_verifies_and_leaves_files_of_earlier_runs(spark, tmp_path, monkeypatch):
+    BatchTable(spark, str(tmp_path / "batches"), "id long").write(1, spark.range(3))
+    table = CompactingTable(spark, str(tmp_path), "id long", F.lit("all"))
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "_in_slices", lambda rows, _: rows.limit(2).selectExpr("*", "0 part"))
+        with pytest.raises(ReconciliationError):
+            table.compact()
+    assert table.superseded() == []
+    table.compact()
+    assert table.superseded() == [f"{tmp_path}/batches/batch_no=1"]
+    assert files_in(tmp_path / "batches")
+    assert table.read().count() == 3
+
+
+def test_compacted_months_have_few_files_of_bounded_size(spark, awkward_dir):
+    table = queries.compact_standard_table(spark, awkward_dir, file_rows=100)
+    sql = expected_sql("stream_standardize_feeds")
+    assert_matches_sql(table.drop("data_file"), sql, awkward_dir)
+    months = defaultdict(Counter)
+    for row in table.collect():
+        months[row.datetime and (row.datetime.year, row.datetime.month)][row.data_file] += 1
+    assert sum(map(len, months.values())) == len(table.inputFiles())
+    for files in months.values():
+        assert max(files.values()) <= 100
+        assert len(files) <= math.ceil(2 * files.total() / 100)
+
+
+def test_warehouse_returns_its_input_under_one_key_per_value(spark, awkward_dir):
+    result = queries.load_pickup_warehouse(spark, awkward_dir)
+    sql = f"""
+        SELECT 1 AS load_no, * FROM pickup_archive
+        UNION ALL SELECT 2, * FROM ({expected_sql("standardize_all_feeds")})
+    """
+    assert_matches_sql(result.drop("day_key", "address_key", "source_key"), sql, awkward_dir)
+    rows = result.collect()
+    for row in rows:
+        assert row.day_key == (int(f"{row.datetime:%Y%m%d}") if row.datetime else 0)
+    for key, values in (("address_key", slice(5, 8)), ("source_key", slice(8, 9))):
+        pairs = {(row[key], row[values]) for row in rows}
+        assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
+        first = {row[key] for row in rows if row.load_no == 1}
+        assert min(dict(pairs).keys() - first) > max(first)
+
+
+def test_a_stopped_warehouse_load_is_unseen_and_keys_never_change(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load(1, records(spark, (JANUARY, "M"), (None, None)))
+    before, facts = files_in(tmp_path), warehouse.read().collect()
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_newcomers", lambda self, dimension, _: self.members(dimension))
+        with pytest.raises(ReconciliationError):
+            warehouse.load(2, records(spark, (JANUARY, "M")))
+    assert_same_rows(warehouse.read(), facts)
+    warehouse.load(2, records(spark, (JANUARY, "M"), (MARCH, "A")))
+    assert before.items() <= files_in(tmp_path).items()
+    addresses = warehouse.members(ADDRESSES).select("street_address", "address_key")
+    assert_same_rows(addresses, [(None, 1), ("M", 2), ("A", 3)])
+    assert_same_rows(warehouse.members(DAYS).select("day_key"), [(0,), (20240105,), (20240305,)])
+
+
 def test_quarantine_keeps_the_whole_raw_row(spark, tmp_path):
-    raw_feeds = feed(spark, ("A_1.csv", MARCH, "M"), ("A_1.csv", MARCH, " rye "))
-    accepted, quarantined = load_with_quarantine(raw_feeds, f"{tmp_path}/good", f"{tmp_path}/bad")
-    assert accepted.collect() == [(JANUARY, "1 OAK ST", "MANHATTAN", "NY", "A")]
-    assert quarantined.select("raw.city_state", "reasons").collect() == [(" rye ", "bad_state")]
+    load = CheckedLoad(spark, str(tmp_path))
+    load.load(feed(spark, ("A_1.csv", MARCH, "M"), ("A_1.csv", MARCH, " rye ")))
+    (accepted,) = load.accepted().select(*STANDARD_COLUMNS).collect()
+    assert accepted == (JANUARY, "1 OAK ST", "MANHATTAN", "NY", "A")
+    (held,) = load.quarantine().select("raw.city_state", "reasons").collect()
+    assert held == (" rye ", "bad_state")
+
+
+def test_replays_can_empty_the_quarantine_and_a_repeat_writes_nothing(spark, tmp_path):
+    load = CheckedLoad(spark, str(tmp_path))
+    load.load(feed(spark, ("A_1.csv", MARCH, "M 10001"), ("A_1.csv", MARCH, "RYE NY USA")))
+    assert load.replay(Amendments()) == 1
+    before = files_in(tmp_path)
+    assert load.replay(Amendments()) == 0
+    assert files_in(tmp_path) == before
+    assert load.replay(Amendments(locality_ending=" USA")) == 1
+    assert load.quarantine().count() == 0
+    accepted = load.accepted().select("city", "released")
+    assert_same_rows(accepted, [("MANHATTAN", True), ("RYE", True)])
 
 
 def test_rules_that_lose_rows_are_caught(spark, tmp_path):
@@ -192,6 +317,6 @@ def test_rules_that_lose_rows_are_caught(spark, tmp_path):
     )
     raw_feeds = {lossy: feed(spark, ("A_1.csv", MARCH, "M"), ("A_1.csv", MARCH, "RYE"))[CITYSTATE]}
     with pytest.raises(ReconciliationError, match="read 2 rows but wrote 1"):
-        load_with_quarantine(raw_feeds, f"{tmp_path}/good", f"{tmp_path}/bad")
+        CheckedLoad(spark, str(tmp_path)).load(raw_feeds)
     with pytest.raises(Exception, match="A_1.csv has 2 raw rows but 1 records"):
         file_report(raw_feeds, standardize_feeds(raw_feeds, FILE_KEY)).count()
