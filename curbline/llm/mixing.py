@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbline.llm.columns import columns_named, text_or_empty, word_count
 from curbline.operators.joins import lookup_join
+from curbline.operators.ranking import ranked_in_order
 from curbline.sources.workspace import Measured, materialize, measure
 
 
@@ -179,16 +180,5 @@ def _with_schedules(sources: DataFrame, curriculum: Curriculum) -> DataFrame:
         return sources.withColumn("schedule", F.coalesce(*named, Schedule.through(0).as_column()))
     choices = F.array(*(schedule.as_column() for schedule in schedules))
     turn = (F.col("rank") % len(schedules)).cast("int")
-    return _ranked(sources).select(*sources.columns, F.get(choices, turn).alias("schedule"))
-
-
-def _ranked(sources: DataFrame) -> DataFrame:
-    """Number the sources from 0 without bringing them into one task, for they may be web hosts."""
-    order = F.col("source").asc_nulls_last()
-    ranged = materialize(
-        sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
-    )
-    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    firsts = measure(ranged.groupBy("range").count().select("range", before.alias("first")))
-    within = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
-    return lookup_join(ranged, firsts, ["range"]).withColumn("rank", F.col("first") + within)
+    ranked = ranked_in_order(sources, [F.col("source").asc_nulls_last()], "rank")
+    return ranked.select(*sources.columns, F.get(choices, turn).alias("schedule"))
