@@ -63,7 +63,8 @@ def odd_documents():
 
 def as_table(rows, schema=DOCUMENTS):
     """Tuples as an Arrow table; missing trailing values are null."""
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
+    named = [dict(zip(schema.names, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, rows, schema=DOCUMENTS, partitions=3):

@@ -83,7 +83,8 @@ def test_query_on_held_out_documents(spark, sample, tmp_path):
     pq.write_table(as_table(hidden), tmp_path / "documents.parquet")
     found = {row.doc_id: row for row in queries.document_languages(spark, str(tmp_path)).collect()}
     assert {doc_id for doc_id, row in found.items() if row.held_out} == held_out
-    right = [found[row["doc_id"]].lang_pred == row["lang"] for row in docs if row["doc_id"] in held_out]
+    unseen = [row for row in docs if row["doc_id"] in held_out]
+    right = [found[row["doc_id"]].lang_pred == row["lang"] for row in unseen]
     assert np.mean(right) > 0.98
 
 

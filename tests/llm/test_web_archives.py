@@ -45,7 +45,7 @@ def test_directory_of_a_file_by_the_standard_library(monkeypatch, zip64):
     data = zipped([*members, ("small", b"x", 0)], comment=b"PK\x05\x06 is in the comment, too" * 9)
     assert (b"PK\x06\x06" in data) == zip64
     file = pa.BufferReader(data)
-    found = [(each.name, open_member(file, each).read(), each.method) for each in read_members(file)]
+    found = [(one.name, open_member(file, one).read(), one.method) for one in read_members(file)]
     assert found == [*members, ("small", b"x", 0)]
 
 
@@ -91,8 +91,9 @@ def test_round_trip_of_odd_pages(spark, tmp_path):
     assert max(row.records for row in written) < 120
 
     records = read_records(read_index(spark, str(folder), split_bytes=1000), split_bytes=5000)
+    resolved = resolve_revisits(records, "payload")
     assert_same_rows(
-        resolve_revisits(records, "payload").select("page_id", "payload", "record_type", "refers_to"),
+        resolved.select("page_id", "payload", "record_type", "refers_to"),
         [(page_id, (html or "").encode(), "response", None) for page_id, _, html in responses]
         + [(page_id, html.encode(), "revisit", -6) for page_id, _, html in revisits],
     )
@@ -114,10 +115,12 @@ def test_only_the_wanted_ranges_of_foreign_packages_are_read(spark, tmp_path):
     archive, line = indexed(1, resource(1), "a.warc")
     (tmp_path / "1.zip").write_bytes(zipped([archive, ("indexes/i.cdxj", b"!meta\n" + line, 8)]))
     archive, line = indexed(2, gzip.compress(resource(2)), "a.warc.gz")
-    (tmp_path / "2.wacz").write_bytes(zipped([("indexes/i.cdx.gz", gzip.compress(line), 0), archive]))
+    packed_index = "indexes/i.cdx.gz", gzip.compress(line), 0
+    (tmp_path / "2.wacz").write_bytes(zipped([packed_index, archive]))
     (tmp_path / "3.wacz").write_bytes(zipped([("archive/a.warc", resource(3) + resource(4), 0)]))
     index = read_index(spark, str(tmp_path))
-    assert_same_rows(read_records(index).select("payload"), [(b"body %d" % n,) for n in (1, 2, 3, 4)])
+    bodies = [(b"body %d" % number,) for number in (1, 2, 3, 4)]
+    assert_same_rows(read_records(index).select("payload"), bodies)
     assert [row.payload for row in read_records(index.where("url = 'u2'")).collect()] == [b"body 2"]
 
     (tmp_path / "torn.wacz").write_bytes(zipped([archive])[:-9])
