@@ -8,6 +8,8 @@ null ids, ties and repeated rows are ordered.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from curbline.llm.language import LanguageModel, keep_identified
 from curbline.llm.line_dedup import remove_repeated_lines
 from curbline.llm.mixing import mix_documents
 from curbline.llm.near_dedup import drop_near_duplicates
+from curbline.llm.packing import assemble_sequences
+from curbline.session import build_session
 from curbline.sources.tables import read_table
 from curbline.sources.workspace import materialize
 
@@ -44,7 +48,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one row with the smallest id of each class of near copies, repeats or blank texts."""
+    """Keep one row, with the smallest id, of each class of near copies, repeats or blank texts."""
     return drop_near_duplicates(docs)
 
 
@@ -73,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Prepare a data folder's documents and write the training sequences as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    pieces = run(build_session(), args.data_dir)
+    assemble_sequences(pieces, recipe.END_ID, recipe.SEQUENCE_LENGTH).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
