@@ -6,6 +6,7 @@ place should yield the same parts, whatever venue, district or note they add.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,17 @@ from curbline.operators.streets import standardize_words
 # street's name or a district; nothing tells which.
 PARTS = ("house", "direction", "name", "kind", "tail", "locality", "state")
 
+
+def _slips(word: str) -> Iterator[str]:
+    """The word with one letter after the first left out, doubled or swapped with the next."""
+    for at in range(1, len(word)):
+        head, letter, rest = word[:at], word[at], word[at + 1 :]
+        yield from (head + rest, head + 2 * letter + rest, head + rest[:1] + letter + rest[1:])
+
+
 _WORDS = {
+    **dict.fromkeys(_slips("STREET"), "ST"),
+    **dict.fromkeys(_slips("AVENUE"), "AVE"),
     **vocabulary.STREET_WORDS,
     "EAST": "E",
     "WEST": "W",
@@ -62,7 +73,11 @@ _BOROUGHS = {
 # The end of an address, and the state that it stands for. A lone N is a state cut short.
 _STATES = {"NY": "NY", "LI": "NY", "LONG ISLAND": "NY", "WE": "NY", "NJ": "NJ", "CT": "CT", "N": ""}
 
-_ASIDES = r'\([^()]*\)|"[^"]*"|#\S*| 1/2\b'
+# Remarks in brackets or quotes, unit and floor numbers, half house numbers and dashes.
+_ASIDES = (
+    r'\([^()]*\)|"[^"]*"|#\S*| (?i:apt|fl|floor|rm|room|ste|suite|unit)\.? [0-9]+[A-Za-z]?\b'
+    r"| 1/2\b|[–—]"
+)
 _STATE = rf"(?:^| )({'|'.join(_STATES)})\z"
 _BOROUGH = rf"(?:^| )({'|'.join(_BOROUGHS)})\z"
 
@@ -99,7 +114,9 @@ def with_parts(rows: DataFrame, column: str, output: str) -> DataFrame:
     town, state, borough = map(F.col, ("_town", "_state", "_borough"))
     named = F.when(state.isin("", "NY"), looked_up(F.regexp_extract(town, _BOROUGH, 1), _BOROUGHS))
     tail = F.when(borough.isNotNull() & (kind == ""), F.regexp_replace(town, _BOROUGH, ""))
-    place = F.coalesce(borough, town), F.when(borough.isNotNull(), "NY").otherwise(state)
+    # With no town before it, NY is what a company writes when it does not know.
+    stated = F.when(borough.isNotNull(), "NY").when((town != "") | (state != "NY"), state)
+    place = F.coalesce(borough, town), stated.otherwise("")
     parts = zip(PARTS, (house, direction, name, kind, tail.otherwise(""), *place), strict=True)
     return (
         rows.withColumn("_text", F.concat(F.lit(_OPENING), plain))

@@ -170,6 +170,8 @@ def test_address_parts(spark):
         "1 Martin Luther King Blvd NYC": "1||MARTIN LUTHER KING|BLVD||MANHATTAN|NY",
         "1 Martin Van Buren NYC": "1||MARTIN||VAN BUREN|MANHATTAN|NY",
         "8 Oak St West New York NJ": "8||OAK|ST||W NEW YORK|NJ",
+        "2 Elm Rd – fl 3, NY": "2||ELM|RD|||",
+        "552 E 197 Steet M": "552|E|197TH|ST||MANHATTAN|NY",
         None: "||||||",
     }
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
