@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm.columns import nulls_last, text_or_empty
+from curbline.llm.selection import kept_rows
 from curbline.operators.joins import lookup_join
 from curbline.sources.tables import spread_by
 from curbline.sources.workspace import measure
@@ -61,6 +62,13 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 8) -> DataFrame:
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, fan_in: int = 8) -> DataFrame:
+    """The rows that :func:`exact_duplicates` keeps, with all their columns."""
+    digest = F.sha2(normalized(text_or_empty("row.text")), 256)
+    keys = {"doc_id": F.col("row.doc_id"), "text_sha256": digest}
+    return kept_rows(docs, keys, lambda: exact_duplicates(docs, fan_in))
+
+
 def merge_runs(entries: DataFrame, runs: int, fan_in: int) -> DataFrame:
     """Merge runs of ``(digest, witness, smallest, group_size)``, numbered by ``run``, into one.
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import io
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm import byte_cnn
@@ -47,6 +48,20 @@ class LanguageModel:
         texts = [row.excerpt.encode().lower() for row in sample]
         return cls(tuple(languages.tolist()), byte_cnn.train(texts, labels, steps, seed))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """A saved model."""
+        languages, weights = spark.read.parquet(path).first()
+        with np.load(io.BytesIO(weights)) as arrays:
+            return cls(tuple(languages), byte_cnn.ByteNetwork(**arrays))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table of one row."""
+        weights = io.BytesIO()
+        np.savez(weights, **asdict(self.network))
+        row = pa.table({"languages": [self.languages], "weights": [weights.getvalue()]})
+        spark.createDataFrame(row).write.parquet(path)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its ``score`` from 0 to 1, judging by ``text`` alone.
 

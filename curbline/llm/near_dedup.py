@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from curbline.llm import darts
 from curbline.llm.batches import per_text
-from curbline.llm.columns import boxed, nulls_last, text_or_empty
+from curbline.llm.columns import nulls_last, text_or_empty
+from curbline.llm.selection import kept_rows
 from curbline.llm.shingles import shingle, spanning_links
 from curbline.operators.graphs import with_component
 from curbline.operators.joins import lookup_join
@@ -61,18 +62,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns, whatever their names."""
-
-    def find_losers() -> DataFrame:
-        verdicts = _verdicts(docs, likeness).where(~F.col("kept"))
-        return verdicts.select("doc_id", "node", "repeats_keeper").distinct()
-
-    losers = measure_outcome(docs.sparkSession, find_losers, repeats=F.bool_or("repeats_keeper"))
-    keyed = boxed(docs).select("row", "row.doc_id", _node(text_or_empty("row.text")))
-    marked = lookup_join(keyed, losers, ["doc_id", "node"])
-    kept = marked.where(F.col("repeats_keeper").isNull())
-    if losers.figures["repeats"]:
-        kept = kept.unionByName(marked.where("repeats_keeper").dropDuplicates(["node"]))
-    return kept.select("row.*")
+    keys = {"doc_id": F.col("row.doc_id"), "node": _node(text_or_empty("row.text"))}
+    return kept_rows(docs, keys, lambda: _verdicts(docs, likeness))
 
 
 def _node(text: Column) -> Column:
@@ -103,7 +94,6 @@ def _verdicts(docs: DataFrame, likeness: Likeness) -> DataFrame:
         keeper["value"].alias("class_id"),
         F.coalesce("size", F.lit(1)).alias("class_size"),
         (keeper == member).alias("kept"),
-        (keeper.dropFields("copy") == member.dropFields("copy")).alias("repeats_keeper"),
     )
 
 

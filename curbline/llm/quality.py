@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from curbline.llm import quantiles
 from curbline.llm.arrays import run_lengths, scramble, starts_run
 from curbline.llm.batches import Words, per_text, split_lines
+from curbline.llm.columns import boxed
+from curbline.llm.selection import kept_rows
 from curbline.operators.joins import lookup_join
 from curbline.sources.workspace import materialize, measure
 
@@ -71,6 +73,14 @@ def judge_quality(docs: DataFrame, tolerance: float = 3.0, min_documents: int =
     return apply_thresholds(features, fit_thresholds(features, tolerance, min_documents))
 
 
+def keep_usual(docs: DataFrame, tolerance: float = 3.0, min_documents: int = 50) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with all their columns."""
+    # A verdict depends on text, language and source alone, so those stand in for the id.
+    key = F.struct(F.sha2("row.text", 256).alias("text"), "row.lang", "row.source")
+    keyed = boxed(docs).select(key.alias("doc_id"), "row.text", "row.lang", "row.source")
+    return kept_rows(docs, {"doc_id": key}, lambda: judge_quality(keyed, tolerance, min_documents))
+
+
 def count_features(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``source``, ``base_failed`` and these counts of each text.
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.llm import queries
-from curbline.llm.exact_dedup import exact_duplicates, merge_runs
-from tests.llm.support import frame, odd_documents, plan_of, sql_rows
+from curbline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merge_runs
+from tests.llm.support import assert_own_columns_intact, frame, odd_documents, plan_of, sql_rows
 from tests.support import assert_same_rows
 
 
@@ -36,6 +36,13 @@ def test_odd_rows_and_a_dominant_text_over_several_rounds(spark, fan_in):
     assert_same_rows(exact_duplicates(frame(spark, rows, partitions=11), fan_in), brute_force(rows))
 
 
+def test_one_row_of_each_group_stays_with_its_columns(spark):
+    kept = drop_exact_duplicates(frame(spark, odd_documents() * 2)).collect()
+    expected = [row[:1] for row in brute_force(odd_documents()) if row[3]]
+    assert_same_rows([row[:1] for row in kept], expected)
+    assert_own_columns_intact(kept)
+
+
 def test_no_documents(spark):
     assert exact_duplicates(frame(spark, [])).collect() == []
 

@@ -73,6 +73,13 @@ def test_odd_rows_and_whole_texts(spark, model):
     assert_own_columns_intact(kept)
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = LanguageModel.load(spark, str(tmp_path / "model"))
+    docs = frame(spark, [(1, "karomi"), (2, "akorim")])
+    assert sorted(loaded.predict(docs).collect()) == sorted(model.predict(docs).collect())
+
+
 def test_query_on_held_out_documents(spark, sample, tmp_path):
     docs = stored_rows(sample, "documents")
     held_out = {row["doc_id"] for row in docs if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0}

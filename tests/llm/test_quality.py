@@ -8,8 +8,15 @@ import pyarrow as pa
 import pytest
 
 from curbline.llm import quantiles, queries
-from curbline.llm.quality import judge_quality
-from tests.llm.support import frame, odd_documents, prose, stored_rows, words_of
+from curbline.llm.quality import judge_quality, keep_usual
+from tests.llm.support import (
+    assert_own_columns_intact,
+    frame,
+    odd_documents,
+    prose,
+    stored_rows,
+    words_of,
+)
 from tests.support import assert_same_rows
 
 
@@ -48,6 +55,9 @@ def test_counts_of_odd_and_repetitive_texts(spark):
     found = judge_quality(frame(spark, rows)).collect()
     assert_same_rows([row[:7] for row in found], [base_counts(*row) for row in rows])
     assert all(row.kept in (True, False) for row in found)
+    kept = keep_usual(frame(spark, rows)).collect()
+    assert_same_rows([row[:1] for row in kept], [row[:1] for row in found if row.kept])
+    assert_own_columns_intact(kept)
 
 
 def test_merged_sketches_keep_their_error_bound(spark):
