@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbline.llm.arrays import ranges
 from curbline.llm.batches import Batches, sliced, split_lines
 from curbline.llm.columns import boxed
 from curbline.llm.line_index import candidate_entries
 from curbline.llm.line_signatures import COUNT_CELLS, WordSets, count_cell, suffices
+from curbline.operators.columns import union_all
 from curbline.operators.joins import lookup_join, salted_join
 from curbline.sources.workspace import materialize, measure, measure_outcome
 
 _DOCUMENT = ("doc_id", "text_hash")
 _SET = ("set_key", "checksum")
-_CENSUS = (*_DOCUMENT, "line_no", *_SET, "cell", "lines")
+_MEMBER = ("line", "size", "reach")
+# A row of the census describes either a line or one task's counts for a block of cells.
+_CENSUS = pa.schema(
+    dict.fromkeys((*_DOCUMENT, "line_no", *_SET, "block"), pa.int64()) | {"counts": pa.binary()}
+)
+_COUNT_BLOCKS = 256
 _TURN_GROWTH = 64.0
 
 
@@ -83,7 +89,8 @@ def _removals(texts: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("line", F.monotonically_increasing_id())
     )
     members = materialize(entries.distinct().join(suspects, "set_key").drop("set_key", "place"))
-    similar = suspects.join(_later_matches(members, _fetch(texts, suspects), threshold), "line")
+    matched = _later_matches(members, _fetch(texts, suspects), threshold)
+    similar = suspects.join(matched, "line", "left_semi")
     return (
         lines.where(~is_first)
         .select("place.*")
@@ -96,9 +103,9 @@ def _removals(texts: DataFrame, threshold: Fraction) -> DataFrame:
 def _take_census(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """In one pass, the ``place`` and set of every line, and the lines per cell of words."""
 
-    def as_batch(length: int, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-        absent = pa.nulls(length, pa.int64())
-        return pa.record_batch({name: columns.get(name, absent) for name in _CENSUS})
+    def as_batch(length: int, **columns: pa.Array | np.ndarray | list) -> pa.RecordBatch:
+        filled = [columns.get(each.name, pa.nulls(length, each.type)) for each in _CENSUS]
+        return pa.record_batch(filled, schema=_CENSUS)
 
     def count(batches: Batches) -> Batches:
         cell_counts = np.zeros(COUNT_CELLS, np.int64)
@@ -113,15 +120,22 @@ def _take_census(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 set_key=sets.keys(),
                 checksum=sets.checksums(),
             ).filter(sets.sizes > 0)
-        used = np.flatnonzero(cell_counts)
-        yield as_batch(len(used), cell=used, lines=cell_counts[used])
+        if cell_counts.any():
+            blocks = [block.tobytes() for block in np.split(cell_counts, _COUNT_BLOCKS)]
+            yield as_batch(_COUNT_BLOCKS, block=np.arange(_COUNT_BLOCKS), counts=blocks)
 
-    census = materialize(texts.mapInArrow(count, ", ".join(f"{name} long" for name in _CENSUS)))
-    totals = census.where(F.col("cell").isNotNull()).groupBy("cell").sum("lines").toArrow()
+    def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        blocks = (block for batch in batches for block in batch["counts"].to_pylist())
+        total = sum(np.frombuffer(block, np.int64) for block in blocks).astype(np.float32)
+        yield pa.record_batch({"block": [key[0].as_py()], "counts": [total.tobytes()]})
+
+    census = materialize(texts.mapInArrow(count, from_arrow_schema(_CENSUS)))
+    partial_counts = census.select("block", "counts").dropna().groupBy("block")
     counts = np.zeros(COUNT_CELLS, np.float32)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
+    for block, total in partial_counts.applyInArrow(add_up, "block long, counts binary").collect():
+        counts.reshape(_COUNT_BLOCKS, -1)[block] = np.frombuffer(total, np.float32)
     place = F.struct(F.isnull("doc_id").alias("missing"), *_DOCUMENT, "line_no")
-    return census.where(F.col("cell").isNull()).select(*_SET, place.alias("place")), counts
+    return census.where(F.col("block").isNull()).select(*_SET, place.alias("place")), counts
 
 
 def _fetch(texts: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -144,53 +158,54 @@ def _later_matches(members: DataFrame, contents: DataFrame, threshold: Fraction)
     its earliest, then about 64 others, then 64 times as many, until all have had their turn. A
     line stops asking once it has a match, so a family of near copies is never paired up.
     """
-    buckets = members.groupBy("signature").agg(
-        F.min("line").alias("first"), F.count("*").alias("n")
+    first = F.struct(*(F.min_by(name, "line").alias(name) for name in _MEMBER))
+    buckets = members.groupBy("signature").agg(first.alias("other"), F.count("*").alias("crowd"))
+    followers = materialize(
+        salted_join(members, buckets, ["signature"], "inner").where("other.line < line")
     )
-    queue_place = F.pmod(F.xxhash64("line"), F.lit(2**40)) / 2**40 * F.col("n")
-    later_turn = 1 + F.floor(F.log(_TURN_GROWTH, F.greatest(queue_place, F.lit(1.0))))
+    found = [_verified(followers, contents, threshold)]
+
+    unmatched = followers.where("crowd > 2").join(found[0], "line", "left_anti")
+    unsettled = unmatched.groupBy("signature").agg(F.max("line").alias("last_asking"))
+    queue_place = F.pmod(F.xxhash64("line"), F.lit(2**40)) / 2**40 * F.col("crowd")
+    turn = F.floor(F.log(_TURN_GROWTH, F.greatest(queue_place, F.lit(1.0))))
     seated = measure(
-        salted_join(members, buckets, ["signature"], "inner")
-        .withColumn("turn", F.when(F.col("line") == F.col("first"), 0).otherwise(later_turn))
-        .drop("first", "n"),
-        last_turn=F.max("turn"),
+        salted_join(followers, unsettled, ["signature"], "inner")
+        .where("line <= last_asking")
+        .select("signature", *_MEMBER, turn.alias("turn")),
+        turns=F.sort_array(F.collect_set("turn")),
     )
+    for number in seated.figures["turns"]:
+        asking = seated.rows.join(union_all(found), "line", "left_anti")
+        asked = seated.rows.where(F.col("turn") == number)
+        asked = asked.select("signature", F.struct(*_MEMBER).alias("other"))
+        meetings = salted_join(asking, asked, ["signature"], "inner", keys_from=seated.rows)
+        found.append(_verified(meetings, contents, threshold))
+    return union_all(found)
+
 
-    asking, found = seated.rows.where(F.col("turn") > 0), []
-    for turn in range((seated.figures["last_turn"] or 0) + 1):
-        if found:
-            asking = materialize(asking.join(found[-1], "line", "left_anti"))
-        pairs = _candidates(asking, seated.rows.where(F.col("turn") == turn), threshold)
-        found.append(materialize(_verified(pairs, contents, threshold)))
-    return reduce(DataFrame.unionByName, found)
+def _verified(meetings: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``line`` that meets an earlier ``other`` one whose very words are similar enough."""
 
+    def is_similar(line: bytes, earlier: bytes) -> bool:
+        words, earlier_words = set(line.split()), set(earlier.split())
+        return suffices(len(words & earlier_words), len(words), len(earlier_words), threshold)
+
+    def keep_similar(batches: Batches) -> Batches:
+        for batch in batches:
+            texts = (batch[name].cast(pa.binary()).to_pylist() for name in ("content", "theirs"))
+            yield batch.select(["line"]).filter(list(map(is_similar, *texts)))
 
-def _candidates(asking: DataFrame, asked: DataFrame, threshold: Fraction) -> DataFrame:
-    others = asked.select("signature", F.struct("line", "size", "reach").alias("other"))
     reach = F.least("reach", "other.reach")
-    return materialize(
-        salted_join(asking, others, ["signature"], "inner")
-        .where(F.col("other.line") < F.col("line"))
+    pairs = materialize(
+        meetings.where("other.line < line")
         .where(suffices(reach, F.col("size"), F.col("other.size"), threshold))
         .select("line", F.col("other.line").alias("earlier"))
         .distinct()
     )
-
-
-def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
-    def word_set(content: str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(content, F.lit(r"\S+"), 0))
-
-    def similar(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        return suffices(shared, F.size(sets[0]), F.size(sets[1]), threshold)
-
-    # As a function's argument the two sets are built once, not once for each mention.
-    both = F.array(F.array(word_set("content"), word_set("earlier_content")))
-    return (
-        salted_join(pairs, contents.toDF("earlier", "earlier_content"), ["earlier"], "inner")
-        .join(contents, "line")
-        .where(F.exists(both, similar))
-        .select("line")
-        .distinct()
+    contents = contents.select("line", "content")
+    return materialize(
+        salted_join(pairs, contents.toDF("earlier", "theirs"), ["earlier"], "inner")
+        .transform(salted_join, contents, ["line"], "inner", keys_from=pairs)
+        .mapInArrow(keep_similar, "line long")
     )
