@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbline.llm.arrays import ranges
-from curbline.llm.batches import Batches, sliced, split_lines
+from curbline.llm.batches import Batches, per_text, sliced, split_lines
 from curbline.llm.columns import boxed
 from curbline.llm.line_index import candidate_entries
-from curbline.llm.line_signatures import COUNT_CELLS, WordSets, count_cell, suffices
+from curbline.llm.line_signatures import BITMAP_LONGS, COUNT_CELLS, WordSets, count_cell, suffices
 from curbline.operators.columns import union_all
 from curbline.operators.joins import lookup_join, salted_join
 from curbline.sources.workspace import materialize, measure, measure_outcome
@@ -139,7 +139,7 @@ def _take_census(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def _fetch(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The ``content`` of each suspect ``line``."""
+    """The ``content`` and ``bitmap`` of each suspect ``line``."""
     wanted = suspects.select("line", "place.*").groupBy(*_DOCUMENT)
     wanted = measure(wanted.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
     return materialize(
@@ -148,6 +148,7 @@ def _fetch(texts: DataFrame, suspects: DataFrame) -> DataFrame:
         .select("lines", F.inline("wanted"))
         .select("line", F.get("lines", F.col("line_no").cast("int")).alias("content"))
         .distinct()
+        .withColumn("bitmap", per_text(_bitmaps, "array<bigint>", F.col("content")))
     )
 
 
@@ -172,18 +173,34 @@ def _later_matches(members: DataFrame, contents: DataFrame, threshold: Fraction)
     seated = measure(
         salted_join(followers, unsettled, ["signature"], "inner")
         .where("line <= last_asking")
-        .select("signature", *_MEMBER, turn.alias("turn")),
+        .join(contents.select("line", "bitmap"), "line")
+        .select("signature", *_MEMBER, "bitmap", turn.alias("turn")),
         turns=F.sort_array(F.collect_set("turn")),
     )
     for number in seated.figures["turns"]:
         asking = seated.rows.join(union_all(found), "line", "left_anti")
         asked = seated.rows.where(F.col("turn") == number)
-        asked = asked.select("signature", F.struct(*_MEMBER).alias("other"))
+        asked = asked.select("signature", F.struct(*_MEMBER, "bitmap").alias("other"))
         meetings = salted_join(asking, asked, ["signature"], "inner", keys_from=seated.rows)
-        found.append(_verified(meetings, contents, threshold))
+        found.append(_verified(meetings.where(_bitmaps_allow(threshold)), contents, threshold))
     return union_all(found)
 
 
+def _bitmaps(lines: pa.Array) -> pa.Array:
+    longs = WordSets.of(lines).bitmaps().ravel()
+    return pa.ListArray.from_arrays(np.arange(len(lines) + 1) * BITMAP_LONGS, longs)
+
+
+def _bitmaps_allow(threshold: Fraction) -> Column:
+    """Dismisses, inside the join, most meetings of a family with a line that just misses it."""
+    differing = sum(
+        F.bit_count(F.col("bitmap")[at].bitwiseXOR(F.col("other.bitmap")[at]))
+        for at in range(BITMAP_LONGS)
+    )
+    size, other_size = F.col("size"), F.col("other.size")
+    return suffices((size + other_size - differing) / 2, size, other_size, threshold)
+
+
 def _verified(meetings: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``line`` that meets an earlier ``other`` one whose very words are similar enough."""
 

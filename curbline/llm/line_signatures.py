@@ -27,8 +27,9 @@ from curbline.llm.batches import Words, hash_texts
 # Words are counted in a fixed number of hashed cells. Any order of the words gives the same
 # matches, so words that share a cell cost some speed at most.
 COUNT_CELLS = 2**20
+BITMAP_LONGS = 8
 
-Numbers = TypeVar("Numbers", np.ndarray, Column)
+Numbers = TypeVar("Numbers", int, np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,14 @@ class WordSets:
         """A second hash, independent of :meth:`keys`."""
         return self._sums(scramble(self.words))
 
+    def bitmaps(self) -> np.ndarray:
+        """Each word flips one bit, so two sets differ in at least as many words as bits."""
+        bit = (self.words >> np.uint64(40)).view(np.int64) % (64 * BITMAP_LONGS)
+        line = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        bitmaps = np.zeros(len(self.sizes) * BITMAP_LONGS, np.int64)
+        np.bitwise_xor.at(bitmaps, line * BITMAP_LONGS + bit // 64, 1 << bit % 64)
+        return bitmaps.reshape(-1, BITMAP_LONGS)
+
     def _sums(self, values: np.ndarray) -> np.ndarray:
         result, filled = np.zeros(len(self.sizes), np.uint64), self.sizes > 0
         result[filled] = np.add.reduceat(values, run_offsets(self.sizes)[:-1][filled])
