@@ -108,13 +108,11 @@ def _cut_into_pieces(texts: DataFrame, definition: str, end_id: int, longest: in
         for batch in sliced(batches):
             pieces, encoded = [], encoder.encode(batch["text"])
             for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-                whole = tokens.astype("<u4").tobytes() + end_id.to_bytes(4, "little")
-                for start in range(0, len(tokens) + 1, longest):
+                whole, total = tokens + end_id.to_bytes(4, "little"), len(tokens) // 4 + 1
+                for start in range(0, total, longest):
                     ids = whole[4 * start : 4 * (start + longest)]
-                    identity = doc_id, start, len(tokens), xxhash.xxh3_64_intdigest(ids)
-                    pieces.append(
-                        (doc_id, start, len(ids) // 4, len(tokens) + 1, ids, seen[identity])
-                    )
+                    identity = doc_id, start, total, xxhash.xxh3_64_intdigest(ids)
+                    pieces.append((doc_id, start, len(ids) // 4, total, ids, seen[identity]))
                     seen[identity] += 1
             yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECE_FIELDS)
 

@@ -2,69 +2,88 @@
 
 from __future__ import annotations
 
-import numpy as np
+import re
+import string
+import struct
+from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache, partial
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from curbline.llm.arrays import run_offsets
 from curbline.llm.batches import Words
 
-_ID_LISTS = pa.list_(pa.uint32())
-_REMEMBERED_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 256
-_PROBE = " It's a  probe,\twith 12 kinds\n\nof (gaps) ́ between\r\nits words. "
+_REMEMBERED_WORDS = 2**19
+
+# A plain word is Latin-1 letters followed by punctuation. An apostrophe may begin a contraction.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]*)(?P<marks>[{re.escape(_MARKS)}]*)$"
+_PROBE = f" It's a  Probe,\twith 12 kinds\n\nof (gaps)... ́ IN\r\nit {_LETTERS}{_MARKS} "
 
 
 class TextEncoder:
     """Encodes texts without special tokens, exactly as the tokenizer does.
 
-    If the tokenizer discards white space, a word has the same ids wherever it stands. Each
-    distinct word is then encoded only once, which is several times faster.
+    If the tokenizer discards white space and case and parts letters from punctuation, which a
+    probe tells, then a word has the same ids wherever it stands. Each distinct word is then encoded
+    only once, and the two parts of a plain word go straight to the tokenizer's model. That is
+    several times faster. With any other tokenizer, texts are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        by_word = [token for word in _PROBE.split() for token in self._ids(word)]
-        self._words_stand_alone = by_word == self._ids(_PROBE)
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text. A null text has none."""
-        if not self._words_stand_alone:
-            return [np.array(self._ids(text or ""), np.uint32) for text in texts.to_pylist()]
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        spelling = {ord(each): _as_model_input(tokenizer, each) for each in _LETTERS + _MARKS}
+        remembered = lru_cache(_REMEMBERED_WORDS)
+        self._text_ids = partial(_text_ids, tokenizer)
+        self._word_ids = remembered(self._text_ids)
+        self._part_ids = remembered(partial(_part_ids, tokenizer.model, spelling))
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        self._words_stand_alone = self._by_word(pa.array([probe])) == [self._text_ids(probe)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers. A null text has none."""
+        if self._words_stand_alone:
+            return self._by_word(texts)
+        return [self._text_ids(text or "") for text in texts.to_pylist()]
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        ids = self._ids_of_words(words.vocabulary).take(words.code)
-        text_starts = ids.offsets.to_numpy()[run_offsets(words.counts)]
-        return np.split(ids.values.to_numpy(), text_starts[1:-1])
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
-    def _ids_of_words(self, vocabulary: pa.Array) -> pa.ListArray:
-        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        vocabulary = vocabulary.cast(pa.string())
-        # The known words are looked up among the slice's, so that the hash table is the small one.
-        found = pc.index_in(self._known, vocabulary).fill_null(-1).to_numpy()
-        place = np.full(len(vocabulary), -1)
-        place[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = vocabulary.filter(place < 0)
-        place[place < 0] = len(self._known) + np.arange(len(new))
-
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_words, calls)])
-        return self._known_ids.take(place)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-        return pa.ListArray.from_arrays(run_offsets(lengths), np.array(encoding.ids, np.uint32))
+        parts = pc.extract_regex(words.vocabulary, _PLAIN_WORD)
+        plain = [_each_distinct(self._part_ids, pc.utf8_lower(part)) for part in parts.flatten()]
+        other = _each_distinct(self._word_ids, pc.if_else(parts.is_valid(), "", words.vocabulary))
+        ids = pc.binary_join_element_wise(*plain, other, b"").take(words.code)
+        by_text = pa.ListArray.from_arrays(run_offsets(words.counts), ids)
+        return pc.binary_join(by_text, b"").to_pylist()
+
+
+def _text_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _part_ids(model: Model, spelling: Mapping[int, str], part: str) -> bytes:
+    return _packed([token.id for token in model.tokenize(part.translate(spelling))])
+
+
+def _as_model_input(tokenizer: Tokenizer, text: str) -> str:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _each_distinct(encode: Callable[[str], bytes], words: pa.Array) -> pa.Array:
+    coded = words.fill_null("").dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array([encode(word) for word in distinct], pa.binary()).take(coded.indices)

@@ -56,10 +56,12 @@ def test_encoding_by_distinct_word_changes_no_id(name):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder, rng = TextEncoder(plain.to_str()), random.Random(0)
     parts = [*"aeΣİß'.7 \t\n\x0b\x1c\x85  ́​😀東", "'s", "the", "<|endoftext|>"]
+    parts += [*map(chr, range(0x20, 0x100)), *" " * 80]
     for _ in range(5):
         texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(300)]
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+        encoded = encoder.encode(pa.array(texts))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
 
 
 def test_query_places_every_token_once_with_little_padding(spark, sample, tokenizer):
