@@ -128,8 +128,8 @@ def _place(docs: DataFrame, curriculum: Curriculum, carried: Sequence[str]) -> D
     sources = stretches.groupBy("source").agg(F.sum("words").alias("source_size"))
     placed = (
         queued.withColumn("ahead", F.sum("size").over(in_stretch))
-        .transform(lookup_join, starts, ["source", "stretch"])
-        .transform(lookup_join, _with_targets(sources, curriculum), ["source"])
+        .transform(lookup_join, starts, ["source", "stretch"], keys_from=stretches)
+        .transform(lookup_join, _with_targets(sources, curriculum), ["source"], keys_from=docs)
     )
 
     middle = F.zeroifnull("stretch_start") + F.zeroifnull("ahead") + F.col("size") / 2
