@@ -56,8 +56,10 @@ def salted_join(
     separates identical copies, and unlike a random number it is the same when a task is retried.
     """
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
-    hot_keys = _hot_keys(rows if keys_from is None else keys_from, row_hash(*keys), salts)
-    rows, lookup = (side.withColumn("_key", row_hash(*keys)) for side in (rows, lookup))
+    # As text, a key hashes alike on both sides even if one holds it as int and the other as long.
+    key = row_hash(*(F.col(name).cast("string") for name in keys))
+    hot_keys = _hot_keys(rows if keys_from is None else keys_from, key, salts)
+    rows, lookup = (side.withColumn("_key", key) for side in (rows, lookup))
     copies = F.when(is_among("_key", hot_keys), salts).otherwise(1)
     rows = rows.withColumn("_salt", F.spark_partition_id() % copies).drop("_key")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_key")

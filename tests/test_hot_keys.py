@@ -38,6 +38,12 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, set_conf):
     assert max(per_task) < 64_000 / 8
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_a_hot_key_matches_a_lookup_of_another_integer_type(spark):
+    rows = spark.range(0, 1000, 1, 8).select(F.lit(7).cast("int").alias("id"))
+    assert lookup_join(rows, measure(spark.range(10)), ["id"], "inner").count() == 1000
+
+
 @pytest.mark.parametrize("count", [3, 1200])
 def test_top_per_group(spark, count):
     rows = spark.range(0, 9000, 1, 4).withColumn("group", F.when(F.col("id") < 2, "small"))
