@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from curbline.functions.times import month_of
 from curbline.records import DELIVERY_SCHEMA, STANDARD_SCHEMA
-from curbline.sources.compaction import CompactingTable
+from curbline.sources.compaction import CompactingTable, by_month
 
 
 def standard_table(spark: SparkSession, path: str) -> CompactingTable:
     """Records with their file name and arrival. Those without a time are a month of their own."""
-    month = F.coalesce(month_of("datetime").cast("string"), F.lit("undated"))
-    return CompactingTable(spark, path, f"{DELIVERY_SCHEMA}, {STANDARD_SCHEMA}", month)
+    schema = f"{DELIVERY_SCHEMA}, {STANDARD_SCHEMA}"
+    return CompactingTable(spark, path, schema, by_month("datetime"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.groups import is_among, row_hash
+from curbline.functions.times import month_of
 from curbline.operators.columns import union_all
 from curbline.operators.joins import lookup_join
 from curbline.quality.checks import ReconciliationError, checksum
@@ -21,6 +22,11 @@ FILE_ROWS = 1_000_000
 _LEDGER = "absorbed long, part string, holder long"
 
 
+def by_month(time: str) -> Column:
+    """A part for each calendar month of a time, and one for the rows without a time."""
+    return F.coalesce(month_of(time).cast("string"), F.lit("undated"))
+
+
 class CompactingTable:
     """Rows in numbered batches, which a compaction merges into *parts*, such as months.
 
@@ -28,10 +34,19 @@ class CompactingTable:
     beside the old files, and counts once it has entered them in a ledger. So it can be stopped at
     any moment, and readers see the same rows throughout. Expects one writer at a time.
 
-    ``part`` gives a row's part: never null, fit for a folder name, and one of a few thousand.
+    ``part`` gives a row's part: never null, fit for a folder name, and one of a few thousand. With
+    ``compact_every``, a table whose batches count from 0 compacts itself after so many.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        part: Column,
+        compact_every: int | None = None,
+    ) -> None:
+        self._compact_every = compact_every
         self._spark, self._schema, self._part = spark, schema, part.cast("string")
         self._batches = BatchTable(spark, f"{path}/batches", schema)
         self._merged = BatchTable(spark, f"{path}/merged", schema)
@@ -43,6 +58,8 @@ class CompactingTable:
             return False
         folders.claim(self._spark, self._batches.folder(batch_no))
         self._batches.write(batch_no, rows)
+        if self._compact_every and (batch_no + 1) % self._compact_every == 0:
+            self.compact()
         return True
 
     def read(self) -> DataFrame:

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.functions.text import clean
+from curbline.operators.joins import lookup_join
 from curbline.operators.times import only_dated
 from curbline.plans.feeds import FREETEXT, Feed, RawFeeds, standardize_feeds
 from curbline.plans.jobs import standardize_deliveries
 from curbline.records import DELIVERY_COLUMNS, STANDARD_SCHEMA
 from curbline.sources import landing
-from curbline.sources.stored import BatchTable
+from curbline.sources.compaction import CompactingTable, by_month
 from curbline.sources.workspace import measure
 from curbline.streaming.inputs import watch_csv_folder
 from curbline.streaming.job import STATE_ON_DISK, StreamJob, each_batch
 
+COMPACT_EVERY = 256
+
+_VERSION = ["file_name", "digest"]
+
 
 class FeedIngest(StreamJob):
     """Standardizes streams of raw feed rows into one table. It has no state and no shuffle."""
@@ -55,59 +60,67 @@ class LandingIngest(StreamJob):
 
     A file *version* is a name with a digest of its text. The versions seen are kept in a table
     rather than in stream state, so file texts are never shuffled and a resend is recognized
-    however late it comes.
+    however late it comes. All three tables are compacted every ``compact_every`` batches.
     """
 
-    def __init__(self, deliveries: DataFrame, path: str) -> None:
+    def __init__(
+        self, deliveries: DataFrame, path: str, compact_every: int = COMPACT_EVERY
+    ) -> None:
         super().__init__(deliveries, path)
-        self._records = BatchTable(
-            self.spark, f"{path}/records", f"file_name string, line_no long, {STANDARD_SCHEMA}"
-        )
-        self._rejects = BatchTable(
-            self.spark, f"{path}/rejects", f"{landing.DELIVERIES_SCHEMA}, status string"
-        )
-        self._versions = BatchTable(
-            self.spark, f"{path}/versions", "file_name string, digest string, delivery_id long"
-        )
+
+        def table(name: str, schema: str, part: Column) -> CompactingTable:
+            return CompactingTable(self.spark, f"{path}/{name}", schema, part, compact_every)
+
+        records = f"file_name string, line_no long, {STANDARD_SCHEMA}"
+        rejects = f"{landing.DELIVERIES_SCHEMA}, status string"
+        versions = "file_name string, digest string, delivery_id long, batch long"
+        self._records = table("records", records, by_month("datetime"))
+        self._rejects = table("rejects", rejects, by_month("received_at"))
+        self._versions = table("versions", versions, F.floor(F.col("batch") / compact_every))
 
     def writer(self) -> DataStreamWriter:
-        """Each batch is written under its own number, so repeating it replaces it."""
+        """Each batch is written under its own number, so repeating it adds nothing."""
         return each_batch(self.rows, self._load)
 
     def read(self) -> DataFrame:
         """One standard record per data line of every loadable version."""
-        return self._records.read().drop("batch_no")
+        return self._records.read()
 
     def rejects(self) -> DataFrame:
         """The versions that could not be loaded, whole and with their status."""
-        return self._rejects.read().drop("batch_no")
+        return self._rejects.read()
 
     def _load(self, deliveries: DataFrame, batch_no: int) -> None:
         parsed = landing.ParsedDeliveries.of(deliveries)
-        arrived = parsed.files.groupBy("file_name", "digest").agg(
-            F.min("delivery_id").alias("delivery_id")
+        arrived = measure(
+            parsed.files.groupBy(*_VERSION).agg(F.min("delivery_id").alias("delivery_id"))
         )
-        known = self._versions.read_before(batch_no)
-        versions = measure(arrived.join(known, ["file_name", "digest"], "left_anti"))
+        # The history is scanned for the few versions that arrived, and never shuffled for them.
+        history = self._versions.read().where(F.col("batch") < batch_no)
+        known = lookup_join(history, arrived, _VERSION, "left_semi")
+        versions = measure(arrived.rows.join(known, _VERSION, "left_anti"))
         new = parsed.only(versions.select("delivery_id"))
-        self._records.write(batch_no, standardize_deliveries(new, ["file_name"]))
-        self._rejects.write(batch_no, new.rejects())
-        self._versions.write(batch_no, versions.rows)
+        self._records.append(batch_no, standardize_deliveries(new, ["file_name"]))
+        self._rejects.append(batch_no, new.rejects())
+        batch = F.lit(batch_no).cast("long")
+        self._versions.append(batch_no, versions.rows.withColumn("batch", batch))
 
 
 class RepeatFilter(StreamJob):
     """Passes each dated pickup of a free-text stream on once, however often it is reported.
 
     A copy may come at any distance from the first, so there is no watermark and the pickups seen
-    stay in on-disk state.
+    stay in on-disk state. The output is compacted every ``compact_every`` batches.
     """
 
     settings = STATE_ON_DISK
 
-    def __init__(self, raw: DataFrame, path: str) -> None:
+    def __init__(self, raw: DataFrame, path: str, compact_every: int = COMPACT_EVERY) -> None:
         super().__init__(raw, path)
         schema = "source string, datetime timestamp_ntz, address_text string"
-        self._pickups = BatchTable(self.spark, f"{path}/pickups", schema)
+        self._pickups = CompactingTable(
+            self.spark, f"{path}/pickups", schema, by_month("datetime"), compact_every
+        )
 
     def writer(self) -> DataStreamWriter:
         """An aggregate, since ``dropDuplicates`` would send all copies of a pickup to one task.
@@ -123,10 +136,13 @@ class RepeatFilter(StreamJob):
             .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
         )
         new = seen.where(F.col("first_seen") == F.col("last_seen")).select(*pickup)
-        return new.writeStream.outputMode("update").foreachBatch(
-            lambda pickups, batch_no: self._pickups.write(batch_no, pickups)
-        )
+        return each_batch(new, self._store).outputMode("update")
 
     def read(self) -> DataFrame:
         """One row per distinct company, time and cleaned address text."""
-        return self._pickups.read().drop("batch_no")
+        return self._pickups.read()
+
+    def _store(self, pickups: DataFrame, batch_no: int) -> None:
+        if not self._pickups.append(batch_no, pickups):
+            # A repeated batch must still be computed, since that is what saves its state.
+            pickups.write.format("noop").mode("append").save()

@@ -40,12 +40,12 @@ JOBS = {
 }
 
 
-def start_job(spark, tmp_path, name):
+def start_job(spark, tmp_path, name, **options):
     """A job on an empty folder, and a function that lands rows there and lets the job catch up."""
     table, schema, make = JOBS[name]
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
-    job = make(watch_folder(spark, str(arrivals), schema, 1), str(tmp_path / "job"))
+    job = make(watch_folder(spark, str(arrivals), schema, 1), str(tmp_path / "job"), **options)
 
     def deliver(rows):
         write_rows(arrivals / f"{len(list(arrivals.iterdir()))}.parquet", table, rows)
@@ -68,6 +68,20 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tmp_path,
     assert_matches_sql(job.read(), expected_sql(name), data_folder(tmp_path, **{table: rows}))
 
 
+@pytest.mark.parametrize("name", ["stream_landing_files", "stream_drop_repeats"])
+def test_a_stream_compacts_its_batches_and_still_recognizes_them(spark, tmp_path, name):
+    table = JOBS[name][0]
+    rows = awkward_tables(seed=2, rows=600)[table]
+    job, deliver = start_job(spark, tmp_path, name, compact_every=2)
+    deliver(rows[::3])
+    deliver(rows[1::3])
+    for commit in (tmp_path / "job" / "checkpoint" / "commits").glob("*1*"):
+        commit.unlink()
+    deliver(rows)
+    assert {folder.name for folder in tmp_path.glob("job/*/batches/*")} == {"batch_no=2"}
+    assert_matches_sql(job.read(), expected_sql(name), data_folder(tmp_path, **{table: rows}))
+
+
 def test_a_late_record_joins_two_bursts_across_midnight(spark, tmp_path):
     def at(minutes):
         return datetime(2024, 1, 31, 23, 45) + timedelta(minutes=minutes)
