@@ -13,11 +13,12 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbline.llm.arrays import run_lengths, run_offsets, scramble
+from curbline.llm.arrays import ranges, run_lengths, run_offsets, scramble
 
 # Working arrays take some tens of bytes per byte of text.
 _SLICE_BYTES = 2**21
 _ROW_BYTES = 256
+_LENGTH_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -52,6 +53,32 @@ def hash_texts(texts: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, in order, and how many words each text has.
+
+    Reads the words eight bytes at a time where they lie, which is several times faster than
+    :class:`Words` when the words themselves are not needed.
+    """
+    encoded = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    data = np.frombuffer(b" ".join([b"", *encoded, b" " * 8]), np.uint8)
+    is_gap = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+    edges = np.flatnonzero(is_gap[1:] != is_gap[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def read(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        beyond_word = (np.maximum(8 - left, 0) << 3).view(np.uint64)
+        return scramble((octets[at] << beyond_word) + left.view(np.uint64) * _LENGTH_FACTOR)
+
+    hashes, long = read(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, further), 8 * ranges(1, further)
+    np.add.at(hashes, word, read(starts[word] + skipped, lengths[word] - skipped))
+    hashes[long] = scramble(hashes[long])
+    text_ends = run_offsets(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
+    return hashes, np.diff(np.searchsorted(starts, text_ends))
+
+
 def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All lines of the texts in order, and how many each text has. Only ``\\n`` ends a line."""
     lines = pc.split_pattern(texts.fill_null(""), "\n")

@@ -17,6 +17,7 @@ from curbline.llm.line_index import candidate_entries
 from curbline.llm.line_signatures import BITMAP_LONGS, COUNT_CELLS, WordSets, count_cell, suffices
 from curbline.operators.columns import union_all
 from curbline.operators.joins import lookup_join, salted_join
+from curbline.operators.ranking import numbered_in_order
 from curbline.sources.workspace import materialize, measure, measure_outcome
 
 _DOCUMENT = ("doc_id", "text_hash")
@@ -31,8 +32,10 @@ _TURN_GROWTH = 64.0
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Remove every line whose set of words has a Jaccard similarity of ``threshold`` or more with
-    that of any earlier line, by ``doc_id`` and then line number.
+    """Remove every line that is similar to any earlier one, by ``doc_id`` and then line number.
+
+    Lines are similar if the Jaccard index of their sets of words reaches ``threshold``. The
+    documents are read four times, so they should be a stored table.
 
     Returns each row with its ``text`` cleaned and the numbers, from 0, of its ``removed_lines``.
     Words are split at ASCII white space and compared as they are. The result is that of comparing
@@ -52,10 +55,11 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
-    cleaned = F.col("row").withField("text", _without_lines(F.col("lines"), removed))
+    shortened = F.when(F.size(removed) > 0, _without_lines(F.col("lines"), removed))
+    cleaned = F.col("row").withField("text", shortened.otherwise(F.col("row.text")))
     return (
         lookup_join(keyed, removals, _DOCUMENT)
-        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("lines", F.when(F.size(removed) > 0, F.split("row.text", "\n")))
         .select(cleaned.withField("removed_lines", removed).alias("row"))
         .select("row.*")
     )
@@ -71,26 +75,23 @@ def _removals(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
     Lines with equal sets are settled by grouping. Only the first of them takes part in the join.
     """
-    lines, counts = _take_census(texts)
+    all_lines, counts = _take_census(texts)
     entries = materialize(candidate_entries(texts, counts, threshold))
     copied = measure(
-        lines.groupBy(*_SET)
+        all_lines.groupBy(*_SET)
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    lines = lookup_join(lines, copied, _SET)
+    lines = lookup_join(all_lines, copied, _SET)
     is_first = F.col("place") == F.coalesce("first", "place")
 
-    suspects = materialize(
-        lines.where(is_first)
-        .join(entries.select("set_key").distinct(), "set_key")
-        .select("set_key", "place")
-        .orderBy("place")
-        .withColumn("line", F.monotonically_increasing_id())
-    )
-    members = materialize(entries.distinct().join(suspects, "set_key").drop("set_key", "place"))
-    matched = _later_matches(members, _fetch(texts, suspects), threshold)
-    similar = suspects.join(matched, "line", "left_semi")
+    listed = measure(entries.select("set_key").distinct())
+    suspects = lookup_join(lines.where(is_first), listed, ["set_key"], "left_semi", all_lines)
+    suspects = materialize(suspects.select("set_key", "place"))
+    suspects = numbered_in_order(suspects, ["place"], "line")
+    members = lookup_join(entries, suspects.select("set_key", "line"), ["set_key"], "inner")
+    matched = _later_matches(members.drop("set_key"), _fetch(texts, suspects.rows), threshold)
+    similar = suspects.rows.join(matched, "line", "left_semi")
     return (
         lines.where(~is_first)
         .select("place.*")
@@ -110,13 +111,13 @@ def _take_census(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     def count(batches: Batches) -> Batches:
         cell_counts = np.zeros(COUNT_CELLS, np.int64)
         for batch in sliced(batches):
-            lines, per_text = split_lines(batch["text"])
-            sets, owner = WordSets.of(lines), np.repeat(np.arange(len(batch)), per_text)
+            lines, line_counts = split_lines(batch["text"])
+            sets, owner = WordSets.of(lines), np.repeat(np.arange(len(batch)), line_counts)
             np.add.at(cell_counts, count_cell(sets.words), 1)
             yield as_batch(
                 len(lines),
                 **{name: batch[name].cast(pa.int64()).take(owner) for name in _DOCUMENT},
-                line_no=ranges(0, per_text),
+                line_no=ranges(0, line_counts),
                 set_key=sets.keys(),
                 checksum=sets.checksums(),
             ).filter(sets.sizes > 0)
@@ -162,7 +163,7 @@ def _later_matches(members: DataFrame, contents: DataFrame, threshold: Fraction)
     first = F.struct(*(F.min_by(name, "line").alias(name) for name in _MEMBER))
     buckets = members.groupBy("signature").agg(first.alias("other"), F.count("*").alias("crowd"))
     followers = materialize(
-        salted_join(members, buckets, ["signature"], "inner").where("other.line < line")
+        lookup_join(members, measure(buckets), ["signature"], "inner").where("other.line < line")
     )
     found = [_verified(followers, contents, threshold)]
 
@@ -171,7 +172,7 @@ def _later_matches(members: DataFrame, contents: DataFrame, threshold: Fraction)
     queue_place = F.pmod(F.xxhash64("line"), F.lit(2**40)) / 2**40 * F.col("crowd")
     turn = F.floor(F.log(_TURN_GROWTH, F.greatest(queue_place, F.lit(1.0))))
     seated = measure(
-        salted_join(followers, unsettled, ["signature"], "inner")
+        lookup_join(followers, measure(unsettled), ["signature"], "inner")
         .where("line <= last_asking")
         .join(contents.select("line", "bitmap"), "line")
         .select("signature", *_MEMBER, "bitmap", turn.alias("turn")),
@@ -220,7 +221,8 @@ def _verified(meetings: DataFrame, contents: DataFrame, threshold: Fraction) ->
         .select("line", F.col("other.line").alias("earlier"))
         .distinct()
     )
-    contents = contents.select("line", "content")
+    paired = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
+    contents = lookup_join(contents.drop("bitmap"), measure(paired), ["line"], "left_semi")
     return materialize(
         salted_join(pairs, contents.toDF("earlier", "theirs"), ["earlier"], "inner")
         .transform(salted_join, contents, ["line"], "inner", keys_from=pairs)

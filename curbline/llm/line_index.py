@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 
 from curbline.llm.arrays import ranges, run_lengths, run_offsets, starts_run
 from curbline.llm.batches import Batches, sliced, split_lines
-from curbline.llm.line_signatures import WordSets, signatures, suffices
+from curbline.llm.line_signatures import WordSets, commonness_of, signatures, suffices
 
-_ENTRY = np.dtype([("signature", "<i8"), ("set_key", "<i8"), ("size", "<u2"), ("reach", "<u2")])
-# A signature's upper half is the number of its shard, so a block need not repeat it.
-_PACKED = np.dtype([("signature", "<u4"), *_ENTRY.descr[1:]])
+# In memory an entry is a row of four integers. In a block it is packed into half the room; the
+# upper half of its signature is the number of the shard, which the block need not repeat.
+_PACKED = np.dtype([("signature", "<u4"), ("set_key", "<i8"), ("size", "<u2"), ("reach", "<u2")])
 # Sizes and reaches saturate here. That only makes the filter more lenient for such lines.
 _LARGEST_SIZE = 2**16 - 1
-_SHARD_ENTRIES = 2**20
+_SHARD_ENTRIES = 2**19
 _CROWD = 32
 
 
@@ -39,16 +39,17 @@ def candidate_entries(
     show the crowd, and routes the surplus past it.
     """
     shards = max(math.ceil(counts.sum() * 2 * (1 - threshold) / shard_entries), 1)
+    order = commonness_of(counts)
 
     def sign(batches: Batches) -> Batches:
-        signed = (_entries(batch["text"], counts, threshold, shards) for batch in sliced(batches))
+        signed = (_entries(batch["text"], order, threshold, shards) for batch in sliced(batches))
         for entries in _gathered(signed, shard_entries):
             held, surplus = _shed_crowds(entries)
             yield _as_blocks(held, bypass=0)
             yield _as_blocks(surplus, bypass=TaskContext.get().partitionId() + 1)
 
     def sift(key: tuple[pa.Scalar, ...], blocks: Batches) -> Batches:
-        held, shard = np.empty(0, _ENTRY), key[0].as_py()
+        held, shard = np.empty((0, len(_PACKED)), np.int64), key[0].as_py()
         for entries in _gathered((_unpacked(each, shard) for each in blocks), shard_entries):
             held, surplus = _shed_crowds(np.concatenate([held, entries]))
             yield _as_rows(surplus)
@@ -62,15 +63,12 @@ def candidate_entries(
     )
 
 
-def _entries(texts: pa.Array, counts: np.ndarray, threshold: Fraction, shards: int) -> np.ndarray:
-    sets = WordSets.of(split_lines(texts)[0].unique(), counts)
+def _entries(texts: pa.Array, order: np.ndarray, threshold: Fraction, shards: int) -> np.ndarray:
+    sets = WordSets.of(split_lines(texts)[0].unique(), order)
     hashes, line, reach = signatures(sets, threshold)
-    entries = np.empty(len(line), _ENTRY)
-    entries["signature"] = hashes % np.uint64(shards << 32)
-    entries["set_key"] = sets.keys()[line]
-    entries["size"] = np.minimum(sets.sizes[line], _LARGEST_SIZE)
-    entries["reach"] = np.minimum(reach, _LARGEST_SIZE)
-    return entries
+    signature = (hashes % np.uint64(shards << 32)).view(np.int64)
+    size, reach = np.minimum([sets.sizes[line], reach], _LARGEST_SIZE)
+    return np.stack([signature, sets.keys()[line], size, reach], axis=1)
 
 
 def _gathered(parts: Iterable[np.ndarray], enough: int) -> Iterator[np.ndarray]:
@@ -87,32 +85,40 @@ def _gathered(parts: Iterable[np.ndarray], enough: int) -> Iterator[np.ndarray]:
 
 def _shed_crowds(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct entries in order, in two parts. A signature is divided only into two crowds."""
-    entries = entries[np.lexsort((entries["set_key"], entries["signature"]))]
-    entries = entries[starts_run(entries)]
-    sizes = run_lengths(entries["signature"])
+    entries = entries.take(np.argsort(entries[:, 0].copy()), axis=0)
+    follows = ~starts_run(entries[:, 0])
+    shared = np.flatnonzero(follows | np.roll(follows, -1))
+    # Only the few entries that share their signature can be copies or part of a crowd.
+    few = entries.take(shared, axis=0)
+    entries[shared] = few = few.take(np.lexsort((few[:, 1], few[:, 0])), axis=0)
+    distinct = np.flatnonzero(np.any([starts_run(column) for column in few.T], axis=0))
+    sizes = run_lengths(few[distinct, 0])
     divided = sizes >= 2 * _CROWD
     surplus = ranges(run_offsets(sizes)[:-1][divided] + _CROWD, sizes[divided] - _CROWD)
-    return np.delete(entries, surplus), entries[surplus]
+
+    held = np.ones(len(entries), bool)
+    held[np.delete(shared, np.delete(distinct, surplus))] = False
+    return entries.compress(held, axis=0), few[distinct[surplus]]
 
 
 def _may_have_partner(entries: np.ndarray, threshold: Fraction) -> np.ndarray:
-    sizes = run_lengths(entries["signature"])
-    passes, end = np.repeat(sizes >= _CROWD, sizes), np.repeat(np.cumsum(sizes), sizes)
-    left = np.flatnonzero(~passes)
+    signature, _, size, reach = entries.T
+    crowds = run_lengths(signature)
+    passes, end = np.repeat(crowds >= _CROWD, crowds), np.repeat(np.cumsum(crowds), crowds)
+    one = np.flatnonzero(~passes)
     for distance in range(1, _CROWD):
-        left = left[left + distance < end[left]]
-        one, other = entries[left], entries[left + distance]
-        reach = np.minimum(one["reach"], other["reach"]).astype(np.int64)
-        met = left[suffices(reach, one["size"].astype(np.int64), other["size"], threshold)]
-        passes[met] = passes[met + distance] = True
+        one = one[one + distance < end[one]]
+        other = one + distance
+        met = suffices(np.minimum(reach[one], reach[other]), size[one], size[other], threshold)
+        passes[one[met]] = passes[other[met]] = True
     return passes
 
 
 def _as_blocks(entries: np.ndarray, bypass: int) -> pa.RecordBatch:
-    shard = entries["signature"] >> 32
+    shard, packed = entries[:, 0] >> 32, np.rec.fromarrays(entries.T, _PACKED)
     sizes = run_lengths(shard)
     offsets = (run_offsets(sizes) * _PACKED.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.astype(_PACKED).tobytes())]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed)]
     return pa.record_batch(
         {
             "shard": shard[starts_run(shard)],
@@ -123,10 +129,11 @@ def _as_blocks(entries: np.ndarray, bypass: int) -> pa.RecordBatch:
 
 
 def _unpacked(blocks: pa.RecordBatch, shard: int) -> np.ndarray:
-    entries = np.frombuffer(b"".join(blocks["entries"].to_pylist()), _PACKED).astype(_ENTRY)
-    entries["signature"] |= shard << 32
+    packed = np.frombuffer(b"".join(blocks["entries"].to_pylist()), _PACKED)
+    entries = np.stack([packed[name] for name in _PACKED.names], axis=1, dtype=np.int64)
+    entries[:, 0] |= shard << 32
     return entries
 
 
 def _as_rows(entries: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: entries[name].astype(np.int64) for name in _ENTRY.names})
+    return pa.record_batch(list(entries.T), names=_PACKED.names)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from curbline.llm.arrays import ranges, run_lengths, run_offsets, scramble, starts_run
-from curbline.llm.batches import Words, hash_texts
+from curbline.llm.batches import hash_words
 
 # Words are counted in a fixed number of hashed cells. Any order of the words gives the same
 # matches, so words that share a cell cost some speed at most.
@@ -40,17 +40,17 @@ class WordSets:
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, lines: pa.Array, counts: np.ndarray | None = None) -> WordSets:
-        """The lines' sets, each ordered from rare to common if the cells' ``counts`` are given."""
-        words = Words.of(lines)
-        hashes = hash_texts(words.vocabulary)
-        order = np.argsort(hashes)
-        if counts is not None:
-            order = order[np.argsort(counts[count_cell(hashes[order])], kind="stable")]
-        ranked = np.sort(words.owner << 32 | np.argsort(order)[words.code])
-        ranked = ranked[starts_run(ranked)]
-        sizes = np.bincount(ranked >> 32, minlength=len(lines))
-        return cls(hashes[order][ranked & 0xFFFFFFFF], sizes)
+    def of(cls, lines: pa.Array, commonness: np.ndarray | None = None) -> WordSets:
+        """The lines' sets, each from rare to common if the cells' ``commonness`` is given."""
+        words, per_line = hash_words(lines)
+        rank = words
+        if commonness is not None:
+            rank = commonness.take(count_cell(words)).astype(np.uint64) << 58 | words >> 6
+        # One sort by the line's number, followed by as much of the rank as fits, orders all sets.
+        line, bits = np.repeat(np.arange(len(lines)), per_line), len(lines).bit_length()
+        words = words.take(np.argsort(line.view(np.uint64) << 64 - bits | rank >> bits))
+        distinct = starts_run(words) | starts_run(line)
+        return cls(words[distinct], np.bincount(line[distinct], minlength=len(lines)))
 
     def keys(self) -> np.ndarray:
         """A 64-bit hash of each set, whatever its order."""
@@ -79,6 +79,11 @@ def count_cell(word_hashes: np.ndarray) -> np.ndarray:
     return word_hashes.view(np.int64) & (COUNT_CELLS - 1)
 
 
+def commonness_of(counts: np.ndarray) -> np.ndarray:
+    """Each cell's count on a logarithmic scale from 0 to 63."""
+    return (63 * np.log1p(counts) / np.log(counts.max() + 2)).astype(np.uint8)
+
+
 def suffices(overlap: Numbers, size: Numbers, other_size: Numbers, threshold: Fraction) -> Numbers:
     """Whether two sets that share ``overlap`` words reach a Jaccard similarity."""
     return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from curbline.llm import line_dedup, queries
+from curbline.llm.batches import hash_words
 from curbline.llm.line_dedup import remove_repeated_lines
 from curbline.llm.line_index import candidate_entries
 from curbline.llm.line_signatures import COUNT_CELLS, WordSets, signatures, suffices
@@ -58,6 +59,16 @@ def related_lines(rng, count):
     return lines
 
 
+def test_word_hashes_are_equal_exactly_for_equal_words():
+    rng = random.Random(0)
+    parts = ["a", "b", "aaaaaaaa", "bbbbbbbb", "\x00", "é", "\x1f", " ", "\t", "\r", "\x0b"]
+    texts = [None, *("".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(5000))]
+    hashes, counts = hash_words(pa.array(texts))
+    assert counts.tolist() == [len(words_of(text)) for text in texts]
+    words = [word for text in texts for word in words_of(text)]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(51, 100), Fraction(4, 5), Fraction(19, 20)])
 def test_the_filters_lose_no_pair_under_any_order(threshold):
     lines = related_lines(random.Random(1), 400)
