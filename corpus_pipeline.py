@@ -31,6 +31,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     ``lang`` becomes the prediction, also where it was null. Texts that are null or have no letter
     go, and so does everything if no document has a language to learn from.
     """
+    recipe.limit_batches(spark)
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
@@ -39,6 +40,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     ``n_chars`` is counted anew. Null and empty texts pass, and repeated rows are treated alike.
     """
+    recipe.limit_batches(spark)
     cleaned = remove_repeated_lines(boxed(docs).select("row", "row.doc_id", "row.text"))
     kept = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
@@ -49,6 +51,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each class of near copies, repeats or blank texts."""
+    recipe.limit_batches(spark)
     return drop_near_duplicates(docs)
 
 

@@ -34,6 +34,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line of the corpus."""
+    recipe.limit_batches(spark)
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm.mixing import Curriculum, Schedule
@@ -21,6 +21,17 @@ CURRICULUM = Curriculum(
     max_epochs=2,
 )
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python 4 MB at a time, unless it sets a size of its own.
+
+    A batch is held several times over outside the executor's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
 
 def tokenizer_file() -> str:
     """The vocabulary for packing, in the folder that ``TOKENIZER_DIR`` names."""
@@ -29,6 +40,7 @@ def tokenizer_file() -> str:
 
 def pack(docs: DataFrame) -> DataFrame:
     """The documents' packed pieces, with their ids and the checksum ``ids_crc32`` of those."""
+    limit_batches(docs.sparkSession)
     pieces = pack_documents(docs, tokenizer_file(), END_ID, SEQUENCE_LENGTH)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"

@@ -95,5 +95,15 @@ def test_odd_rows_in_many_groups_assemble_into_sequences(spark, tokenizer):
         assert np.frombuffer(row.ids, "<u4")[row.length :].tolist() == [7] * (512 - row.length)
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    session = spark.newSession()
+    recipe.limit_batches(session)
+    texts = session.range(0, 3000, 1, 1).selectExpr("repeat('x', 10000) AS text")
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"size": [each.nbytes]}) for each in batches), "size long"
+    )
+    assert max(row.size for row in sizes.collect()) < 5 * 2**20
+
+
 def test_no_documents(spark):
     assert recipe.pack(frame(spark, [])).collect() == []
