@@ -9,14 +9,21 @@ join, before they become rows (bitmap filtering: Sandes, Teodoro and Melo, 2020)
 In a very large family, such as one address with all kinds of notes, even the rarest trigrams are
 crowded. Those texts meet in MinHash bands instead, whose buckets are subdivided until they are
 small (LSH Forest: Bawa, Condie and Ganesan, 2005). That may miss a partner, but the work is linear.
+
+Texts travel between tasks as one row each. Their rows per trigram or band are made and used inside
+the task that holds their family. Only a family too large for that is matched across tasks, by
+joins that lead to the same meetings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.text import alphanumeric_words, digits_of, jaccard, trigrams
+from curbline.matching.families import Families, family_of
 from curbline.operators.columns import compute_once, union_all
 from curbline.operators.joins import lookup_join
 from curbline.operators.ranking import numbered_in_order
@@ -25,6 +32,7 @@ from curbline.sources.workspace import Measured, materialize, measure
 
 _BITMAPS = ("low_bits", "high_bits")
 _POSTING = ("rank", "size", "remaining", *_BITMAPS)
+_PREFIX = ("size", "keys", "least_remaining", *_BITMAPS)
 _STRETCH_BITS = 20
 # A key is crowded if more texts than this look for a partner in it.
 _CROWD = 64
@@ -45,12 +53,16 @@ def similar_texts(rows: DataFrame, column: str, threshold: float) -> DataFrame:
     """
     by_rank = [F.desc("pickups"), "address_text"]
     texts = numbered_in_order(_text_counts(rows, column), by_rank, "rank")
-    postings = measure(_rare_trigrams(texts.rows, threshold))
-    settled = measure(_best_partners(_likeliest_meetings(postings.rows), texts, threshold))
+    members = texts.rows.select(family_of("address_text"), "rank", "address_text")
+    families = Families.of(members, "address_text")
+    prefixes = materialize(_rare_trigrams(members, families, threshold))
+    likeliest = families.apply(prefixes, _likeliest_meetings, _likeliest_meetings)
+    settled = measure(_best_partners(likeliest, texts, threshold))
 
-    found = settled.select("rank", F.lit(False).alias("seeking"))
-    marked = lookup_join(postings.rows, found, ["rank"]).fillna(True, ["seeking"])
-    the_rest = _best_partners(_remaining_meetings(marked, texts), texts, threshold)
+    found = settled.rows.select(family_of("similar_text"), "rank", F.lit(False).alias("seeking"))
+    facts = union_all([prefixes, members, found])
+    remaining = families.apply(facts, _meetings_within_task, _meetings_across_tasks)
+    the_rest = _best_partners(remaining, texts, threshold)
     return texts.rows.join(settled.rows.unionByName(the_rest), "rank", "left").drop("rank")
 
 
@@ -64,71 +76,185 @@ def _text_counts(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
-    """Each text's rarest shared trigrams as ``key``, and how many are ``remaining`` from there on.
+def _rare_trigrams(texts: DataFrame, families: Families, threshold: float) -> DataFrame:
+    """One row per text with the ``keys`` of its rarest shared trigrams, the very rarest last.
 
     Rarity is counted among texts with the same digits. A trigram that no other text has takes up
-    one of the first places but needs no row.
+    one of the first places but needs no key.
     """
-    postings = materialize(
-        spread(texts)
-        .withColumns({"digits": digits_of("address_text"), "trigrams": trigrams("address_text")})
+
+    def within_task(small: DataFrame) -> DataFrame:
+        holders = F.count("*").over(Window.partitionBy("key", "family"))
+        return _prefixes(_trigram_keys(small).withColumn("texts", holders).where(shared), threshold)
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        counts = _trigram_keys(spread(large)).groupBy("key").agg(F.count("*").alias("texts"))
+        keys = _trigram_keys(large.repartition(families.tasks, "rank"))
+        counted = lookup_join(keys, measure(counts.where(shared)), ["key"], "inner")
+        return _prefixes(counted, threshold)
+
+    shared = F.col("texts") > 1
+    return families.apply(texts, within_task, across_tasks)
+
+
+def _trigram_keys(texts: DataFrame) -> DataFrame:
+    parts = {"digits": digits_of("address_text"), "trigrams": trigrams("address_text")}
+    return (
+        texts.withColumns(parts)
         .withColumn("size", F.size("trigrams"))
-        .select("rank", "size", "digits", F.explode_outer("trigrams").alias("trigram"))
-        .select("rank", "size", F.xxhash64("digits", "trigram").alias("key"))
+        .select("family", "rank", "size", "digits", F.explode_outer("trigrams").alias("trigram"))
+        .select("family", "rank", "size", F.xxhash64("digits", "trigram").alias("key"))
     )
-    shared = postings.groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
-    commonest_first = Window.partitionBy("rank").orderBy(F.desc("texts"), "key")
-    whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _prefixes(counted: DataFrame, threshold: float) -> DataFrame:
+    """Gather each text's keys, and keep those from which on enough trigrams remain to be shared."""
+    commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("texts"), "key")))["key"]
     bit = F.expr("shiftleft(1L, int(key & 63))")
-    bitmaps = {
-        name: F.bit_or(F.when(in_half, bit).otherwise(0)).over(whole_text)
+    bitmaps = [
+        F.bit_or(F.when(in_half, bit).otherwise(0)).alias(name)
         for name, in_half in zip(_BITMAPS, (F.col("key") < 0, F.col("key") >= 0), strict=True)
-    }
+    ]
+    enough = F.ceil(F.col("size") * threshold - _ROUNDING_SLACK)
+    return (
+        counted.groupBy("rank", "family", "size")
+        .agg(commonest_first.alias("keys"), *bitmaps)
+        .withColumn("least_remaining", F.greatest(enough, F.lit(1)).cast("int"))
+        .withColumn("keys", F.slice("keys", "least_remaining", "size"))
+        .transform(compute_once, "keys")
+        .where(F.size("keys") > 0)
+    )
+
+
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """A row per ``key``, with its ``place`` and how many trigrams are ``remaining`` from there."""
     return (
-        lookup_join(postings, measure(shared), ["key"], "inner")
-        .withColumns({"remaining": F.row_number().over(commonest_first), **bitmaps})
-        .where(F.col("remaining") >= F.col("size") * threshold - _ROUNDING_SLACK)
-        .drop("texts")
+        prefixes.select("*", F.posexplode("keys").alias("place", "key"))
+        .withColumn("remaining", F.col("least_remaining") + F.col("place"))
+        .drop("keys", "least_remaining")
     )
 
 
-def _likeliest_meetings(postings: DataFrame) -> DataFrame:
+def _likeliest_meetings(prefixes: DataFrame) -> DataFrame:
     """Each posting with two ``other`` ones of its trigram: the first, and the one just before it.
 
     Ranks are cut into stretches so that no trigram fills a task. A partner that this hides is
     found afterwards.
     """
     stretch = F.shiftright("rank", _STRETCH_BITS)
-    by_rank = Window.partitionBy("key", stretch).orderBy("rank")
-    posting = F.struct(*_POSTING)
-    others = F.array(F.first(posting).over(by_rank), F.lag(posting).over(by_rank))
-    return postings.withColumn("other", others).withColumn("other", F.explode("other"))
+    by_rank = Window.partitionBy("key", "stretch", "family").orderBy("rank")
+    others = F.array(F.first("posting").over(by_rank), F.lag("posting").over(by_rank))
+    return (
+        _postings(prefixes)
+        .withColumns({"stretch": stretch, "posting": F.struct(*_POSTING)})
+        .withColumn("other", others)
+        .select("posting.*", F.explode("other").alias("other"))
+    )
+
+
+def _marked_postings(facts: DataFrame) -> DataFrame:
+    """Postings that say if their text is still ``seeking``. Only its first holds the text itself.
+
+    The facts about a text come in separate rows, so that one shuffle brings them all together.
+    """
+    names = (*_PREFIX, "address_text", "seeking")
+    return (
+        facts.groupBy("rank", "family")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in names))
+        .fillna(True, ["seeking"])
+        .transform(_postings)
+        .withColumn("address_text", F.when(F.col("place") == 0, F.col("address_text")))
+        .drop("place")
+    )
 
 
-def _remaining_meetings(postings: DataFrame, texts: Measured) -> DataFrame:
+def _meetings_within_task(facts: DataFrame) -> DataFrame:
     """Each ``seeking`` posting with all ``other`` ones of its key, once no key is crowded."""
-    roomy, crowded = _by_crowding(postings)
+    by_key, by_text = Window.partitionBy("key", "family"), Window.partitionBy("rank", "family")
+    needs_bands = F.bool_or("crowded").over(by_text) & F.isnotnull("address_text")
+    # Band 0 stands for the posting itself.
+    in_band = F.col("band") > 0
+
+    def for_bands(**values: Column) -> dict[str, Column]:
+        return {name: F.when(in_band, new).otherwise(F.col(name)) for name, new in values.items()}
+
+    member = F.struct(F.struct(*_POSTING).alias("posting"), "seeking", "address_text")
+    buckets = (
+        _marked_postings(facts)
+        .withColumn("crowded", F.count_if("seeking").over(by_key) > _CROWD)
+        .withColumn("bands", F.when(needs_bands, _BANDS).otherwise(0))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), "bands")))
+        .where(in_band | ~F.col("crowded"))
+        .withColumns(for_bands(key=_band_key(), remaining=F.col("size")))
+        .withColumns(for_bands(key=_subdivided_key(F.col("address_text"), _SUBDIVISIONS[0])))
+        .groupBy("key", "family")
+        .agg(F.collect_list(member).alias("members"))
+    )
+    for hashes in _SUBDIVISIONS[1:]:
+        buckets = _subdivided_buckets(buckets, hashes)
+    seekers = buckets.select(F.col("members.posting").alias("all"), _seekers().alias("seekers"))
+    return (
+        seekers.transform(compute_once, "all", "seekers")
+        .select("all", F.inline("seekers"))
+        .select(*_POSTING, F.explode("all").alias("other"))
+    )
+
+
+def _seekers() -> Column:
+    return F.filter("members", lambda member: member["seeking"])["posting"]
+
+
+def _subdivided_buckets(buckets: DataFrame, hashes: int) -> DataFrame:
+    """Split each crowded bucket, a row with a ``key`` and its ``members``, into smaller ones."""
+
+    def keyed(member: Column) -> Column:
+        key = _subdivided_key(member["address_text"], hashes)
+        return F.struct(key.alias("key"), member.alias("member"))
+
+    def runs(ordered: Column) -> Column:
+        def is_edge(at: Column) -> Column:
+            return ~F.get(ordered, at - 1)["key"].eqNullSafe(F.get(ordered, at)["key"])
+
+        def run(start: Column, end: Column) -> Column:
+            members = F.transform(F.sequence(start, end - 1), lambda at: ordered[at]["member"])
+            return F.struct(ordered[start]["key"].alias("key"), members.alias("members"))
+
+        def between(edges: Column) -> Column:
+            ends = F.slice(edges, 2, F.size(edges))
+            return F.transform(ends, lambda end, number: run(edges[number], end))
+
+        return _given(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), between)
+
+    parts = _given(F.sort_array(F.transform("members", keyed)), runs)
+    whole = F.array(F.struct("key", "members"))
+    crowded = (F.size("members") > _CROWD) & (F.size(_seekers()) > _CROWD)
+    return buckets.select(F.inline(F.when(crowded, parts).otherwise(whole)))
+
+
+def _meetings_across_tasks(facts: DataFrame) -> DataFrame:
+    """The meetings of :func:`_meetings_within_task`, without bringing any key into one task."""
+    roomy, crowded = _by_crowding(_marked_postings(facts).select("key", "seeking", *_POSTING))
     if crowded is not None:
         crowded = (
             crowded.select("rank", "size", F.col("size").alias("remaining"), *_BITMAPS, "seeking")
             .distinct()
-            .join(texts.rows.select("rank", "address_text"), "rank")
+            .join(facts.select("rank", "address_text").dropna(), "rank")
             .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-            .withColumn("key", F.xxhash64(digits_of("address_text"), "band"))
+            .withColumn("key", _band_key())
         )
     buckets = [roomy]
     for hashes in _SUBDIVISIONS:
         if crowded is None:
             break
-        divided = spread_by(crowded, "rank").withColumn("key", _subdivided_key(hashes))
-        roomy, crowded = _by_crowding(divided)
+        key = _subdivided_key(F.col("address_text"), hashes)
+        roomy, crowded = _by_crowding(spread_by(crowded, "rank").withColumn("key", key))
         buckets.append(roomy)
     # What is still crowded by now is so alike that it stays together.
     buckets += [] if crowded is None else [crowded]
     members = measure(union_all(each.select("key", "seeking", *_POSTING) for each in buckets))
     others = members.select("key", F.struct(*_POSTING).alias("other"))
-    return lookup_join(members.rows.where("seeking"), others, ["key"], "inner")
+    meetings = lookup_join(members.rows.where("seeking"), others, ["key"], "inner")
+    return meetings.select(*_POSTING, "other")
 
 
 def _by_crowding(postings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -141,7 +267,11 @@ def _by_crowding(postings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return tuple(lookup_join(postings, crowds, ["key"], how) for how in ("left_anti", "left_semi"))
 
 
-def _subdivided_key(hashes: int) -> Column:
+def _band_key() -> Column:
+    return F.xxhash64(digits_of("address_text"), "band")
+
+
+def _subdivided_key(text: Column, hashes: int) -> Column:
     """The key with further MinHash values. It seeds them, so no two buckets divide alike."""
 
     def extended(grams: Column) -> Column:
@@ -150,7 +280,12 @@ def _subdivided_key(hashes: int) -> Column:
 
         return F.xxhash64("key", F.transform(F.sequence(F.lit(1), F.lit(hashes)), min_hash))
 
-    return F.transform(F.array(trigrams("address_text")), extended)[0]
+    return _given(trigrams(text), extended)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often an expression mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _candidates(meetings: DataFrame, threshold: float) -> DataFrame:

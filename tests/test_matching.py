@@ -1,15 +1,18 @@
 """Address matching against brute force, on dense inputs. The misspelled texts are made up."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations, product
 from string import ascii_uppercase
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curbline.catalog import expected_sql
 from curbline.matching import geocoding, queries, rule_mining, similarity
+from curbline.matching.families import Families, family_of
 from curbline.records import STANDARD_SCHEMA
 from curbline.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, data_folder, run_sql
@@ -102,6 +105,46 @@ def test_a_family_with_varied_notes_takes_linear_work_and_keeps_its_recall(spark
     assert sum(text in partners for text in partnered) >= 0.9 * len(partnered) >= 180
 
 
+def test_small_families_neither_store_nor_shuffle_a_row_per_trigram(spark, monkeypatch, capsys):
+    write, stored = DataFrameWriter.parquet, []
+
+    def explained(writer, path):
+        writer._df.explain()
+        write(writer, path)
+        stored.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    streets = [f"{house} HOLLOWBROOK CRESCENT JAMESTOWN" for house in range(1000)]
+    texts = [(street + end,) for street in streets for end in ("", "E")]
+    found = similarity.similar_texts(spark.createDataFrame(texts, "text string"), "text", 0.8)
+    pairs = found.dropna().select("address_text", "similar_text")
+    assert_same_rows(pairs, [(f"{street}E", street) for street in streets])
+    assert max(stored) == len(texts)
+    assert not re.search(r"Exchange \w+\([^)]*\bkey#", capsys.readouterr().out)
+
+
+def test_a_family_gets_the_same_partners_within_a_task_and_across_tasks(spark, monkeypatch):
+    rng = random.Random(4)
+    vocabulary = words(rng, 10, ascii_uppercase, [4, 5, 6])
+    notes = [" ".join(rng.sample(vocabulary, 5)) for _ in range(3000)]
+    texts = [(f"{rng.choice([7, 12])} OAK ST NYC {note}",) for note in notes]
+    rows, found = spark.createDataFrame(texts, "text string"), []
+    both = [row.family for row in rows.select(family_of("text")).distinct().collect()]
+    for large in both:
+        monkeypatch.setattr(Families, "of", lambda *_, large=large: Families([large], 4))
+        found.append(similarity.similar_texts(rows, "text", 0.8).collect())
+    assert any(row.similar_text for row in found[0])
+    assert_same_rows(*found)
+
+
+def test_only_a_dominant_family_is_kept_out_of_a_single_task(spark):
+    house = F.when(F.col("id") < 1000, F.col("id")).otherwise(5000)
+    rows = spark.range(3000).select(F.concat(house, F.lit(" OAK ST")).alias("text"))
+    rows = rows.select("text", family_of("text"))
+    large = rows.where(Families.of(rows, "text").is_large)
+    assert_same_rows(large.select("text").distinct(), [("5000 OAK ST",)])
+
+
 @pytest.mark.parametrize("name", ["correct_street_spelling", "cluster_street_spellings"])
 def test_no_close_spelling_is_missed(spark, tmp_path, name):
     rng = random.Random(1)
