@@ -14,6 +14,7 @@ from curbline.functions.times import utc_clock
 from curbline.operators.columns import ColumnError, require_columns
 from curbline.operators.joins import lookup_join
 from curbline.records import DELIVERY_COLUMNS, STANDARD_COLUMNS
+from curbline.session import session_settings
 from curbline.sources.layouts import Layout
 from curbline.sources.tables import decoded
 from curbline.sources.workspace import Measured, measure
@@ -31,6 +32,9 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 _UNSPLIT = {"maxRecordsPerFile": 0}
+# By default Spark sorts all of a task's rows by folder before it writes any. With this setting it
+# sorts only once a task meets its second folder, which the task of one company never does.
+_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 def read_feed_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -142,20 +146,22 @@ def write_records_csv(records: DataFrame, path: str, single_file: bool = False)
 def export_by_source(records: DataFrame, path: str, single_files: bool = True) -> None:
     """Write each company's records to a CSV folder of its own, replacing all earlier output.
 
-    A file has one writer, so with ``single_files`` the largest company sets the pace. Without it
-    nothing is shuffled and each folder holds as many parts as there were tasks.
+    A file has one writer, so with ``single_files`` the largest company sets the pace, though its
+    rows stream to the file and are never held in memory. Without it nothing is shuffled and each
+    folder holds as many parts as there were tasks.
     """
     # The digest keeps names apart that differ only in case or in characters unfit for a path.
     readable = F.substring(F.regexp_replace("source", "[^A-Za-z0-9]", ""), 1, 64)
     folder = F.concat_ws("-", readable, F.substring(F.md5("source"), 1, 16))
     rows = records.select(folder.alias("company"), *_written_columns())
     writer = _task_per_company(rows).write.options(**_UNSPLIT) if single_files else rows.write
-    (
-        writer.mode("overwrite")
-        .options(partitionOverwriteMode="static", **_WRITE_OPTIONS)
-        .partitionBy("company")
-        .csv(path)
-    )
+    with session_settings(records.sparkSession, _UNSORTED if single_files else {}):
+        (
+            writer.mode("overwrite")
+            .options(partitionOverwriteMode="static", **_WRITE_OPTIONS)
+            .partitionBy("company")
+            .csv(path)
+        )
 
 
 def _task_per_company(rows: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curbline.session import session_settings
 from curbline.sources.workspace import short_lived_scratch
 
 # State that grows with the data belongs on disk rather than on the executors' heaps.
@@ -50,7 +50,8 @@ class StreamJob(ABC):
         """Start a batch ``every`` so often, or by default work through what has arrived and end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.path}/checkpoint")
-        with _session_settings(self.spark, self.settings):
+        # A starting query takes its own copy of the settings.
+        with session_settings(self.spark, self.settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
@@ -76,19 +77,3 @@ def each_batch(rows: DataFrame, load: Callable[[DataFrame, int], None]) -> DataS
             load(batch, batch_no)
 
     return rows.writeStream.foreachBatch(run)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings just long enough for a starting query to take its copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

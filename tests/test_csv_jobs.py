@@ -2,7 +2,11 @@
 
 import csv
 import gzip
+import json
+import subprocess
+import sys
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +35,23 @@ CITYSTATE_LINES = [
     ",,,,Acme",
 ]
 FREETEXT_FILE = 'PICK UP ADDRESS,DATE,TIME\n" 9 Broadway Rye, NY",7/1/2024,1:00:00 PM\n'
+LOGGED_EXPORT = """
+import sys
+from curbline.session import build_session
+from curbline.sources.csv_files import export_by_source
+
+log = {"enabled": "true", "dir": sys.argv[1], "compress": "false", "rolling.enabled": "false"}
+settings = {f"spark.eventLog.{key}": value for key, value in log.items()}
+spark = build_session("local[2]", {"spark.ui.enabled": "false", **settings})
+records = spark.range(50_000).selectExpr(
+    "cast(null AS timestamp_ntz) AS datetime", "concat(id, ' OAK ST') AS street_address",
+    "'RYE' AS city", "'NY' AS state", "if(id < 10, 'Bolt', 'Acme') AS source",
+)
+before = spark.conf.getAll
+export_by_source(records, sys.argv[1] + "/export")
+assert spark.conf.getAll == before
+spark.stop()
+"""
 
 
 def folder_with(path, files):
@@ -195,3 +216,16 @@ def test_export_writes_one_standard_csv_file_per_company(spark, set_conf, tmp_pa
         assert sorted(line[1] for line in lines) == sorted(streets)
     expected = [("2024-03-10 02:30:00", *row[1:4], row[4].strip()) for row in rows]
     assert_same_rows(read_records_csv(spark, str(output)), expected)
+
+
+def test_export_holds_no_company_in_memory(tmp_path):
+    # The event log can only be turned on for a new application.
+    command = [sys.executable, "-c", LOGGED_EXPORT, tmp_path.as_uri()]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    (log,) = tmp_path.glob("local-*")
+    tasks = [json.loads(line).get("Task Metrics") for line in log.read_text().splitlines()]
+    memory_by_rows = {
+        task["Output Metrics"]["Records Written"]: task["Peak Execution Memory"]
+        for task in filter(None, tasks)
+    }
+    assert memory_by_rows[10] == memory_by_rows[49_990] == 0
